@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from starmill.plans import clickstream, music
+from starmill.plans import clickstream, events, music, music_loads, olap, rental
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
@@ -31,6 +31,50 @@ CASES = {
     "top_artist_with_ties": (clickstream.run_top_artist_with_ties, clickstream.TOP_ARTIST_WITH_TIES_SQL, False),
     "title_play_counts": (clickstream.run_title_play_counts, clickstream.TITLE_PLAY_COUNTS_SQL, False),
     "log_column_summary": (clickstream.run_log_column_summary, clickstream.LOG_COLUMN_SUMMARY_SQL, False),
+
+    "events_consolidated": (events.run_events_consolidated, events.EVENTS_CONSOLIDATED_SQL, False),
+    "session_songs_table": (events.run_session_songs_table, events.SESSION_SONGS_TABLE_SQL, False),
+    "user_songs_table": (events.run_user_songs_table, events.USER_SONGS_TABLE_SQL, False),
+    "song_listeners_table": (events.run_song_listeners_table, events.SONG_LISTENERS_TABLE_SQL, False),
+    "event_query_tables_load": (events.run_event_query_tables_load, events.EVENT_QUERY_TABLES_LOAD_SQL, False),
+    "event_staging_load": (events.run_event_staging_load, events.EVENT_STAGING_LOAD_SQL, False),
+    "upsert_star_load": (music_loads.run_upsert_star_load, music_loads.UPSERT_STAR_LOAD_SQL, False),
+    "warehouse_star_load": (music_loads.run_warehouse_star_load, music_loads.WAREHOUSE_STAR_LOAD_SQL, False),
+    "lake_star_load": (music_loads.run_lake_star_load, music_loads.LAKE_STAR_LOAD_SQL, False),
+    "hourly_star_load": (music_loads.run_hourly_star_load, music_loads.HOURLY_STAR_LOAD_SQL, False),
+    "date_dim": (rental.run_date_dim, rental.DATE_DIM_SQL, False),
+    "customer_dim": (rental.run_customer_dim, rental.CUSTOMER_DIM_SQL, False),
+    "movie_dim": (rental.run_movie_dim, rental.MOVIE_DIM_SQL, False),
+    "store_dim": (rental.run_store_dim, rental.STORE_DIM_SQL, False),
+    "sales_fact": (rental.run_sales_fact, rental.SALES_FACT_SQL, False),
+    "rental_star_load": (rental.run_rental_star_load, rental.RENTAL_STAR_LOAD_SQL, False),
+    "actor_info": (rental.run_actor_info, rental.ACTOR_INFO_SQL, False),
+    "customer_list": (rental.run_customer_list, rental.CUSTOMER_LIST_SQL, False),
+    "film_list": (rental.run_film_list, rental.FILM_LIST_SQL, False),
+    "film_list_cased": (rental.run_film_list_cased, rental.FILM_LIST_CASED_SQL, False),
+    "sales_by_category": (rental.run_sales_by_category, rental.SALES_BY_CATEGORY_SQL, True),
+    "sales_by_store": (rental.run_sales_by_store, rental.SALES_BY_STORE_SQL, True),
+    "inventory_in_stock": (rental.run_inventory_in_stock, rental.INVENTORY_IN_STOCK_SQL, False),
+    "inventory_holder": (rental.run_inventory_holder, rental.INVENTORY_HOLDER_SQL, False),
+    "film_stock_counts": (rental.run_film_stock_counts, rental.FILM_STOCK_COUNTS_SQL, False),
+    "late_fees": (rental.run_late_fees, rental.LATE_FEES_SQL, False),
+    "customer_balance": (rental.run_customer_balance, rental.CUSTOMER_BALANCE_SQL, False),
+    "rewards_report": (rental.run_rewards_report, rental.REWARDS_REPORT_SQL, False),
+    "payments_by_month_partition": (rental.run_payments_by_month_partition, rental.PAYMENTS_BY_MONTH_PARTITION_SQL, False),
+    "payment_span_totals": (rental.run_payment_span_totals, rental.PAYMENT_SPAN_TOTALS_SQL, False),
+    "top_films_by_revenue": (rental.run_top_films_by_revenue, rental.TOP_FILMS_BY_REVENUE_SQL, True),
+    "top_cities_by_revenue": (rental.run_top_cities_by_revenue, rental.TOP_CITIES_BY_REVENUE_SQL, True),
+    "revenue_by_month_number": (rental.run_revenue_by_month_number, rental.REVENUE_BY_MONTH_NUMBER_SQL, True),
+    "film_city_month_revenue": (rental.run_film_city_month_revenue, rental.FILM_CITY_MONTH_REVENUE_SQL, True),
+    "top_districts": (rental.run_top_districts, rental.TOP_DISTRICTS_SQL, True),
+    "revenue_base_cuboid": (olap.run_revenue_base_cuboid, olap.REVENUE_BASE_CUBOID_SQL, True),
+    "revenue_slice": (olap.run_revenue_slice, olap.REVENUE_SLICE_SQL, True),
+    "revenue_dice": (olap.run_revenue_dice, olap.REVENUE_DICE_SQL, True),
+    "revenue_roll_up": (olap.run_revenue_roll_up, olap.REVENUE_ROLL_UP_SQL, True),
+    "revenue_drill_down": (olap.run_revenue_drill_down, olap.REVENUE_DRILL_DOWN_SQL, True),
+    "revenue_grouping_sets": (olap.run_revenue_grouping_sets, olap.REVENUE_GROUPING_SETS_SQL, False),
+    "revenue_cube": (olap.run_revenue_cube, olap.REVENUE_CUBE_SQL, False),
+    "revenue_cube_by_union": (olap.run_revenue_cube_by_union, olap.REVENUE_CUBE_BY_UNION_SQL, False),
 }
 
 
