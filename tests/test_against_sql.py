@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from starmill.plans import clickstream, events, music, music_loads, olap, rental
+from starmill.plans import (clickstream, events, music, music_loads, olap, quality_reports, rental, text,
+                            trips, weblog)
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
@@ -75,6 +76,27 @@ CASES = {
     "revenue_grouping_sets": (olap.run_revenue_grouping_sets, olap.REVENUE_GROUPING_SETS_SQL, False),
     "revenue_cube": (olap.run_revenue_cube, olap.REVENUE_CUBE_SQL, False),
     "revenue_cube_by_union": (olap.run_revenue_cube_by_union, olap.REVENUE_CUBE_BY_UNION_SQL, False),
+    "station_traffic": (trips.run_station_traffic, trips.STATION_TRAFFIC_SQL, False),
+    "rider_cohorts": (trips.run_rider_cohorts, trips.RIDER_COHORTS_SQL, False),
+    "cohort_extremes": (trips.run_cohort_extremes, trips.COHORT_EXTREMES_SQL, False),
+    "lifetime_rides": (trips.run_lifetime_rides, trips.LIFETIME_RIDES_SQL, False),
+    "city_station_counts": (trips.run_city_station_counts, trips.CITY_STATION_COUNTS_SQL, False),
+    "bike_duration_facts": (trips.run_bike_duration_facts, trips.BIKE_DURATION_FACTS_SQL, False),
+    "trip_marts_load": (trips.run_trip_marts_load, trips.TRIP_MARTS_LOAD_SQL, False),
+    "trips_monthly_backfill": (trips.run_trips_monthly_backfill, trips.TRIPS_MONTHLY_BACKFILL_SQL, False),
+    "access_log_parse": (weblog.run_access_log_parse, weblog.ACCESS_LOG_PARSE_SQL, False),
+    "top_hosts": (weblog.run_top_hosts, weblog.TOP_HOSTS_SQL, True),
+    "top_endpoints": (weblog.run_top_endpoints, weblog.TOP_ENDPOINTS_SQL, True),
+    "largest_responses": (weblog.run_largest_responses, weblog.LARGEST_RESPONSES_SQL, True),
+    "word_count": (text.run_word_count, text.WORD_COUNT_SQL, False),
+    "film_search_terms": (text.run_film_search_terms, text.FILM_SEARCH_TERMS_SQL, False),
+    "film_search_all_terms": (text.run_film_search_all_terms, text.FILM_SEARCH_ALL_TERMS_SQL, False),
+    "table_row_counts": (quality_reports.run_table_row_counts, quality_reports.TABLE_ROW_COUNTS_SQL, False),
+    "require_rows": (quality_reports.run_require_rows, quality_reports.REQUIRE_ROWS_SQL, False),
+    "duplicate_keys": (quality_reports.run_duplicate_keys, quality_reports.DUPLICATE_KEYS_SQL, False),
+    "null_violations": (quality_reports.run_null_violations, quality_reports.NULL_VIOLATIONS_SQL, False),
+    "orphan_keys": (quality_reports.run_orphan_keys, quality_reports.ORPHAN_KEYS_SQL, False),
+    "domain_violations": (quality_reports.run_domain_violations, quality_reports.DOMAIN_VIOLATIONS_SQL, False),
 }
 
 
