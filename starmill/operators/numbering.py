@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.session import checkpoint_root
@@ -23,7 +23,7 @@ def unique_id(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
-def sequence_key(df: DataFrame, name: str, order: Sequence[str] | None = None,
+def sequence_key(df: DataFrame, name: str, order: Sequence[Column | str] | None = None,
                  start: int = 0) -> DataFrame:
     """Number rows ``start, start+1, ...`` with no gaps.
 
