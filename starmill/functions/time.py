@@ -77,9 +77,27 @@ def time_parts(ts: ColumnOrName, weekday: str = "sunday1") -> dict[str, Column]:
     }
 
 
+def _pad(c: Column, n: int) -> Column:
+    return F.lpad(c.cast("string"), n, "0")
+
+
 def format_seconds(ts: ColumnOrName) -> Column:
-    """Second-precision text ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+    """Second-precision text ``yyyy-MM-dd HH:mm:ss``, built from the
+    calendar fields so no session time zone is involved."""
+    c = _col(ts)
+    return F.concat(_pad(F.year(c), 4), F.lit("-"), _pad(F.month(c), 2), F.lit("-"), _pad(F.dayofmonth(c), 2),
+                    F.lit(" "), _pad(F.hour(c), 2), F.lit(":"), _pad(F.minute(c), 2), F.lit(":"),
+                    _pad(F.second(c), 2))
+
+
+def format_year_month(ts: ColumnOrName) -> Column:
+    """``yyyy-MM`` text of a date or timestamp, zone-free."""
+    c = _col(ts)
+    return F.concat(_pad(F.year(c), 4), F.lit("-"), _pad(F.month(c), 2))
+
+
+# English month abbreviations, January first.
+MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
 def month_start(ts: ColumnOrName) -> Column:
@@ -99,4 +117,6 @@ def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def year_month_label(ts: ColumnOrName) -> Column:
     """Month label in the ``Dec1997`` form."""
-    return F.date_format(_col(ts), "MMMyyyy")
+    c = _col(ts)
+    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    return F.concat(F.element_at(names, F.month(c)), _pad(F.year(c), 4))

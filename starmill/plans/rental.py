@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starmill.functions.text import capitalize, full_name
-from starmill.functions.time import date_key, is_weekend, whole_days_between
+from starmill.functions.time import date_key, format_year_month, is_weekend, whole_days_between
 from starmill.operators.quality import orphan_keys
 from starmill.operators.ranking import top_k
 from starmill.operators.relational import group_concat, union_all
@@ -308,7 +308,7 @@ def route_by_month(payment: DataFrame, start: str = "2021-01", end: str = "2023-
     lo, hi = ntz(f"{start}-01 00:00:00"), ntz(f"{end}-01 00:00:00")
     inside = (F.col("payment_date") >= lo) & (F.col("payment_date") < hi)
     return payment.withColumn(
-        "partition_month", F.when(inside, F.date_format("payment_date", "yyyy-MM")).otherwise("default"))
+        "partition_month", F.when(inside, format_year_month("payment_date")).otherwise("default"))
 
 
 def payments_by_month_partition(spark: SparkSession, payment: DataFrame, out: str) -> DataFrame:
