@@ -269,3 +269,30 @@ FROM (SELECT *, epoch_ms((ts // 1000) * 1000) AS st FROM activity_log WHERE page
 LEFT JOIN song_catalog c
   ON c.title = l.song AND c.artist_name = l.artist AND round(c.duration) = round(l.length)
 """
+
+# The fact rows without their ids, which any assignment may fill.
+SONGPLAYS_LOOKUP_ROWS_SQL = """
+SELECT l.ts / 1000.0 AS start_time, l.userId AS user_id, l.level, m.song_id, m.artist_id,
+       l.sessionId AS session_id, l.location, l.userAgent AS user_agent
+FROM (SELECT * FROM activity_log WHERE page = 'NextSong') l
+LEFT JOIN (SELECT title, artist_name, duration, min(song_id) AS song_id,
+                  arg_min(artist_id, song_id) AS artist_id
+           FROM song_catalog GROUP BY 1, 2, 3) m
+  ON m.title = l.song AND m.artist_name = l.artist AND m.duration = l.length
+"""
+
+SONGPLAYS_DISTINCT_ROWS_SQL = """
+SELECT DISTINCT epoch_ms(l.ts) AS start_time, TRY_CAST(l.userId AS BIGINT) AS user_id, l.level,
+       c.song_id, c.artist_id, l.sessionId AS session_id, l.location, l.userAgent AS user_agent
+FROM (SELECT * FROM activity_log WHERE page = 'NextSong') l
+JOIN song_catalog c ON c.title = l.song AND c.artist_name = l.artist
+"""
+
+SONGPLAYS_MATCHED_ROWS_SQL = """
+SELECT epoch_ms(l.ts) AS start_time, l.userId AS user_id, l.level, c.song_id, c.artist_id,
+       l.sessionId AS session_id, l.location, l.userAgent AS user_agent,
+       CAST(year(epoch_ms(l.ts)) AS INT) AS year, CAST(month(epoch_ms(l.ts)) AS INT) AS month
+FROM (SELECT * FROM activity_log WHERE page = 'NextSong') l
+JOIN (SELECT DISTINCT title, artist_name, song_id, artist_id FROM song_catalog) c
+  ON c.title = l.song AND c.artist_name = l.artist
+"""

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from starmill.functions.text import SEARCH_STOP_WORDS, WHITESPACE_CLASS, search_terms, whitespace_tokens
 from starmill.sources.tables import read_table
@@ -69,7 +70,9 @@ def annotate_with(df: DataFrame, col: str, tagger: Callable[[str], Iterable[tupl
                 for t in pdf[col]]
             yield pdf
 
-    schema = df.schema.add(out, "array<struct<tag:string,word:string,position:int>>")
+    entry = StructType([StructField("tag", StringType()), StructField("word", StringType()),
+                        StructField("position", IntegerType())])
+    schema = StructType(df.schema.fields + [StructField(out, ArrayType(entry))])
     return df.mapInPandas(run, schema)
 
 
