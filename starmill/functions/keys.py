@@ -20,3 +20,16 @@ def session_time_hash(session_id: Column | str, start_time: Column | str) -> Col
     sid = F.col(session_id) if isinstance(session_id, str) else session_id
     st = F.col(start_time) if isinstance(start_time, str) else start_time
     return F.md5(F.concat(sid.cast("string"), format_seconds(st)))
+
+
+def cast_values(df, types: dict[str, str]):
+    """Cast columns to new types without failing: text that does not fit
+    becomes NULL; floats cast to integers are truncated."""
+    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
+
+
+def pct_change(before: Column | str, after: Column | str) -> Column:
+    """100 * (before - after) / before; NULL when ``before`` is 0."""
+    b = F.col(before) if isinstance(before, str) else before
+    a = F.col(after) if isinstance(after, str) else after
+    return F.try_divide((b - a) * 100, b)

@@ -120,3 +120,26 @@ def year_month_label(ts: ColumnOrName) -> Column:
     c = _col(ts)
     names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     return F.concat(F.element_at(names, F.month(c)), _pad(F.year(c), 4))
+
+
+def parse_timestamp(text: ColumnOrName, pattern: str) -> Column:
+    """Text to a zone-less timestamp with a datetime pattern; text that does
+    not parse gives NULL instead of failing."""
+    parsed = F.try_to_timestamp(_col(text), F.lit(pattern))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(parsed), epoch()) if "X" in pattern or "Z" in pattern \
+        else parsed.cast("timestamp_ntz")
+
+
+def parse_date(text: ColumnOrName, pattern: str = "yyyy-MM-dd") -> Column:
+    """Text to a date; text that does not parse gives NULL."""
+    return F.to_date(F.try_to_timestamp(_col(text), F.lit(pattern)))
+
+
+def months_before(ts: ColumnOrName, months: int) -> Column:
+    """The same day ``months`` earlier (end-of-month clamped)."""
+    return F.add_months(_col(ts), -months)
+
+
+def older_than(start: ColumnOrName, end: ColumnOrName, days: int) -> Column:
+    """True when more than ``days`` whole days passed from start to end."""
+    return whole_days_between(start, end) > days

@@ -22,24 +22,29 @@ def count_marked_at_or_after(df: DataFrame, keys: Sequence[str], order_col: str,
 
     ``bucket`` must be a non-decreasing function of ``order_col`` (for
     example the hour of a timestamp); it only controls parallelism.
+
+    Keys are carried as (text value with NULL replaced, NULL flag) pairs, so
+    plain equality joins match NULL groups and the join reuses the window's
+    hash partitioning instead of shuffling the large side again.
     """
-    flag = F.when(marked, 1).otherwise(0)
-    tagged = df.withColumn("_bucket", bucket).withColumn("_flag", flag)
-    part = [*keys, "_bucket"]
+    key_cols = []
+    tagged = df
+    for i, k in enumerate(keys):
+        tagged = (tagged.withColumn(f"_k{i}", F.coalesce(F.col(k).cast("string"), F.lit("")))
+                        .withColumn(f"_n{i}", F.col(k).isNull()))
+        key_cols += [f"_k{i}", f"_n{i}"]
+    tagged = tagged.withColumn("_bucket", bucket).withColumn("_flag", F.when(marked, 1).otherwise(0))
+    part = [*key_cols, "_bucket"]
     inside = Window.partitionBy(*part).orderBy(F.col(order_col).desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     tagged = tagged.withColumn("_inside", F.sum("_flag").over(inside))
 
     per_bucket = tagged.groupBy(*part).agg(F.sum("_flag").alias("_n"))
-    later = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(
+    later = Window.partitionBy(*key_cols).orderBy(F.col("_bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_bucket").alias("_k_bucket"),
-        F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later"))
+    per_bucket = per_bucket.select(*part, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later"))
 
-    cond = [tagged[k].eqNullSafe(per_bucket[f"_k_{k}"]) for k in keys]
-    cond.append(tagged["_bucket"] == per_bucket["_k_bucket"])
-    joined = tagged.join(per_bucket, cond, "inner")
+    joined = tagged.join(per_bucket, part, "inner")
     return joined.select(*df.columns, (F.col("_inside") + F.col("_later")).cast("long").alias(out))
 
 

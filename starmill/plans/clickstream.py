@@ -123,8 +123,7 @@ def approx_daily_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
                    .select(F.to_date(utc_from_epoch_ms("ts")).alias("day"), "userId"))
     approx = p.groupBy("day").agg(F.approx_count_distinct("userId", rsd).alias("approx"))
     small = approx.where(F.col("approx") <= EXACT_BELOW).select("day")
-    # One row per day: bounded by the calendar span, not by the data volume.
-    exact = (p.join(F.broadcast(small), "day", "left_semi")
+    exact = (p.join(small, "day", "left_semi")
               .groupBy("day").agg(F.count_distinct("userId").alias("exact")))
     return (approx.join(exact, "day", "left")
                   .select("day", F.coalesce("exact", "approx").cast("long").alias("listeners")))

@@ -80,6 +80,24 @@ def key_lookup(table: DataFrame, **key) -> DataFrame:
     return table.where(cond)
 
 
+def session_item(session_songs_table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:
+    """Artist, song and length played at one position of a session."""
+    return key_lookup(session_songs_table, session_id=session_id, item_in_session=item_in_session) \
+        .select("artist", "song", "length")
+
+
+def session_playlist(user_songs_table: DataFrame, user_id: int, session_id: int) -> DataFrame:
+    """Artist, song and user name of a user's session, in item order."""
+    return (key_lookup(user_songs_table, user_id=user_id, session_id=session_id)
+            .orderBy("item_in_session").select("artist", "song", "first_name", "last_name"))
+
+
+def song_listener_names(song_listeners_table: DataFrame, song: str) -> DataFrame:
+    """One name per user id that played ``song``, in user id order."""
+    return (key_lookup(song_listeners_table, song=song).orderBy("user_id")
+            .select("user_id", "first_name", "last_name"))
+
+
 def load_event_query_tables(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
     """Consolidate events, export them as CSV (header, every field quoted),
     read the CSV back with its declared schema and store the three keyed

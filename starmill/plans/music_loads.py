@@ -116,6 +116,23 @@ def hourly_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, ou
     return _counts(spark, paths)
 
 
+PROFILES = {
+    "upsert": upsert_star_load,
+    "warehouse": warehouse_star_load,
+    "lake": lake_star_load,
+    "hourly": hourly_star_load,
+}
+
+
+def build_music_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, out: str,
+                     profile: str = "lake") -> DataFrame:
+    """Stage, build the five tables, write and check them in the chosen
+    style; returns the row count of each table."""
+    if profile not in PROFILES:
+        raise ValueError(f"unknown profile {profile!r}; choose one of {sorted(PROFILES)}")
+    return PROFILES[profile](spark, catalog, log, out)
+
+
 # ---------------------------------------------------------------------- jobs
 
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -54,8 +54,7 @@ def olap_dice(base: DataFrame, ratings: Sequence[str], cities: Sequence[str] | D
     ``cities`` may be a one-column DataFrame of city names."""
     kept = base.where(F.col("rating").isin(list(ratings)) & F.col("day").isin(list(days)))
     if isinstance(cities, DataFrame):
-        # A handful of store cities: broadcast is bounded by the store table.
-        kept = kept.join(F.broadcast(cities.select("city").distinct()), "city", "left_semi")
+        kept = kept.join(cities.select("city").distinct(), "city", "left_semi")
     else:
         kept = kept.where(F.col("city").isin(list(cities)))
     return revenue_cells(kept, ["day", "rating", "city"])

@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmill.functions.text import capitalize, full_name
 from starmill.functions.time import date_key, format_year_month, is_weekend, whole_days_between
@@ -316,7 +316,7 @@ def payments_by_month_partition(spark: SparkSession, payment: DataFrame, out: st
     present in the input, and return the written rows."""
     routed = route_by_month(payment)
     write_partitioned(routed, out, ["partition_month"], mode="overwrite", dynamic=True)
-    schema = payment.schema.add("partition_month", StringType())
+    schema = StructType([*payment.schema.fields, StructField("partition_month", StringType())])
     return spark.read.schema(schema).parquet(out)
 
 

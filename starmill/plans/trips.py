@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starmill.operators.quality import require_rows
 from starmill.session import run_folder
@@ -112,7 +112,8 @@ def backfill_months(spark: SparkSession, trips: DataFrame, out: str, start_month
                  .withColumn("year", F.year("start_time").cast("int"))
                  .withColumn("month", F.month("start_time").cast("int")))
     write_partitioned(rows, out, ["year", "month"], dynamic=True)
-    schema = trips.schema.add("year", IntegerType()).add("month", IntegerType())
+    schema = StructType([*trips.schema.fields, StructField("year", IntegerType()),
+                         StructField("month", IntegerType())])
     stored = spark.read.schema(schema).parquet(out)
     return stored.where((F.col("year") * 12 + F.col("month") - 1).between(lo, hi))
 

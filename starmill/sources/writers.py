@@ -21,17 +21,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite",
-                      files_per_partition: int = 4, dynamic: bool = False) -> str:
+                      dynamic: bool = False) -> str:
     """Write Parquet partitioned by ``cols``.
 
-    Rows are first shuffled on the partition columns plus a small spread
-    value, so each partition folder gets at most ``files_per_partition``
-    files (instead of one per task) and a very large partition value is
-    still written by several tasks. With ``dynamic`` only the partition
-    values present in ``df`` are replaced.
+    Rows are rebalanced on the partition columns first: adaptive execution
+    then coalesces small partitions (few files per folder) and splits a very
+    large partition value over several tasks, so one hot value never lands
+    in a single task. With ``dynamic`` only the partition values present in
+    ``df`` are replaced.
     """
-    spread = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_partition))
-    shaped = df.repartition(*[F.col(c) for c in cols], spread)
+    shaped = df.hint("rebalance", *cols)
     writer = shaped.write.mode(mode).partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -171,3 +171,25 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(few, many)
+
+
+def test_query_table_lookups(spark, sf0001, scratch):
+    log = read_table(spark, sf0001, "activity_log")
+    events.load_event_query_tables(spark, log, f"{scratch}/q")
+    sessions = spark.read.parquet(f"{scratch}/q/session_songs")
+    users = spark.read.parquet(f"{scratch}/q/user_songs")
+    listeners = spark.read.parquet(f"{scratch}/q/song_listeners")
+    some = users.orderBy("user_id", "session_id", "item_in_session").first()
+    playlist = events.session_playlist(users, some.user_id, some.session_id).collect()
+    assert playlist[0].song == some.song
+    item = sessions.orderBy("session_id", "item_in_session").first()
+    assert events.session_item(sessions, item.session_id, item.item_in_session).count() == 1
+    names = events.song_listener_names(listeners, some.song).collect()
+    assert some.user_id in [r.user_id for r in names]
+    assert [r.user_id for r in names] == sorted(r.user_id for r in names)
+
+
+def test_build_music_star_rejects_unknown_profile(spark, sf0001, scratch):
+    catalog, log = read_table(spark, sf0001, "song_catalog"), read_table(spark, sf0001, "activity_log")
+    with pytest.raises(ValueError):
+        music_loads.build_music_star(spark, catalog, log, scratch, profile="nightly")
