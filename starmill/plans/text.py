@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from starmill.functions.text import SEARCH_STOP_WORDS, WHITESPACE_CLASS, search_terms, whitespace_tokens
+from starmill.functions.text import SEARCH_STOP_WORDS, WHITESPACE_CLASS, WHITESPACE_RUN, search_terms
 from starmill.sources.tables import read_table
 
 
 def word_count(df: DataFrame, col: str = "text") -> DataFrame:
     """Occurrences of every white-space-separated token (case and
     punctuation kept) over all rows; NULL text adds nothing."""
-    tokens = df.select(F.explode(whitespace_tokens(col)).alias("word"))
+    tokens = df.select(F.explode(F.split(F.col(col), WHITESPACE_RUN)).alias("word")).where(F.col("word") != "")
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -44,16 +44,37 @@ def _tag(token: Column, previous: Column) -> Column:
              .otherwise(F.lit("NN")))
 
 
+def _tokens_with_previous(col: str) -> Column:
+    """Array of (word, previous) structs: each token next to the one before
+    it (NULL for the first), built by zipping the token array with itself
+    shifted by one -- linear in the text length."""
+    tokens = F.regexp_extract_all(F.col(col), F.lit(TAG_TOKEN), 0)
+    return F.arrays_zip(tokens.alias("word"), F.concat(
+        F.array(F.lit(None).cast("string")),
+        F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0)))).alias("previous"))
+
+
 def annotate_tokens(df: DataFrame, col: str = "text", out: str = "pos") -> DataFrame:
     """Add an array of (tag, word, position) per text using capitalization
     rules: a capitalized word that does not start a sentence is a proper
     noun (``NNP``, or ``NNPS`` when plural), digits are ``CD``,
     sentence-ending marks ``.``, everything else ``NN``. Whole texts are
     tagged."""
-    tokens = F.regexp_extract_all(F.col(col), F.lit(TAG_TOKEN), 0)
-    tagged = F.transform(tokens, lambda t, i: F.struct(
-        _tag(t, F.when(i > 0, tokens[i - 1])).alias("tag"), t.alias("word"), i.alias("position")))
-    return df.withColumn(out, tagged)
+    paired = df.withColumn("_pairs", _tokens_with_previous(col))
+    tagged = F.transform("_pairs", lambda z, i: F.struct(
+        _tag(z["word"], z["previous"]).alias("tag"), z["word"].alias("word"), i.alias("position")))
+    return paired.withColumn(out, tagged).drop("_pairs")
+
+
+def proper_noun_counts_in_text(df: DataFrame, col: str = "text",
+                               tags: Sequence[str] = PROPER_NOUN_TAGS) -> DataFrame:
+    """Frequency of proper nouns in whole texts, tagged by the same rules as
+    :func:`annotate_tokens`, one row per token (no per-text arrays of
+    structs), so tagging runs as generated code."""
+    tokens = df.select(F.explode(_tokens_with_previous(col)).alias("z"))
+    tagged = tokens.select(F.col("z.word").alias("word"), _tag(F.col("z.word"), F.col("z.previous")).alias("tag"))
+    return (tagged.where(F.col("tag").isin(list(tags)))
+                  .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
 def annotate_with(df: DataFrame, col: str, tagger: Callable[[str], Iterable[tuple[str, str]]],
@@ -107,8 +128,7 @@ def run_word_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_proper_noun_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    docs = read_table(spark, source_dir, "documents").select("text")
-    return proper_noun_counts(annotate_tokens(docs))
+    return proper_noun_counts_in_text(read_table(spark, source_dir, "documents"))
 
 
 def run_film_search_terms(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,47 +4,71 @@ paths and response sizes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.time import epoch
+from starmill.functions.time import MONTH_ABBREVIATIONS
 from starmill.operators.ranking import top_k
 from starmill.sources.tables import read_table
 
 # host identd user [dd/MMM/yyyy:HH:mm:ss +hhmm] "METHOD path[ PROTOCOL]" status size
 ACCESS_LINE = (r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] '
                r'"(\S+) (\S+)(?: (\S+))?" (\d{3}) (\d+|-)\z')
-ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 FIELDS = ("host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol",
           "status", "size")
 
 
+def _utc_event_time(date_time: Column) -> Column:
+    """``dd/MMM/yyyy:HH:mm:ss +hhmm`` as a UTC wall-clock timestamp, from
+    the text fields alone (no formatter, no session time zone); NULL for
+    a date that does not exist."""
+    part = lambda pos, n: F.substring(date_time, pos, n).cast("int")
+    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+    month = F.array_position(months, F.initcap(F.substring(date_time, 4, 3))).cast("int")
+    seconds = part(19, 2)
+    local = F.try_make_timestamp_ntz(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2),
+                                     F.when(seconds < 60, seconds))
+    offset = (part(23, 2) * 60 + part(25, 2)) * F.when(F.substring(date_time, 22, 1) == "-", -1).otherwise(1)
+    return F.timestamp_add("MINUTE", -offset, local)
+
+
 def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     """One row per input line (repeats kept) with the nine fields, typed
     status and size (``-`` is 0), the event time in UTC and ``is_valid``.
     A line that does not match -- or whose timestamp is not a real date --
-    keeps only ``raw`` and ``is_valid = false``."""
-    raw = F.col(col)
-    fields = {name: F.regexp_extract(raw, ACCESS_LINE, i + 1) for i, name in enumerate(FIELDS)}
-    parsed_time = F.try_to_timestamp(fields["date_time"], F.lit(ACCESS_TIME_FORMAT))
-    event_time = F.timestamp_add("MICROSECOND", F.unix_micros(parsed_time), epoch())
-    valid = raw.rlike(ACCESS_LINE) & event_time.isNotNull()
+    keeps only ``raw`` and ``is_valid = false``.
+
+    The line pattern runs once per line: a match is rewritten into
+    tab-separated fields (a matching line holds no tab, so the rewrite
+    always differs from the line) and split; a line that does not match
+    comes back unchanged.
+    """
+    # Each step is its own projection: its result is used several times
+    # below, so Spark keeps it and evaluates the pattern once per line.
+    rewritten = lines.select(F.col(col).alias("raw"), F.regexp_replace(
+        F.col(col), ACCESS_LINE, "\t".join(f"${i}" for i in range(1, 10))).alias("_rewritten"))
+    split = rewritten.select("raw", (F.col("_rewritten") != F.col("raw")).alias("_m"),
+                             F.split("_rewritten", "\t").alias("_parts"))
+    with_fields = split.select("raw", "_m", *[
+        F.when(F.col("_m"), F.get(F.col("_parts"), i)).alias(f"_{n}") for i, n in enumerate(FIELDS)])
+    typed = with_fields.withColumn("_t", _utc_event_time(F.col("_date_time")))
+    valid = F.coalesce(F.col("_m") & F.col("_t").isNotNull(), F.lit(False))
     keep = lambda c: F.when(valid, c)
-    return lines.select(
-        keep(fields["host"]).alias("host"),
-        keep(fields["client_identd"]).alias("client_identd"),
-        keep(fields["user_id"]).alias("user_id"),
-        keep(fields["date_time"]).alias("date_time"),
-        keep(fields["method"]).alias("method"),
-        keep(fields["endpoint"]).alias("endpoint"),
-        keep(F.when(fields["protocol"] != "", fields["protocol"])).alias("protocol"),
-        keep(fields["status"].cast("int")).alias("response_code"),
-        keep(F.when(fields["size"] == "-", F.lit(0).cast("long")).otherwise(fields["size"].try_cast("long")))
-        .alias("content_size"),
-        keep(event_time).alias("event_time"),
-        F.coalesce(valid, F.lit(False)).alias("is_valid"),
-        raw.alias("raw"))
+    size = F.col("_size")
+    return typed.select(
+        keep(F.col("_host")).alias("host"),
+        keep(F.col("_client_identd")).alias("client_identd"),
+        keep(F.col("_user_id")).alias("user_id"),
+        keep(F.col("_date_time")).alias("date_time"),
+        keep(F.col("_method")).alias("method"),
+        keep(F.col("_endpoint")).alias("endpoint"),
+        keep(F.when(F.col("_protocol") != "", F.col("_protocol"))).alias("protocol"),
+        keep(F.col("_status").cast("int")).alias("response_code"),
+        keep(F.when(size == "-", F.lit(0).cast("long")).otherwise(size.try_cast("long"))).alias("content_size"),
+        keep(F.col("_t")).alias("event_time"),
+        valid.alias("is_valid"),
+        F.col("raw"))
 
 
 def malformed_count(parsed: DataFrame) -> DataFrame:

@@ -135,6 +135,14 @@ def test_proper_nouns_follow_capitalization_rules(spark):
                                  "text STRING")
     counts = dict(text.proper_noun_counts(text.annotate_tokens(docs)).collect())
     assert counts == {"Alice": 1, "Bob": 2, "Paris": 1, "Smiths": 1}
+    assert dict(text.proper_noun_counts_in_text(docs).collect()) == counts
+
+
+def test_both_proper_noun_paths_agree(spark, sf001):
+    docs = read_table(spark, sf001, "documents")
+    fast = rows_of_spark(text.proper_noun_counts_in_text(docs))
+    assert_same_rows(fast, rows_of_spark(text.proper_noun_counts(text.annotate_tokens(docs))))
+    assert len(fast) > 0
 
 
 def test_annotate_with_user_tagger(spark):
