@@ -129,6 +129,17 @@ def approx_daily_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
                   .select("day", F.coalesce("exact", "approx").cast("long").alias("listeners")))
 
 
+def play_sessions(log: DataFrame) -> DataFrame:
+    """One row per (user id text, session id) with plays: number of plays,
+    distinct songs, first and last play time (UTC) and seconds listened.
+    Sessions are short, so exact distinct counts per session stay cheap."""
+    p = plays(log).select("userId", "sessionId", "song", "length", utc_from_epoch_ms("ts").alias("t"))
+    return p.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("song").alias("distinct_songs"),
+        F.min("t").alias("first_play"), F.max("t").alias("last_play"),
+        F.sum("length").alias("listened_seconds"))
+
+
 # ---------------------------------------------------------------------- jobs
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,6 +182,10 @@ def run_log_column_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return log_column_summary(_log(spark, source_dir))
 
 
+def run_play_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return play_sessions(_log(spark, source_dir))
+
+
 def run_approx_daily_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_daily_listeners(_log(spark, source_dir))
 
@@ -231,3 +246,9 @@ LOG_COLUMN_SUMMARY_SQL = " UNION ALL ".join(
     f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, CAST(min({c}) AS DOUBLE) AS min, "
     f"CAST(max({c}) AS DOUBLE) AS max FROM activity_log"
     for c in SUMMARY_COLUMNS)
+
+PLAY_SESSIONS_SQL = """
+SELECT userId AS user_id, sessionId AS session_id, count(*) AS plays, count(DISTINCT song) AS distinct_songs,
+       min(epoch_ms(ts)) AS first_play, max(epoch_ms(ts)) AS last_play, sum(length) AS listened_seconds
+FROM activity_log WHERE page = 'NextSong' GROUP BY 1, 2
+"""

@@ -71,6 +71,20 @@ def bike_duration_facts(trips: DataFrame) -> DataFrame:
     return fact_summary(trips, "bikeid", "tripduration")
 
 
+def station_daily_flows(trips: DataFrame) -> DataFrame:
+    """Departures (by start day) and arrivals (by end day) per station and
+    day, with the net inflow -- the view used to rebalance bikes. Both
+    movements are stacked and counted in one aggregation, no join."""
+    moves = (trips.select(F.col("from_station_id").alias("station_id"), F.to_date("start_time").alias("day"),
+                          F.lit(1).alias("departure"), F.lit(0).alias("arrival"))
+                  .unionByName(trips.select(F.col("to_station_id").alias("station_id"),
+                                            F.to_date("end_time").alias("day"),
+                                            F.lit(0).alias("departure"), F.lit(1).alias("arrival"))))
+    return moves.groupBy("station_id", "day").agg(
+        F.sum("departure").cast("long").alias("departures"), F.sum("arrival").cast("long").alias("arrivals"),
+        (F.sum("arrival") - F.sum("departure")).cast("long").alias("net_inflow"))
+
+
 def write_rider_cohorts(spark: SparkSession, trips: DataFrame, out: str) -> DataFrame:
     """Write older and younger riders as two tables; return both stacked."""
     cohorts = rider_cohorts(trips)
@@ -133,6 +147,10 @@ def run_station_traffic(spark, source_dir):
     return station_traffic(_trips(spark, source_dir))
 
 
+def run_station_daily_flows(spark, source_dir):
+    return station_daily_flows(_trips(spark, source_dir))
+
+
 def run_rider_cohorts(spark, source_dir):
     return write_rider_cohorts(spark, _trips(spark, source_dir), run_folder(spark, "rider_cohorts"))
 
@@ -205,3 +223,10 @@ SELECT *, CAST(year(start_time) AS INT) AS year, CAST(month(start_time) AS INT)
 FROM bike_trips
 WHERE start_time >= TIMESTAMP '{BACKFILL_START}-01' AND start_time < TIMESTAMP '2018-09-01'
 """
+
+STATION_DAILY_FLOWS_SQL = """
+SELECT station_id, day, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net_inflow FROM (
+  SELECT from_station_id AS station_id, CAST(start_time AS DATE) AS day, 1 AS dep, 0 AS arr FROM bike_trips
+  UNION ALL
+  SELECT to_station_id, CAST(end_time AS DATE), 0, 1 FROM bike_trips) GROUP BY 1, 2
+"""

@@ -54,10 +54,12 @@ def write_clustered(df: DataFrame, table: str, path: str, buckets: int, dist: Se
 
 def write_query_table(df: DataFrame, path: str, partition_key: Sequence[str],
                       clustering: Sequence[str], mode: str = "overwrite") -> str:
-    """Store a keyed query table: rows hashed on the partition key and sorted
-    by partition key then clustering columns inside each file, so a lookup
-    on the key reads few row groups and returns rows in clustering order."""
-    shaped = df.repartition(*partition_key).sortWithinPartitions(*partition_key, *clustering)
+    """Store a keyed query table: rows grouped on the partition key and
+    sorted by partition key then clustering columns inside each file, so a
+    lookup on the key reads few row groups and returns rows in clustering
+    order. Rebalancing (rather than plain hashing) lets adaptive execution
+    split a key that holds a large share of the rows over several files."""
+    shaped = df.hint("rebalance", *partition_key).sortWithinPartitions(*partition_key, *clustering)
     shaped.write.mode(mode).parquet(path)
     return path
 

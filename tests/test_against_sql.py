@@ -32,6 +32,8 @@ CASES = {
     "top_artist_with_ties": (clickstream.run_top_artist_with_ties, clickstream.TOP_ARTIST_WITH_TIES_SQL, False),
     "title_play_counts": (clickstream.run_title_play_counts, clickstream.TITLE_PLAY_COUNTS_SQL, False),
     "log_column_summary": (clickstream.run_log_column_summary, clickstream.LOG_COLUMN_SUMMARY_SQL, False),
+    "play_sessions": (clickstream.run_play_sessions, clickstream.PLAY_SESSIONS_SQL, False),
+    "station_daily_flows": (trips.run_station_daily_flows, trips.STATION_DAILY_FLOWS_SQL, False),
 
     "events_consolidated": (events.run_events_consolidated, events.EVENTS_CONSOLIDATED_SQL, False),
     "session_songs_table": (events.run_session_songs_table, events.SESSION_SONGS_TABLE_SQL, False),
