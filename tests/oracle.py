@@ -30,9 +30,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
+        return float(v)
     if isinstance(v, int):
         return float(v) if abs(v) < 2**53 else v
     if isinstance(v, dt.datetime):
@@ -53,12 +53,33 @@ def rows_of_sql(source_dir: str, sql: str):
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _sort_key(row):
+    # Non-float values first (as text), then floats, so rows that differ only
+    # in the last bits of a float still line up.
+    exact = tuple("" if isinstance(v, float) else repr(v) for v in row)
+    approx = tuple(v if isinstance(v, float) else 0.0 for v in row)
+    return exact, approx
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def assert_same_rows(got, want, ordered: bool = False):
-    if ordered:
-        assert got == want, _diff(got, want)
-    else:
-        cg, cw = Counter(got), Counter(want)
-        assert cg == cw, _diff(got, want)
+    """Same rows (as a multiset unless ``ordered``); floats may differ by a
+    relative 1e-9, as sums in another order do."""
+    if not ordered:
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
+    ok = len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
+    assert ok, _diff(got, want)
 
 
 def _diff(got, want):
