@@ -173,6 +173,23 @@ def group_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], pre
     return df.groupBy(*keys).agg(*aggs).where(predicate)
 
 
+def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Count of non-NULL values, mean, sample standard deviation (NULL below
+    two values), min and max of each column as DOUBLE, computed in one pass
+    over the data; one output row per column (``column_name``)."""
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.col(c).cast("double")
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"sd{i}"),
+                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+    wide = df.agg(*aggs)
+    stacked = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"),
+                 F.col(f"sd{i}").alias("stddev"), F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
+        for i, c in enumerate(cols)])).alias("s"))
+    return stacked.select("s.*")
+
+
 # ---------------------------------------------------------- sorting and sets
 
 def sort_rows(df: DataFrame, keys: Sequence[tuple[ColumnOrName, str]]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.time import utc_from_epoch_ms
+from starmill.operators.basic import describe_columns
 from starmill.operators.ranking import top_k, top_with_ties
 from starmill.operators.windows import count_marked_at_or_after
 from starmill.plans.music import plays
@@ -92,19 +93,9 @@ SUMMARY_COLUMNS = ("itemInSession", "length", "registration", "sessionId", "stat
 
 
 def log_column_summary(log: DataFrame, cols=SUMMARY_COLUMNS) -> DataFrame:
-    """Count, mean, sample standard deviation, min and max of numeric
-    columns, in one pass, one output row per column."""
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
-                 F.stddev_samp(v).alias(f"sd{i}"), F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
-    wide = log.agg(*aggs)
-    stacked = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"),
-                 F.col(f"sd{i}").alias("stddev"), F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
-        for i, c in enumerate(cols)])).alias("s"))
-    return stacked.select("s.*")
+    """Count, mean, sample standard deviation, min and max of the activity
+    log's numeric columns, one output row per column."""
+    return describe_columns(log, cols)
 
 
 # Days whose approximate count is at or below this are counted exactly; the
