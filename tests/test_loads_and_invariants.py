@@ -201,3 +201,11 @@ def test_build_music_star_rejects_unknown_profile(spark, sf0001, scratch):
     catalog, log = read_table(spark, sf0001, "song_catalog"), read_table(spark, sf0001, "activity_log")
     with pytest.raises(ValueError):
         music_loads.build_music_star(spark, catalog, log, scratch, profile="nightly")
+
+
+def test_film_stock_functions_agree_with_counts(spark, sf001):
+    inventory, rentals = read_table(spark, sf001, "inventory"), read_table(spark, sf001, "rental")
+    counts = rental.film_stock_counts(inventory, rentals).orderBy(F.col("on_loan").desc(), "film_id").first()
+    available = rental.film_in_stock(inventory, rentals, counts.film_id, counts.store_id).count()
+    on_loan = rental.film_not_in_stock(inventory, rentals, counts.film_id, counts.store_id).count()
+    assert (available, on_loan) == (counts.in_stock, counts.on_loan) and on_loan > 0
