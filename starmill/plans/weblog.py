@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.time import MONTH_ABBREVIATIONS
+from starmill.functions.time import epoch
 from starmill.operators.ranking import top_k
 from starmill.sources.tables import read_table
 
@@ -15,22 +15,19 @@ from starmill.sources.tables import read_table
 ACCESS_LINE = (r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] '
                r'"(\S+) (\S+)(?: (\S+))?" (\d{3}) (\d+|-)\z')
 
+ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+
 FIELDS = ("host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol",
           "status", "size")
 
 
 def _utc_event_time(date_time: Column) -> Column:
-    """``dd/MMM/yyyy:HH:mm:ss +hhmm`` as a UTC wall-clock timestamp, from
-    the text fields alone (no formatter, no session time zone); NULL for
-    a date that does not exist."""
-    part = lambda pos, n: F.substring(date_time, pos, n).cast("int")
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    month = F.array_position(months, F.initcap(F.substring(date_time, 4, 3))).cast("int")
-    seconds = part(19, 2)
-    local = F.try_make_timestamp_ntz(part(8, 4), month, part(1, 2), part(13, 2), part(16, 2),
-                                     F.when(seconds < 60, seconds))
-    offset = (part(23, 2) * 60 + part(25, 2)) * F.when(F.substring(date_time, 22, 1) == "-", -1).otherwise(1)
-    return F.timestamp_add("MINUTE", -offset, local)
+    """``dd/MMM/yyyy:HH:mm:ss +hhmm`` as a UTC wall-clock timestamp: the
+    offset-aware parse gives the instant, which is placed on the zone-less
+    epoch, so the session time zone plays no part. NULL for text that is
+    not a real date."""
+    instant = F.try_to_timestamp(date_time, F.lit(ACCESS_TIME_FORMAT))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
 
 
 def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -44,10 +41,12 @@ def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     always differs from the line) and split; a line that does not match
     comes back unchanged.
     """
-    # Each step is its own projection: its result is used several times
-    # below, so Spark keeps it and evaluates the pattern once per line.
-    rewritten = lines.select(F.col(col).alias("raw"), F.regexp_replace(
-        F.col(col), ACCESS_LINE, "\t".join(f"${i}" for i in range(1, 10))).alias("_rewritten"))
+    # The rewrite comes out of a one-element explode: a later filter on
+    # the parsed fields cannot be pushed below the generator that produces
+    # them, so the pattern is evaluated exactly once per line instead of
+    # being copied into every predicate that uses a field.
+    rewritten = lines.select(F.col(col).alias("raw"), F.explode(F.array(F.regexp_replace(
+        F.col(col), ACCESS_LINE, "\t".join(f"${i}" for i in range(1, 10))))).alias("_rewritten"))
     split = rewritten.select("raw", (F.col("_rewritten") != F.col("raw")).alias("_m"),
                              F.split("_rewritten", "\t").alias("_parts"))
     with_fields = split.select("raw", "_m", *[
