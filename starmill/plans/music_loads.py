@@ -32,6 +32,10 @@ from starmill.sources.writers import write_parquet, write_partitioned, written_c
 
 STAR_TABLES = ("songs", "artists", "users", "time", "songplays")
 
+# Song rows per file in the lake layout before an artist's folder gets a
+# second file.
+SONGS_PER_FILE = 500_000
+
 
 def _counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return written_counts(spark, {t: paths[t] for t in STAR_TABLES})
@@ -86,7 +90,10 @@ def lake_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, out:
     path. Songs are partitioned by year and artist, time and facts by year
     and month."""
     paths = {}
-    paths["songs"] = write_partitioned(songs_dim(catalog), f"{out}/songs", ["year", "artist_id"])
+    # Many small (year, artist) folders: spread by measured size, since the
+    # song rows are cheap to compute twice.
+    paths["songs"] = write_partitioned(songs_dim(catalog), f"{out}/songs", ["year", "artist_id"],
+                                       rows_per_file=SONGS_PER_FILE)
     paths["artists"] = write_parquet(artists_dim(catalog), f"{out}/artists")
     paths["users"] = write_parquet(users_dim_distinct(log), f"{out}/users")
     paths["time"] = write_partitioned(time_dim(log), f"{out}/time", ["year", "month"])

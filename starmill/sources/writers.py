@@ -24,16 +24,35 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite",
-                      dynamic: bool = False) -> str:
+                      dynamic: bool = False, rows_per_file: int | None = None) -> str:
     """Write Parquet partitioned by ``cols``.
 
-    Rows are rebalanced on the partition columns first: adaptive execution
-    then coalesces small partitions (few files per folder) and splits a very
-    large partition value over several tasks, so one hot value never lands
-    in a single task. With ``dynamic`` only the partition values present in
-    ``df`` are replaced.
+    By default rows are rebalanced on the partition columns: adaptive
+    execution coalesces small partitions and splits a very large partition
+    value over several tasks, in a single pass over ``df``.
+
+    With ``rows_per_file`` the rows of each partition value are first
+    counted (an extra pass over ``df``, so use it where ``df`` is cheap to
+    compute) and spread over ``ceil(rows / rows_per_file)`` buckets, written
+    by a fixed number of parallel tasks: each small value gives one file, a
+    large one several files of bounded size. This suits layouts with many
+    small partition folders.
+
+    With ``dynamic`` only the partition values present in ``df`` are
+    replaced.
     """
-    shaped = df.hint("rebalance", *cols)
+    if rows_per_file:
+        spark = df.sparkSession
+        sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
+        sizes = sizes.select(*[F.col(c).alias(f"_p_{c}") for c in cols], "_rows")
+        cond = [df[c].eqNullSafe(sizes[f"_p_{c}"]) for c in cols]
+        sized = df.join(sizes, cond, "inner")
+        buckets = F.ceil(F.col("_rows") / F.lit(rows_per_file))
+        spread = F.pmod(F.monotonically_increasing_id(), buckets)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shaped = sized.repartition(tasks, *[F.col(c) for c in cols], spread).select(*df.columns)
+    else:
+        shaped = df.hint("rebalance", *cols)
     writer = shaped.write.mode(mode).partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -96,3 +96,12 @@ def test_partitioned_and_clustered_writes(spark, scratch):
     assert sorted(r.v for r in spark.read.parquet(f"{scratch}/p").collect()) == ["a", "b", "d", "z"]
     write_clustered(df, "starmill_clustered_test", f"{scratch}/c", 4, ["v"], ["year"])
     assert spark.table("starmill_clustered_test").count() == 4
+
+
+def test_sized_partitioned_write_splits_a_hot_value(spark, scratch):
+    import glob
+    df = spark.range(0, 1000).selectExpr("id", "CASE WHEN id < 900 THEN 1 ELSE id % 3 END AS p")
+    write_partitioned(df, f"{scratch}/hot", ["p"], rows_per_file=100)
+    files = {d.rsplit("=", 1)[1]: len(glob.glob(d + "/*.parquet")) for d in glob.glob(f"{scratch}/hot/p=*")}
+    assert files["1"] > 1 and files["0"] == 1 and files["2"] == 1
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/hot").collect()) == list(range(1000))
