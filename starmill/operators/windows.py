@@ -33,9 +33,12 @@ def count_marked_at_or_after(df: DataFrame, keys: Sequence[str], order_col: str,
         tagged = (tagged.withColumn(f"_k{i}", F.coalesce(F.col(k).cast("string"), F.lit("")))
                         .withColumn(f"_n{i}", F.col(k).isNull()))
         key_cols += [f"_k{i}", f"_n{i}"]
-    tagged = tagged.withColumn("_bucket", bucket).withColumn("_flag", F.when(marked, 1).otherwise(0))
+    # A NULL order value sorts last (as in a SQL window); its rows share the
+    # lowest bucket so they still meet their totals in the join below.
+    tagged = (tagged.withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(-(2 ** 62))))
+                    .withColumn("_flag", F.when(marked, 1).otherwise(0)))
     part = [*key_cols, "_bucket"]
-    inside = Window.partitionBy(*part).orderBy(F.col(order_col).desc()).rangeBetween(
+    inside = Window.partitionBy(*part).orderBy(F.col(order_col).desc_nulls_last()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     tagged = tagged.withColumn("_inside", F.sum("_flag").over(inside))
 

@@ -54,7 +54,6 @@ def plays_between_home_visits(log: DataFrame) -> DataFrame:
     return per_stretch.agg(F.avg(F.col("n").cast("double")).alias("avg_plays"))
 
 
-
 def pages_unseen_by_guest(log: DataFrame) -> DataFrame:
     """Distinct pages never visited under the empty user id."""
     pages = log.where(F.col("page").isNotNull()).select("page").distinct()

@@ -86,11 +86,16 @@ def test_suffix_count_matches_brute_force_with_hot_key(spark, seed):
     rows = []
     for _ in range(800):
         user = "hot" if rnd.random() < 0.5 else rnd.choice(["a", "b", None, ""])
-        rows.append((user, rnd.randint(0, 50) * 1000, rnd.random() < 0.15))
+        ts = None if rnd.random() < 0.03 else rnd.randint(0, 50) * 1000
+        rows.append((user, ts, rnd.random() < 0.15))
     df = spark.createDataFrame(rows, "u STRING, ts BIGINT, m BOOLEAN")
     out = count_marked_at_or_after(df, ["u"], "ts", F.col("m"), "n", bucket=F.floor(F.col("ts") / 7000))
-    got = sorted((r["u"] or "~", r["ts"], r["m"], r["n"]) for r in out.collect())
-    want = sorted((u or "~", ts, m, sum(1 for u2, t2, m2 in rows if u2 == u and m2 and t2 >= ts))
+    # A NULL time sorts last, so every marked row of its group counts for it;
+    # rows with a NULL time count only for NULL-time rows.
+    def later_or_equal(t2, ts):
+        return True if ts is None else (t2 is not None and t2 >= ts)
+    got = sorted((r["u"] or "~", r["ts"] or -1, r["m"], r["n"]) for r in out.collect())
+    want = sorted((u or "~", ts or -1, m, sum(1 for u2, t2, m2 in rows if u2 == u and m2 and later_or_equal(t2, ts)))
                   for u, ts, m in rows)
     assert got == want
 
