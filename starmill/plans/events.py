@@ -21,7 +21,7 @@ from starmill.sources.tables import read_table
 from starmill.sources.writers import (read_csv_written, write_csv, write_parquet,
                                       write_query_table, written_counts)
 
-log = logging.getLogger("starmill")
+logger = logging.getLogger("starmill")
 
 CONSOLIDATED_DDL = (
     "artist STRING, first_name STRING, gender STRING, item_in_session BIGINT, last_name STRING, "
@@ -154,7 +154,7 @@ def load_event_staging(spark: SparkSession, log: DataFrame, out: str) -> tuple[D
     quarantine_path = write_parquet(quarantined, f"{out}/quarantine_events")
     counts = {"staged": spark.read.parquet(staging_path).count(),
               "quarantined": spark.read.parquet(quarantine_path).count()}
-    log.info("staged %(staged)d events, quarantined %(quarantined)d", counts)
+    logger.info("staged %(staged)d events, quarantined %(quarantined)d", counts)
     return spark.read.parquet(staging_path), counts
 
 

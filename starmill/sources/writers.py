@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger("starmill")
+logger = logging.getLogger("starmill")
 
 # A CSV field holding this marker is read back as NULL, which keeps NULL and
 # the empty string apart through a CSV round trip.
@@ -111,5 +111,5 @@ def written_counts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     storage, as a small DataFrame (table_name, row_count)."""
     rows = [(name, spark.read.parquet(path).count()) for name, path in tables.items()]
     for name, count in rows:
-        log.info("table %s: %d rows", name, count)
+        logger.info("table %s: %d rows", name, count)
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")
