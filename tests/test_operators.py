@@ -107,3 +107,15 @@ def test_require_rows_names_first_empty_table(spark):
         require_rows({"first": full, "second": empty, "third": empty})
     report = require_rows({"first": full}).collect()
     assert report[0]["row_count"] == 3 and report[0]["passed"]
+
+
+def test_running_sums_range_shares_ties_and_rows_does_not(spark):
+    from starmill.operators.windows import running_sum_range, running_sum_rows
+    rows = [("u", 3, 1, 1), ("u", 2, 1, 2), ("u", 2, 1, 3), ("u", 1, 1, 4), ("v", 5, 7, 5)]
+    df = spark.createDataFrame(rows, "k STRING, ts INT, x INT, tiebreak INT")
+    by_range = {r.tiebreak: r.s for r in running_sum_range(df, ["k"], "ts", "x", "s").collect()}
+    # Newest first; the two rows at ts=2 share one value.
+    assert by_range == {1: 1, 2: 3, 3: 3, 4: 4, 5: 7}
+    by_rows = {r.tiebreak: r.s for r in running_sum_rows(
+        df, ["k"], [F.col("ts").desc(), F.col("tiebreak")], "x", "s").collect()}
+    assert by_rows == {1: 1, 2: 2, 3: 3, 4: 4, 5: 7}
