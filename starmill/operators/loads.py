@@ -13,6 +13,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.sources.writers import write_parquet
+
 
 def reset_tables(spark: SparkSession, namespace: str, specs: Mapping[str, str], location: str,
                  drop: bool = True) -> list[str]:
@@ -25,8 +27,11 @@ def reset_tables(spark: SparkSession, namespace: str, specs: Mapping[str, str],
     names = []
     for table, ddl in specs.items():
         name = f"`{namespace}`.`{table}`"
-        if drop:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        qualified = f"{namespace}.{table}"
+        if drop and spark.catalog.tableExists(qualified):
+            if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+                raise ValueError(f"{qualified} is a managed table; refusing to drop it")
+            spark.sql(f"DROP TABLE {name}")
         folder = f"{location.rstrip('/')}/{namespace}/{table}/{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{folder}'")
         names.append(f"{namespace}.{table}")
@@ -41,9 +46,9 @@ def append_rows(target: str, rows: DataFrame) -> None:
 
 
 def reload_staging(df: DataFrame, path: str) -> str:
-    """Empty a staging table and bulk-load it with ``df`` (replace)."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Empty a staging table and bulk-load it with ``df``: the load becomes
+    the table's new current version (read it with ``read_current``)."""
+    return write_parquet(df, path)
 
 
 def load_fact(df: DataFrame, path: str) -> str:
@@ -53,14 +58,26 @@ def load_fact(df: DataFrame, path: str) -> str:
 
 
 def load_dimension(df: DataFrame, path: str, replace: bool = False) -> str:
-    """Delete-then-load (``replace``) or append a dimension."""
-    df.write.mode("overwrite" if replace else "append").parquet(path)
+    """Delete-then-load (``replace``: a new current version, read with
+    ``read_current``) or append to a plain table."""
+    if replace:
+        return write_parquet(df, path)
+    df.write.mode("append").parquet(path)
     return path
 
 
-def replace_table_as(df: DataFrame, table: str) -> str:
-    """Drop ``table`` and create it from a query result."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+def replace_table_as(df: DataFrame, table: str, location: str) -> str:
+    """Drop ``table`` and create it from a query result, its files in a new
+    folder under ``location``. Only an external table is replaced (its old
+    files stay); a managed table is refused, since dropping it would delete
+    its data."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {table}")
+    df.write.mode("errorifexists").format("parquet").option(
+        "path", f"{location.rstrip('/')}/{uuid.uuid4().hex[:12]}").saveAsTable(table)
     return table
 
 

@@ -18,7 +18,7 @@ from starmill.functions.time import utc_from_epoch_ms
 from starmill.operators.keyed import last_write_wins
 from starmill.session import run_folder
 from starmill.sources.tables import read_table
-from starmill.sources.writers import (read_csv_written, write_csv, write_parquet,
+from starmill.sources.writers import (read_csv_written, read_current, write_csv, write_parquet,
                                       write_query_table, written_counts)
 
 logger = logging.getLogger("starmill")
@@ -109,14 +109,11 @@ def load_event_query_tables(spark: SparkSession, log: DataFrame, out: str) -> Da
     rerun replaces all four outputs."""
     csv_path = write_csv(consolidate_events(log), f"{out}/events_csv", quote_all=True)
     events = read_csv_written(spark, csv_path, CONSOLIDATED_DDL)
-    paths = {}
+    tables = {"events_csv": events}
     for name, build in QUERY_TABLE_BUILDERS.items():
         key, clustering = QUERY_TABLE_LAYOUT[name]
-        paths[name] = write_query_table(build(events), f"{out}/{name}", key, clustering)
-    csv_count = read_csv_written(spark, csv_path, CONSOLIDATED_DDL).count()
-    counts = written_counts(spark, paths)
-    first = spark.createDataFrame([("events_csv", csv_count)], "table_name STRING, row_count BIGINT")
-    return first.unionByName(counts)
+        tables[name] = read_current(spark, write_query_table(build(events), f"{out}/{name}", key, clustering))
+    return written_counts(spark, tables)
 
 
 # ------------------------------------------------------------------ staging
@@ -147,15 +144,15 @@ def stage_events(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_event_staging(spark: SparkSession, log: DataFrame, out: str) -> tuple[DataFrame, dict]:
-    """Write the staging and quarantine tables (replacing earlier runs) and
-    return the staged table read back, with both counts."""
+    """Write the staging and quarantine tables (each run a new version that
+    replaces the earlier one) and return the staged table read back, with
+    both counts."""
     staged, quarantined = stage_events(log)
-    staging_path = write_parquet(staged, f"{out}/staging_events")
-    quarantine_path = write_parquet(quarantined, f"{out}/quarantine_events")
-    counts = {"staged": spark.read.parquet(staging_path).count(),
-              "quarantined": spark.read.parquet(quarantine_path).count()}
+    staging = read_current(spark, write_parquet(staged, f"{out}/staging_events"))
+    quarantine = read_current(spark, write_parquet(quarantined, f"{out}/quarantine_events"))
+    counts = {"staged": staging.count(), "quarantined": quarantine.count()}
     logger.info("staged %(staged)d events, quarantined %(quarantined)d", counts)
-    return spark.read.parquet(staging_path), counts
+    return staging, counts
 
 
 # ---------------------------------------------------------------------- jobs
@@ -172,7 +169,7 @@ def _stored_query_table(spark: SparkSession, source_dir: str, name: str) -> Data
     out = run_folder(spark, name)
     key, clustering = QUERY_TABLE_LAYOUT[name]
     table = QUERY_TABLE_BUILDERS[name](consolidate_events(_log(spark, source_dir)))
-    return spark.read.parquet(write_query_table(table, out, key, clustering))
+    return read_current(spark, write_query_table(table, out, key, clustering))
 
 
 def run_session_songs_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ from starmill.plans.music import (artists_dim, artists_first_wins, plays, songpl
                                   users_latest_level)
 from starmill.session import run_folder
 from starmill.sources.tables import read_table
-from starmill.sources.writers import write_parquet, write_partitioned, written_counts
+from starmill.sources.writers import (append_parquet, read_current, write_parquet, write_partitioned,
+                                      written_counts)
 
 STAR_TABLES = ("songs", "artists", "users", "time", "songplays")
 
@@ -37,21 +38,27 @@ STAR_TABLES = ("songs", "artists", "users", "time", "songplays")
 SONGS_PER_FILE = 500_000
 
 
-def _counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    return written_counts(spark, {t: paths[t] for t in STAR_TABLES})
+def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    return written_counts(spark, {t: tables[t] for t in STAR_TABLES})
+
+
+def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path`` and return
+    the stored table."""
+    return read_current(spark, write_parquet(df, path))
 
 
 def upsert_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, out: str) -> DataFrame:
-    """Keyed load. Tables start empty on every run (overwrite), the catalog
-    loads before the log, and keys decide what survives: first record for
-    songs, artists and time; latest level for users."""
-    paths = {}
-    paths["songs"] = write_parquet(songs_first_wins(catalog), f"{out}/songs")
-    paths["artists"] = write_parquet(artists_first_wins(catalog), f"{out}/artists")
-    paths["users"] = write_parquet(users_latest_level(log), f"{out}/users")
-    paths["time"] = write_parquet(time_dim(log, weekday="monday0"), f"{out}/time")
-    paths["songplays"] = write_parquet(songplays_lookup(log, catalog), f"{out}/songplays")
-    return _counts(spark, paths)
+    """Keyed load. Each run starts from empty tables (a new version of
+    each), the catalog loads before the log, and keys decide what survives:
+    first record for songs, artists and time; latest level for users."""
+    t = {}
+    t["songs"] = _store(spark, songs_first_wins(catalog), f"{out}/songs")
+    t["artists"] = _store(spark, artists_first_wins(catalog), f"{out}/artists")
+    t["users"] = _store(spark, users_latest_level(log), f"{out}/users")
+    t["time"] = _store(spark, time_dim(log, weekday="monday0"), f"{out}/time")
+    t["songplays"] = _store(spark, songplays_lookup(log, catalog), f"{out}/songplays")
+    return _counts(spark, t)
 
 
 def _staged_as_log(staged: DataFrame) -> DataFrame:
@@ -69,58 +76,57 @@ def warehouse_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame,
     inserts. Facts load before time, whose rows are the distinct start
     times of the stored facts (weekday Sunday=0)."""
     staged, _ = stage_events(log)
-    staging_events = spark.read.parquet(write_parquet(staged, f"{out}/staging_events"))
-    staging_songs = spark.read.parquet(write_parquet(catalog, f"{out}/staging_songs"))
-    paths = {}
-    paths["songplays"] = write_parquet(
-        songplays_distinct(_staged_as_log(staging_events), staging_songs), f"{out}/songplays")
-    stored_facts = spark.read.parquet(paths["songplays"])
+    staging_events = _store(spark, staged, f"{out}/staging_events")
+    staging_songs = _store(spark, catalog, f"{out}/staging_songs")
+    t = {}
+    t["songplays"] = _store(spark, songplays_distinct(_staged_as_log(staging_events), staging_songs),
+                            f"{out}/songplays")
     users = (staging_events.where((F.col("page") == "NextSong") & F.col("user_id").isNotNull())
              .select("user_id", "first_name", "last_name", "gender", "level").distinct())
-    paths["users"] = write_parquet(users, f"{out}/users")
-    paths["songs"] = write_parquet(songs_dim(staging_songs), f"{out}/songs")
-    paths["artists"] = write_parquet(artists_dim(staging_songs), f"{out}/artists")
-    paths["time"] = write_parquet(
-        time_table(stored_facts.select("start_time").distinct(), weekday="sunday0"), f"{out}/time")
-    return _counts(spark, paths)
+    t["users"] = _store(spark, users, f"{out}/users")
+    t["songs"] = _store(spark, songs_dim(staging_songs), f"{out}/songs")
+    t["artists"] = _store(spark, artists_dim(staging_songs), f"{out}/artists")
+    t["time"] = _store(spark, time_table(t["songplays"].select("start_time").distinct(), weekday="sunday0"),
+                       f"{out}/time")
+    return _counts(spark, t)
 
 
 def lake_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, out: str) -> DataFrame:
     """Five Parquet tables; each write replaces the previous output at its
-    path. Songs are partitioned by year and artist, time and facts by year
-    and month."""
-    paths = {}
+    path (as a new version). Songs are partitioned by year and artist, time
+    and facts by year and month."""
+    t = {}
     # Many small (year, artist) folders: spread by measured size, since the
     # song rows are cheap to compute twice.
-    paths["songs"] = write_partitioned(songs_dim(catalog), f"{out}/songs", ["year", "artist_id"],
-                                       rows_per_file=SONGS_PER_FILE)
-    paths["artists"] = write_parquet(artists_dim(catalog), f"{out}/artists")
-    paths["users"] = write_parquet(users_dim_distinct(log), f"{out}/users")
-    paths["time"] = write_partitioned(time_dim(log), f"{out}/time", ["year", "month"])
-    paths["songplays"] = write_partitioned(songplays_matched(log, catalog), f"{out}/songplays",
-                                           ["year", "month"])
-    return _counts(spark, paths)
+    t["songs"] = read_current(spark, write_partitioned(songs_dim(catalog), f"{out}/songs", ["year", "artist_id"],
+                                                       rows_per_file=SONGS_PER_FILE))
+    t["artists"] = _store(spark, artists_dim(catalog), f"{out}/artists")
+    t["users"] = _store(spark, users_dim_distinct(log), f"{out}/users")
+    t["time"] = read_current(spark, write_partitioned(time_dim(log), f"{out}/time", ["year", "month"]))
+    t["songplays"] = read_current(spark, write_partitioned(songplays_matched(log, catalog), f"{out}/songplays",
+                                                           ["year", "month"]))
+    return _counts(spark, t)
 
 
 def hourly_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, out: str) -> DataFrame:
     """Scheduled load: empty and reload staging, append fact rows, delete
-    then load each dimension, and fail if any of the five tables is empty.
-    Time rows are the start times of the fact rows, not deduplicated."""
+    then load each dimension (a new version each), and fail if any of the
+    five tables is empty. Time rows are the start times of the fact rows,
+    not deduplicated."""
     staged, _ = stage_events(log)
-    staging_events = spark.read.parquet(write_parquet(staged, f"{out}/staging_events"))
-    staging_songs = spark.read.parquet(write_parquet(catalog, f"{out}/staging_songs"))
-    paths = {}
+    staging_events = _store(spark, staged, f"{out}/staging_events")
+    staging_songs = _store(spark, catalog, f"{out}/staging_songs")
+    t = {}
     facts = songplays_hashed(_staged_as_log(staging_events), staging_songs)
-    paths["songplays"] = write_parquet(facts, f"{out}/songplays", mode="append")
+    t["songplays"] = spark.read.parquet(append_parquet(facts, f"{out}/songplays"))
     users = (staging_events.where(F.col("page") == "NextSong")
              .select("user_id", "first_name", "last_name", "gender", "level").distinct())
-    paths["users"] = write_parquet(users, f"{out}/users")
-    paths["songs"] = write_parquet(songs_dim(staging_songs), f"{out}/songs")
-    paths["artists"] = write_parquet(artists_dim(staging_songs), f"{out}/artists")
-    fact_times = spark.read.parquet(paths["songplays"]).select("start_time")
-    paths["time"] = write_parquet(time_table(fact_times, weekday="sunday0"), f"{out}/time")
-    require_rows({t: spark.read.parquet(paths[t]) for t in STAR_TABLES})
-    return _counts(spark, paths)
+    t["users"] = _store(spark, users, f"{out}/users")
+    t["songs"] = _store(spark, songs_dim(staging_songs), f"{out}/songs")
+    t["artists"] = _store(spark, artists_dim(staging_songs), f"{out}/artists")
+    t["time"] = _store(spark, time_table(t["songplays"].select("start_time"), weekday="sunday0"), f"{out}/time")
+    require_rows({name: t[name] for name in STAR_TABLES})
+    return _counts(spark, t)
 
 
 PROFILES = {

@@ -23,7 +23,7 @@ from starmill.operators.ranking import top_k
 from starmill.operators.relational import group_concat, union_all
 from starmill.session import run_folder
 from starmill.sources.tables import read_table
-from starmill.sources.writers import write_parquet, write_partitioned, written_counts
+from starmill.sources.writers import VERSION, read_current, write_parquet, write_partitioned, written_counts
 
 # Load time and report date used when a job is not given one.
 DEFAULT_AS_OF = "2022-12-31 00:00:00"
@@ -106,23 +106,22 @@ def rental_star_load(spark: SparkSession, tables: dict[str, DataFrame], out: str
                      as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the four dimensions, then the fact; check every fact key
     against its dimension (raising on orphans) and return the row counts."""
-    paths = {
-        "dim_date": write_parquet(date_dim(tables["payment"]), f"{out}/dim_date"),
-        "dim_customer": write_parquet(customer_dim(tables["renter"], as_of), f"{out}/dim_customer"),
-        "dim_movie": write_parquet(movie_dim(tables["film"]), f"{out}/dim_movie"),
-        "dim_store": write_parquet(store_dim(tables["rental_store"], as_of), f"{out}/dim_store"),
+    store = lambda df, name: read_current(spark, write_parquet(df, f"{out}/{name}"))
+    stored = {
+        "dim_date": store(date_dim(tables["payment"]), "dim_date"),
+        "dim_customer": store(customer_dim(tables["renter"], as_of), "dim_customer"),
+        "dim_movie": store(movie_dim(tables["film"]), "dim_movie"),
+        "dim_store": store(store_dim(tables["rental_store"], as_of), "dim_store"),
     }
-    paths["fact_sales"] = write_parquet(
-        sales_fact(tables["payment"], tables["rental"], tables["inventory"]), f"{out}/fact_sales")
-    fact = spark.read.parquet(paths["fact_sales"])
+    stored["fact_sales"] = store(sales_fact(tables["payment"], tables["rental"], tables["inventory"]), "fact_sales")
+    fact = stored["fact_sales"]
     checks = [("date_key", "dim_date", "date_key"), ("customer_key", "dim_customer", "customer_key"),
               ("movie_key", "dim_movie", "movie_key"), ("store_key", "dim_store", "store_key")]
-    orphans = union_all(*[orphan_keys(f"fact_sales.{c}", fact, c, spark.read.parquet(paths[d]), k)
-                          for c, d, k in checks])
+    orphans = union_all(*[orphan_keys(f"fact_sales.{c}", fact, c, stored[d], k) for c, d, k in checks])
     found = orphans.limit(5).collect()
     if found:
         raise ValueError(f"fact keys without a dimension row: {found}")
-    return written_counts(spark, paths)
+    return written_counts(spark, stored)
 
 
 # --------------------------------------------------------------------- views
@@ -313,11 +312,13 @@ def route_by_month(payment: DataFrame, start: str = "2021-01", end: str = "2023-
 
 def payments_by_month_partition(spark: SparkSession, payment: DataFrame, out: str) -> DataFrame:
     """Write payments partitioned by month, replacing only the partitions
-    present in the input, and return the written rows."""
+    present in the input (as a new version of those partitions), and return
+    the table's current rows."""
     routed = route_by_month(payment)
-    write_partitioned(routed, out, ["partition_month"], mode="overwrite", dynamic=True)
-    schema = StructType([*payment.schema.fields, StructField("partition_month", StringType())])
-    return spark.read.schema(schema).parquet(out)
+    write_partitioned(routed, out, ["partition_month"], replace_partitions=True)
+    schema = StructType([*payment.schema.fields, StructField("partition_month", StringType()),
+                         StructField(VERSION, StringType())])
+    return read_current(spark, out, ["partition_month"], schema=schema)
 
 
 # ------------------------------------------------------------------ reports

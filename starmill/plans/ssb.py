@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.time import year_month_label
-from starmill.sources.writers import write_clustered, write_parquet
+from starmill.sources.writers import read_current, write_clustered, write_parquet
 
 BUCKETS = 8
 LINEORDER_COLUMNS = ("lo_orderkey", "lo_linenumber", "lo_custkey", "lo_partkey", "lo_suppkey",
@@ -111,7 +111,7 @@ def write_ssb_star(spark: SparkSession, star: dict[str, DataFrame], out: str, pr
     write_clustered(star["part"], f"{prefix}_part", f"{out}/part", buckets, ["p_partkey"], ["p_partkey"])
     stored = {"lineorder": spark.table(f"{prefix}_lineorder"), "part": spark.table(f"{prefix}_part")}
     for name in ("supplier", "customer", "dwdate"):
-        stored[name] = spark.read.parquet(write_parquet(star[name], f"{out}/{name}"))
+        stored[name] = read_current(spark, write_parquet(star[name], f"{out}/{name}"))
     return stored
 
 

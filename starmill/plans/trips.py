@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from starmill.operators.quality import require_rows
 from starmill.session import run_folder
 from starmill.sources.tables import read_table
-from starmill.sources.writers import write_parquet, write_partitioned, written_counts
+from starmill.sources.writers import VERSION, read_current, write_parquet, write_partitioned, written_counts
 
 
 def station_traffic(trips: DataFrame) -> DataFrame:
@@ -90,21 +90,19 @@ def write_rider_cohorts(spark: SparkSession, trips: DataFrame, out: str) -> Data
     cohorts = rider_cohorts(trips)
     older = write_parquet(cohorts.where(F.col("cohort") == OLDER), f"{out}/older_riders")
     younger = write_parquet(cohorts.where(F.col("cohort") == YOUNGER), f"{out}/younger_riders")
-    return spark.read.parquet(older).unionByName(spark.read.parquet(younger))
+    return read_current(spark, older).unionByName(read_current(spark, younger))
 
 
 def trip_marts_load(spark: SparkSession, trips: DataFrame, stations: DataFrame, out: str) -> DataFrame:
     """Load trips and stations, fail if either is empty, then replace the
     per-bike duration facts and station traffic marts. Returns the row
     count of each written table."""
-    paths = {"trips": write_parquet(trips, f"{out}/trips"),
-             "stations": write_parquet(stations, f"{out}/stations")}
-    loaded = {name: spark.read.parquet(path) for name, path in paths.items()}
+    store = lambda df, name: read_current(spark, write_parquet(df, f"{out}/{name}"))
+    loaded = {"trips": store(trips, "trips"), "stations": store(stations, "stations")}
     require_rows(loaded)
-    paths["bike_duration_facts"] = write_parquet(bike_duration_facts(loaded["trips"]),
-                                                 f"{out}/bike_duration_facts")
-    paths["station_traffic"] = write_parquet(station_traffic(loaded["trips"]), f"{out}/station_traffic")
-    return written_counts(spark, paths)
+    loaded["bike_duration_facts"] = store(bike_duration_facts(loaded["trips"]), "bike_duration_facts")
+    loaded["station_traffic"] = store(station_traffic(loaded["trips"]), "station_traffic")
+    return written_counts(spark, loaded)
 
 
 def months_between_labels(start_month: str, end_month: str) -> tuple[int, int]:
@@ -125,10 +123,10 @@ def backfill_months(spark: SparkSession, trips: DataFrame, out: str, start_month
     rows = (trips.where(index.between(lo, hi))
                  .withColumn("year", F.year("start_time").cast("int"))
                  .withColumn("month", F.month("start_time").cast("int")))
-    write_partitioned(rows, out, ["year", "month"], dynamic=True)
+    write_partitioned(rows, out, ["year", "month"], replace_partitions=True)
     schema = StructType([*trips.schema.fields, StructField("year", IntegerType()),
-                         StructField("month", IntegerType())])
-    stored = spark.read.schema(schema).parquet(out)
+                         StructField("month", IntegerType()), StructField(VERSION, StringType())])
+    stored = read_current(spark, out, ["year", "month"], schema=schema)
     return stored.where((F.col("year") * 12 + F.col("month") - 1).between(lo, hi))
 
 

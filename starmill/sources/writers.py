@@ -4,6 +4,8 @@ what was written."""
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +18,72 @@ logger = logging.getLogger("starmill")
 CSV_NULL_MARKER = "\\N"
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
-                  compression: str = "snappy") -> str:
-    """Write an unpartitioned Parquet table; ``overwrite`` replaces it."""
-    df.write.mode(mode).option("compression", compression).parquet(path)
+# Each write of a replaceable table goes to a new folder ``_version=<v>``
+# under the table's path; versions sort by creation time. Readers take the
+# newest version, so a rerun replaces the table without deleting anything.
+VERSION = "_version"
+
+
+def new_version() -> str:
+    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+
+
+def version_path(path: str, version: str) -> str:
+    return f"{path.rstrip('/')}/{VERSION}={version}"
+
+
+def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> str:
+    """Write ``df`` as the new current version of the Parquet table at
+    ``path``. Earlier versions stay on disk and are no longer read; a path
+    that already holds this version is never overwritten."""
+    target = version_path(path, new_version())
+    df.write.mode("errorifexists").option("compression", compression).parquet(target)
+    return path
+
+
+def append_parquet(df: DataFrame, path: str) -> str:
+    """Append ``df`` to an append-only Parquet table (existing files stay)."""
+    df.write.mode("append").parquet(path)
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite",
-                      dynamic: bool = False, rows_per_file: int | None = None) -> str:
-    """Write Parquet partitioned by ``cols``.
+def _latest(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of the newest version, per partition value when ``keys`` are
+    given (partition-replacing writes), else of the newest version overall."""
+    if keys:
+        newest = stored.groupBy(*keys).agg(F.max(VERSION).alias("_newest"))
+        cond = [stored[k].eqNullSafe(newest[k]) for k in keys] + [stored[VERSION] == newest["_newest"]]
+        return stored.join(newest, cond, "left_semi").drop(VERSION)
+    # The version is part of every file path, so the listing Spark already
+    # made answers this without running a job or opening any file.
+    marker = f"/{VERSION}="
+    versions = {f.split(marker, 1)[1].split("/", 1)[0] for f in stored.inputFiles() if marker in f}
+    if not versions:
+        return stored.drop(VERSION)
+    return stored.where(F.col(VERSION) == max(versions)).drop(VERSION)
+
+
+def read_current(spark: SparkSession, path: str, partition_keys: Sequence[str] = (),
+                 fmt: str = "parquet", schema=None, **options) -> DataFrame:
+    """The current rows of a versioned table written by this module.
+
+    With ``partition_keys`` (tables written with ``replace_partitions``)
+    each partition value comes from the newest version that holds it;
+    otherwise the newest version is the whole table. The version filter is
+    a partition filter, so older versions are not read.
+    """
+    reader = spark.read.options(**options).format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return _latest(reader.load(path), list(partition_keys))
+
+
+def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], replace_partitions: bool = False,
+                      rows_per_file: int | None = None) -> str:
+    """Write ``df`` partitioned by ``cols`` as a new version of the table at
+    ``path``. With ``replace_partitions`` only the partition values present
+    in ``df`` are replaced (read it with ``read_current(path, cols)``);
+    otherwise the new version is the whole table.
 
     By default rows are rebalanced on the partition columns: adaptive
     execution coalesces small partitions and splits a very large partition
@@ -37,9 +95,6 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str =
     by a fixed number of parallel tasks: each small value gives one file, a
     large one several files of bounded size. This suits layouts with many
     small partition folders.
-
-    With ``dynamic`` only the partition values present in ``df`` are
-    replaced.
     """
     if rows_per_file:
         spark = df.sparkSession
@@ -53,21 +108,28 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str =
         shaped = sized.repartition(tasks, *[F.col(c) for c in cols], spread).select(*df.columns)
     else:
         shaped = df.hint("rebalance", *cols)
-    writer = shaped.write.mode(mode).partitionBy(*cols)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    shaped.write.mode("errorifexists").partitionBy(*cols).parquet(version_path(path, new_version()))
     return path
 
 
 def write_clustered(df: DataFrame, table: str, path: str, buckets: int, dist: Sequence[str],
-                    sort: Sequence[str] = (), mode: str = "overwrite") -> str:
-    """Write a catalog table bucketed on ``dist`` and sorted on ``sort``.
+                    sort: Sequence[str] = ()) -> str:
+    """Save a catalog table bucketed on ``dist`` and sorted on ``sort``, its
+    files in a new folder under ``path``.
 
     Tables bucketed the same way on their join key are joined without a
-    shuffle; sorted files let Parquet statistics skip row groups.
+    shuffle; sorted files let Parquet statistics skip row groups. An
+    existing table of that name is replaced only if it is external (its
+    files are left in place); a managed table is refused, since dropping it
+    would delete its data.
     """
-    writer = df.write.mode(mode).format("parquet").option("path", path).bucketBy(buckets, *dist)
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {table}")
+    writer = (df.write.mode("errorifexists").format("parquet")
+                .option("path", version_path(path, new_version())).bucketBy(buckets, *dist))
     if sort:
         writer = writer.sortBy(*sort)
     writer.saveAsTable(table)
@@ -75,41 +137,40 @@ def write_clustered(df: DataFrame, table: str, path: str, buckets: int, dist: Se
 
 
 def write_query_table(df: DataFrame, path: str, partition_key: Sequence[str],
-                      clustering: Sequence[str], mode: str = "overwrite") -> str:
+                      clustering: Sequence[str]) -> str:
     """Store a keyed query table: rows grouped on the partition key and
     sorted by partition key then clustering columns inside each file, so a
     lookup on the key reads few row groups and returns rows in clustering
     order. Rebalancing (rather than plain hashing) lets adaptive execution
     split a key that holds a large share of the rows over several files."""
     shaped = df.hint("rebalance", *partition_key).sortWithinPartitions(*partition_key, *clustering)
-    shaped.write.mode(mode).parquet(path)
-    return path
+    return write_parquet(shaped, path)
 
 
-def write_csv(df: DataFrame, path: str, quote_all: bool = True, mode: str = "overwrite") -> str:
-    """CSV with a header; every field quoted when ``quote_all``. NULL is
-    written as a marker so it reads back as NULL, not as an empty string,
-    and leading or trailing spaces are kept."""
-    (df.write.mode(mode).option("header", "true").option("quoteAll", str(quote_all).lower())
+def write_csv(df: DataFrame, path: str, quote_all: bool = True) -> str:
+    """CSV with a header, as a new version of the table at ``path``; every
+    field quoted when ``quote_all``. NULL is written as a marker so it reads
+    back as NULL, not as an empty string, and leading or trailing spaces
+    are kept."""
+    (df.write.mode("errorifexists").option("header", "true").option("quoteAll", str(quote_all).lower())
        .option("escape", '"').option("nullValue", CSV_NULL_MARKER).option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-       .csv(path))
+       .csv(version_path(path, new_version())))
     return path
 
 
 def read_csv_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back a CSV table written by :func:`write_csv` with a declared
-    schema."""
-    return (spark.read.schema(schema).option("header", "true").option("escape", '"')
-                 .option("nullValue", CSV_NULL_MARKER).option("emptyValue", "")
-                 .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-                 .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
-
-
-def written_counts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
-    """Row counts of written Parquet tables (name -> path), read back from
-    storage, as a small DataFrame (table_name, row_count)."""
-    rows = [(name, spark.read.parquet(path).count()) for name, path in tables.items()]
+    """Read back the current version of a CSV table written by
+    :func:`write_csv`, with a declared schema."""
+    return read_current(spark, path, fmt="csv", schema=f"{schema}, {VERSION} STRING", header="true",
+                        escape='"', nullValue=CSV_NULL_MARKER, emptyValue="", ignoreLeadingWhiteSpace="false",
+                        ignoreTrailingWhiteSpace="false", multiLine="true", mode="FAILFAST")
+
+
+def written_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Row counts of written tables (name -> the table as read back from
+    storage), as a small DataFrame (table_name, row_count)."""
+    rows = [(name, df.count()) for name, df in tables.items()]
     for name, count in rows:
         logger.info("table %s: %d rows", name, count)
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")

@@ -1,14 +1,17 @@
 """Copy-on-write keyed tables for ``foreachBatch`` sinks.
 
-Micro-batch ``n`` merges its updated rows into the table version left by
-batch ``n - 1`` and writes version ``n``; a small pointer per batch records
-which version is current. A batch that is replayed after a failure
-rewrites exactly its own version and pointer, so replays never apply an
-update twice and readers only ever see complete versions.
+Micro-batch ``n`` merges its updated rows into the table left by batch
+``n - 1`` and writes the result to a new folder; a one-row pointer per
+batch attempt records which folder is current. A batch replayed after a
+failure writes a new attempt next to the old one, never over it, and the
+newest attempt wins, so updates are applied once and readers only ever see
+complete tables. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,53 +19,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _pointer_path(root: str, batch_id: int) -> str:
-    return f"{root}/_pointer/batch={batch_id}"
+def _attempt() -> str:
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
 
 
-def _version_path(root: str, version: int) -> str:
-    return f"{root}/version={version}"
-
-
-def _pointer(spark: SparkSession, root: str, batch_id: int) -> int | None:
+def _pointer(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Data folder recorded by the newest attempt of ``batch_id``."""
     try:
-        row = spark.read.parquet(_pointer_path(root, batch_id)).first()
+        pointers = spark.read.parquet(f"{root}/_pointer/batch={batch_id}")
     except AnalysisException:
         return None
-    return None if row is None else row["version"]
+    row = pointers.orderBy(F.col("attempt").desc()).select("data").first()
+    return None if row is None else row["data"]
 
 
 def upsert_batch(updates: DataFrame, batch_id: int, root: str, keys: Sequence[str]) -> None:
     """Merge ``updates`` (whole rows, one per key) into the table at
-    ``root`` as version ``batch_id``."""
+    ``root`` as the result of batch ``batch_id``."""
     spark = updates.sparkSession
     previous = _pointer(spark, root, batch_id - 1) if batch_id > 0 else None
+    attempt = _attempt()
     updates.persist()
     try:
         if updates.isEmpty():
-            version = previous
+            data = previous
         else:
             merged = updates
             if previous is not None:
-                old = spark.read.parquet(_version_path(root, previous))
+                old = spark.read.parquet(previous)
                 merged = old.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-            merged.write.mode("overwrite").parquet(_version_path(root, batch_id))
-            version = batch_id
+            data = f"{root}/data/batch={batch_id}/attempt={attempt}"
+            merged.write.mode("errorifexists").parquet(data)
     finally:
         updates.unpersist()
-    spark.createDataFrame([(version,)], "version BIGINT").write.mode("overwrite").parquet(
-        _pointer_path(root, batch_id))
+    spark.createDataFrame([(data,)], "data STRING").write.mode("errorifexists").parquet(
+        f"{root}/_pointer/batch={batch_id}/attempt={attempt}")
 
 
 def current_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The current version of a table written by :func:`upsert_batch`;
-    empty with ``schema`` when nothing was written yet."""
+    """The current table written by :func:`upsert_batch`; empty with
+    ``schema`` when nothing was written yet."""
     try:
         pointers = spark.read.parquet(f"{root}/_pointer")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    row = pointers.orderBy(F.col("batch").desc()).select("version").first()
-    if row is None or row["version"] is None:
+    row = pointers.orderBy(F.col("batch").desc(), F.col("attempt").desc()).select("data").first()
+    if row is None or row["data"] is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(_version_path(root, row["version"])).select(
-        *[f.split()[0] for f in schema.split(",")])
+    return spark.read.parquet(row["data"]).select(*[f.split()[0] for f in schema.split(",")])

@@ -11,7 +11,7 @@ from starmill.operators.quality import EmptyTableError, schema_rows
 from starmill.plans import events, music_loads, olap, quality_reports, rental, text, trips, weblog
 from starmill.sources.schemas import table_schema
 from starmill.sources.tables import read_table
-from starmill.sources.writers import read_csv_written, write_csv
+from starmill.sources.writers import read_csv_written, read_current, write_csv
 from tests.oracle import assert_same_rows, rows_of_spark
 
 
@@ -73,7 +73,7 @@ def test_backfill_replaces_only_its_months(spark, sf001, scratch):
     trips.backfill_months(spark, all_trips, out, "2018-06", "2018-08")
     trips.backfill_months(spark, all_trips, out, "2018-08", "2018-09")
     again = trips.backfill_months(spark, all_trips, out, "2018-06", "2018-09")
-    stored = spark.read.parquet(out)
+    stored = read_current(spark, out, ["year", "month"])
     expected = all_trips.where(F.col("start_time").between(dt.datetime(2018, 6, 1), dt.datetime(2018, 9, 30, 23, 59, 59, 999999)))
     assert stored.count() == expected.count() == again.count()
     assert stored.select("year", "month").distinct().count() == 4
@@ -184,9 +184,9 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
 def test_query_table_lookups(spark, sf0001, scratch):
     log = read_table(spark, sf0001, "activity_log")
     events.load_event_query_tables(spark, log, f"{scratch}/q")
-    sessions = spark.read.parquet(f"{scratch}/q/session_songs")
-    users = spark.read.parquet(f"{scratch}/q/user_songs")
-    listeners = spark.read.parquet(f"{scratch}/q/song_listeners")
+    sessions = read_current(spark, f"{scratch}/q/session_songs")
+    users = read_current(spark, f"{scratch}/q/user_songs")
+    listeners = read_current(spark, f"{scratch}/q/song_listeners")
     some = users.orderBy("user_id", "session_id", "item_in_session").first()
     playlist = events.session_playlist(users, some.user_id, some.session_id).collect()
     assert playlist[0].song == some.song

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.sources import readers
-from starmill.sources.writers import write_clustered, write_partitioned
+from starmill.sources.writers import read_current, write_clustered, write_partitioned
 
 
 def _write(path, text, opener=open):
@@ -86,22 +86,38 @@ def test_manifest_and_period(spark, scratch):
 def test_partitioned_and_clustered_writes(spark, scratch):
     df = spark.createDataFrame([(2018, 1, "a"), (2018, 1, "b"), (2018, 2, "c"), (2019, 1, "d")],
                                "year INT, month INT, v STRING")
-    write_partitioned(df, f"{scratch}/p", ["year", "month"])
-    back = spark.read.parquet(f"{scratch}/p")
+    write_partitioned(df, f"{scratch}/p", ["year", "month"], replace_partitions=True)
+    back = read_current(spark, f"{scratch}/p", ["year", "month"])
     assert back.count() == 4
     assert back.where("year = 2018 AND month = 1").count() == 2
-    # Replacing one partition leaves the others.
+    # Replacing one partition leaves the others; the earlier files stay on disk.
     write_partitioned(df.where("month = 2").withColumn("v", F.lit("z")), f"{scratch}/p", ["year", "month"],
-                      dynamic=True)
-    assert sorted(r.v for r in spark.read.parquet(f"{scratch}/p").collect()) == ["a", "b", "d", "z"]
+                      replace_partitions=True)
+    assert sorted(r.v for r in read_current(spark, f"{scratch}/p", ["year", "month"]).collect()) == [
+        "a", "b", "d", "z"]
+    assert spark.read.parquet(f"{scratch}/p").count() == 5
+    # A whole-table write replaces every partition.
+    write_partitioned(df.where("year = 2019"), f"{scratch}/p", ["year", "month"])
+    assert [r.v for r in read_current(spark, f"{scratch}/p").collect()] == ["d"]
     write_clustered(df, "starmill_clustered_test", f"{scratch}/c", 4, ["v"], ["year"])
-    assert spark.table("starmill_clustered_test").count() == 4
+    write_clustered(df.limit(1), "starmill_clustered_test", f"{scratch}/c", 4, ["v"], ["year"])
+    assert spark.table("starmill_clustered_test").count() == 1
+
+
+def test_versioned_writes_never_overwrite(spark, scratch):
+    import glob
+    from starmill.sources.writers import write_parquet
+    first = spark.createDataFrame([(1,)], "x INT")
+    write_parquet(first, f"{scratch}/t")
+    write_parquet(spark.createDataFrame([(2,), (3,)], "x INT"), f"{scratch}/t")
+    assert sorted(r.x for r in read_current(spark, f"{scratch}/t").collect()) == [2, 3]
+    assert len(glob.glob(f"{scratch}/t/_version=*")) == 2
 
 
 def test_sized_partitioned_write_splits_a_hot_value(spark, scratch):
     import glob
     df = spark.range(0, 1000).selectExpr("id", "CASE WHEN id < 900 THEN 1 ELSE id % 3 END AS p")
     write_partitioned(df, f"{scratch}/hot", ["p"], rows_per_file=100)
-    files = {d.rsplit("=", 1)[1]: len(glob.glob(d + "/*.parquet")) for d in glob.glob(f"{scratch}/hot/p=*")}
+    files = {d.rsplit("=", 1)[1]: len(glob.glob(d + "/*.parquet")) for d in glob.glob(f"{scratch}/hot/*/p=*")}
     assert files["1"] > 1 and files["0"] == 1 and files["2"] == 1
-    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/hot").collect()) == list(range(1000))
+    assert sorted(r.id for r in read_current(spark, f"{scratch}/hot").collect()) == list(range(1000))
