@@ -44,3 +44,22 @@ def test_backfill_read_prunes_partitions(spark, sf0001, scratch):
     result = trips.backfill_months(spark, read_table(spark, sf0001, "bike_trips"), f"{scratch}/t", "2018-06", "2018-07")
     plan = _plan(result)
     assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+@pytest.mark.parametrize("job", [music.run_users_latest_level, music.run_songs_first_wins],
+                         ids=lambda j: j.__name__)
+def test_keyed_loads_are_partial_aggregations_not_windows(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    assert "Window" not in plan
+    assert "partial_" in plan
+
+
+def test_running_counts_are_windowed_by_user_and_hour(spark, sf0001):
+    plan = _plan(clickstream.run_user_downgrade_phases(spark, sf0001))
+    window = [line for line in plan.splitlines() if "windowspecdefinition(_k0" in line]
+    assert window and all("_bucket" in line for line in window if "RangeFrame" in line)
+
+
+def test_daily_listeners_use_a_mergeable_sketch(spark, sf0001):
+    plan = _plan(clickstream.run_approx_daily_listeners(spark, sf0001))
+    assert "partial_approx_count_distinct" in plan
