@@ -8,6 +8,7 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +33,29 @@ def version_path(path: str, version: str) -> str:
     return f"{path.rstrip('/')}/{VERSION}={version}"
 
 
+def _commit(spark: SparkSession, path: str, version: str) -> None:
+    """Record ``version`` as complete. The log lives in ``<path>/_versions``,
+    which table reads skip (hidden folder); a version counts only once its
+    row is written, after all of its data."""
+    spark.createDataFrame([(True,)], "committed BOOLEAN").write.mode("errorifexists").parquet(
+        f"{path.rstrip('/')}/_versions/version={version}")
+
+
+def _committed(spark: SparkSession, path: str) -> list[str]:
+    try:
+        log = spark.read.parquet(f"{path.rstrip('/')}/_versions")
+    except AnalysisException:
+        return []
+    return [r["version"] for r in log.select("version").distinct().collect()]
+
+
 def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> str:
     """Write ``df`` as the new current version of the Parquet table at
     ``path``. Earlier versions stay on disk and are no longer read; a path
     that already holds this version is never overwritten."""
-    target = version_path(path, new_version())
-    df.write.mode("errorifexists").option("compression", compression).parquet(target)
+    version = new_version()
+    df.write.mode("errorifexists").option("compression", compression).parquet(version_path(path, version))
+    _commit(df.sparkSession, path, version)
     return path
 
 
@@ -47,20 +65,16 @@ def append_parquet(df: DataFrame, path: str) -> str:
     return path
 
 
-def _latest(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of the newest version, per partition value when ``keys`` are
-    given (partition-replacing writes), else of the newest version overall."""
+def _latest(stored: DataFrame, keys: Sequence[str], committed: Sequence[str]) -> DataFrame:
+    """Rows of the newest committed version, per partition value when
+    ``keys`` are given (partition-replacing writes), else of the newest
+    version overall."""
+    done = stored.where(F.col(VERSION).isin(list(committed)))
     if keys:
-        newest = stored.groupBy(*keys).agg(F.max(VERSION).alias("_newest"))
-        cond = [stored[k].eqNullSafe(newest[k]) for k in keys] + [stored[VERSION] == newest["_newest"]]
-        return stored.join(newest, cond, "left_semi").drop(VERSION)
-    # The version is part of every file path, so the listing Spark already
-    # made answers this without running a job or opening any file.
-    marker = f"/{VERSION}="
-    versions = {f.split(marker, 1)[1].split("/", 1)[0] for f in stored.inputFiles() if marker in f}
-    if not versions:
-        return stored.drop(VERSION)
-    return stored.where(F.col(VERSION) == max(versions)).drop(VERSION)
+        newest = done.groupBy(*keys).agg(F.max(VERSION).alias("_newest"))
+        cond = [done[k].eqNullSafe(newest[k]) for k in keys] + [done[VERSION] == newest["_newest"]]
+        return done.join(newest, cond, "left_semi").drop(VERSION)
+    return stored.where(F.col(VERSION) == max(committed)).drop(VERSION)
 
 
 def read_current(spark: SparkSession, path: str, partition_keys: Sequence[str] = (),
@@ -75,7 +89,10 @@ def read_current(spark: SparkSession, path: str, partition_keys: Sequence[str] =
     reader = spark.read.options(**options).format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return _latest(reader.load(path), list(partition_keys))
+    committed = _committed(spark, path)
+    if not committed:
+        raise FileNotFoundError(f"no committed version of a table at {path}")
+    return _latest(reader.load(path), list(partition_keys), committed)
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], replace_partitions: bool = False,
@@ -108,7 +125,9 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], replace_par
         shaped = sized.repartition(tasks, *[F.col(c) for c in cols], spread).select(*df.columns)
     else:
         shaped = df.hint("rebalance", *cols)
-    shaped.write.mode("errorifexists").partitionBy(*cols).parquet(version_path(path, new_version()))
+    version = new_version()
+    shaped.write.mode("errorifexists").partitionBy(*cols).parquet(version_path(path, version))
+    _commit(df.sparkSession, path, version)
     return path
 
 
@@ -152,10 +171,12 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = True) -> str:
     field quoted when ``quote_all``. NULL is written as a marker so it reads
     back as NULL, not as an empty string, and leading or trailing spaces
     are kept."""
+    version = new_version()
     (df.write.mode("errorifexists").option("header", "true").option("quoteAll", str(quote_all).lower())
        .option("escape", '"').option("nullValue", CSV_NULL_MARKER).option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-       .csv(version_path(path, new_version())))
+       .csv(version_path(path, version)))
+    _commit(df.sparkSession, path, version)
     return path
 
 

@@ -121,3 +121,15 @@ def test_sized_partitioned_write_splits_a_hot_value(spark, scratch):
     files = {d.rsplit("=", 1)[1]: len(glob.glob(d + "/*.parquet")) for d in glob.glob(f"{scratch}/hot/*/p=*")}
     assert files["1"] > 1 and files["0"] == 1 and files["2"] == 1
     assert sorted(r.id for r in read_current(spark, f"{scratch}/hot").collect()) == list(range(1000))
+
+
+def test_replacing_with_nothing_leaves_an_empty_table(spark, scratch):
+    from starmill.sources.writers import write_parquet
+    write_partitioned(spark.createDataFrame([(1, 2018)], "x INT, year INT"), f"{scratch}/p", ["year"])
+    write_partitioned(spark.createDataFrame([], "x INT, year INT"), f"{scratch}/p", ["year"])
+    assert read_current(spark, f"{scratch}/p").count() == 0
+    write_parquet(spark.createDataFrame([(1,)], "x INT"), f"{scratch}/t")
+    write_parquet(spark.createDataFrame([], "x INT"), f"{scratch}/t")
+    assert read_current(spark, f"{scratch}/t").count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, f"{scratch}/never_written")
