@@ -133,3 +133,11 @@ def test_replacing_with_nothing_leaves_an_empty_table(spark, scratch):
     assert read_current(spark, f"{scratch}/t").count() == 0
     with pytest.raises(FileNotFoundError):
         read_current(spark, f"{scratch}/never_written")
+
+
+def test_uncommitted_versions_are_not_read(spark, scratch):
+    from starmill.sources.writers import new_version, version_path, write_parquet
+    write_parquet(spark.createDataFrame([(1,)], "x INT"), f"{scratch}/t")
+    # A version whose write never finished its commit, as after a crash.
+    spark.createDataFrame([(9,)], "x INT").write.parquet(version_path(f"{scratch}/t", new_version()))
+    assert [r.x for r in read_current(spark, f"{scratch}/t").collect()] == [1]
