@@ -32,6 +32,16 @@ def _run_functions(module) -> dict:
             if n.startswith("run_") and f.__module__ == module.__name__}
 
 
+def describe(name: str, job) -> str:
+    """First line of the job's docstring, or of the function it runs."""
+    module = sys.modules[job.__module__]
+    for candidate in (job, getattr(module, name, None)):
+        doc = inspect.getdoc(candidate) if candidate is not None else None
+        if doc:
+            return doc.split("\n")[0]
+    return ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="starmill")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     available = jobs()
     if args.command == "list":
         for name in sorted(available):
-            doc = (inspect.getdoc(available[name]) or "").split("\n")[0]
+            doc = describe(name, available[name])
             print(f"{name}{': ' + doc if doc else ''}")
         return 0
     if args.job not in available:

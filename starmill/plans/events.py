@@ -162,6 +162,7 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_events_consolidated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity rows that name an artist, reduced to eleven typed columns."""
     return consolidate_events(_log(spark, source_dir))
 
 
@@ -173,22 +174,27 @@ def _stored_query_table(spark: SparkSession, source_dir: str, name: str) -> Data
 
 
 def run_session_songs_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the query table keyed by session and item position."""
     return _stored_query_table(spark, source_dir, "session_songs")
 
 
 def run_user_songs_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the query table keyed by user, session and item position."""
     return _stored_query_table(spark, source_dir, "user_songs")
 
 
 def run_song_listeners_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the query table keyed by song title and user id."""
     return _stored_query_table(spark, source_dir, "song_listeners")
 
 
 def run_event_query_tables_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export consolidated events as CSV, read them back and store the three keyed query tables."""
     return load_event_query_tables(spark, _log(spark, source_dir), run_folder(spark, "event_query_tables"))
 
 
 def run_event_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage raw activity events into a typed table, quarantining rows that cannot be typed."""
     staged, _ = load_event_staging(spark, _log(spark, source_dir), run_folder(spark, "event_staging"))
     return staged.select(*STAGED_COLUMNS)
 

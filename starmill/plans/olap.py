@@ -111,35 +111,43 @@ def _base(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_revenue_base_cuboid(spark, source_dir):
+    """Revenue by day of month, film rating and store city: the twenty largest cells."""
     return base_cuboid(_base(spark, source_dir))
 
 
 def run_revenue_slice(spark, source_dir):
+    """The base cuboid sliced to rating PG-13."""
     return olap_slice(_base(spark, source_dir))
 
 
 def run_revenue_dice(spark, source_dir):
+    """The base cuboid diced by ratings PG-13 and PG, the cities of stores 1 and 2, and days 1, 15, 30."""
     stores = read_table(spark, source_dir, "rental_store").where(F.col("store_id").isin(1, 2))
     return olap_dice(_base(spark, source_dir), ["PG-13", "PG"], stores, [1, 15, 30])
 
 
 def run_revenue_roll_up(spark, source_dir):
+    """Revenue rolled up from store city to store country."""
     return olap_roll_up(_base(spark, source_dir))
 
 
 def run_revenue_drill_down(spark, source_dir):
+    """Revenue drilled down from store city to store district."""
     return olap_drill_down(_base(spark, source_dir))
 
 
 def run_revenue_grouping_sets(spark, source_dir):
+    """Total, per month, per country and per month and country revenue in one pass."""
     return grouping_sets(_base(spark, source_dir))
 
 
 def run_revenue_cube(spark, source_dir):
+    """Cube of revenue over month and store country, with a grouping id."""
     return cube(_base(spark, source_dir))
 
 
 def run_revenue_cube_by_union(spark, source_dir):
+    """The month-by-country cube written as four stacked aggregates, month as text."""
     return cube_by_union(_base(spark, source_dir))
 
 

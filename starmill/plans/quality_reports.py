@@ -65,6 +65,7 @@ def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def run_table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of every raw input table."""
     return table_counts({n: _read(spark, source_dir, n) for n in PROJECT_TABLES})
 
 
@@ -77,6 +78,7 @@ def run_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts in the columns a clean table would require."""
     return union_all(*[null_counts(t, _read(spark, source_dir, t), list(cols))
                        for t, cols in REQUIRED.items()])
 
@@ -88,6 +90,7 @@ def run_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking each enumerated, range or length rule (NULL passes)."""
     parts = [rule_violations(_read(spark, source_dir, t), rules) for t, rules in domain_rules().items()]
     return union_all(*parts)
 

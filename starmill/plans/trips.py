@@ -175,6 +175,7 @@ def run_trip_marts_load(spark, source_dir):
 
 
 def run_trips_monthly_backfill(spark, source_dir):
+    """Load the trips of June to August 2018 into a month-partitioned table, repeatably."""
     return backfill_months(spark, _trips(spark, source_dir), run_folder(spark, "trips_by_month"),
                            BACKFILL_START, BACKFILL_END)
 

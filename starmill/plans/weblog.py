@@ -102,14 +102,17 @@ def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_access_log_parse(spark, source_dir):
+    """Parse every access-log line into typed fields, flagging lines that do not parse."""
     return _parsed(spark, source_dir)
 
 
 def run_top_hosts(spark, source_dir):
+    """The ten hosts that sent the most valid requests."""
     return top_hosts(_parsed(spark, source_dir))
 
 
 def run_top_endpoints(spark, source_dir):
+    """The ten most requested paths among valid lines."""
     return top_endpoints(_parsed(spark, source_dir))
 
 

@@ -107,11 +107,13 @@ def run_incremental_play_load(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_streaming_hourly_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the activity log into running play counts per UTC hour."""
     root = run_folder(spark, "hourly_plays")
     return hourly_plays(spark, table_path(source_dir, "activity_log"), f"{root}/table", f"{root}/_checkpoint")
 
 
 def run_streaming_user_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the activity log into a users table holding each user's latest level."""
     root = run_folder(spark, "user_levels")
     return user_levels(spark, table_path(source_dir, "activity_log"), f"{root}/table", f"{root}/_checkpoint")
 
