@@ -20,8 +20,9 @@ CSV_NULL_MARKER = "\\N"
 
 
 # Each write of a replaceable table goes to a new folder ``_version=<v>``
-# under the table's path; versions sort by creation time. Readers take the
-# newest version, so a rerun replaces the table without deleting anything.
+# under the table's path and is then recorded in a commit log; versions sort
+# by creation time. Readers take the newest committed version, so a rerun
+# replaces the table without deleting anything.
 VERSION = "_version"
 
 
@@ -51,8 +52,8 @@ def _committed(spark: SparkSession, path: str) -> list[str]:
 
 def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> str:
     """Write ``df`` as the new current version of the Parquet table at
-    ``path``. Earlier versions stay on disk and are no longer read; a path
-    that already holds this version is never overwritten."""
+    ``path``. Earlier versions stay on disk and are no longer read; no
+    existing file is replaced or removed."""
     version = new_version()
     df.write.mode("errorifexists").option("compression", compression).parquet(version_path(path, version))
     _commit(df.sparkSession, path, version)
