@@ -80,7 +80,8 @@ def _latest(stored: DataFrame, keys: Sequence[str], committed: Sequence[str]) ->
 
 def read_current(spark: SparkSession, path: str, partition_keys: Sequence[str] = (),
                  fmt: str = "parquet", schema=None, **options) -> DataFrame:
-    """The current rows of a versioned table written by this module.
+    """The current rows of a versioned table written by this module (or,
+    for a plain table without versions, its rows as they are).
 
     With ``partition_keys`` (tables written with ``replace_partitions``)
     each partition value comes from the newest version that holds it;
@@ -91,9 +92,17 @@ def read_current(spark: SparkSession, path: str, partition_keys: Sequence[str] =
     if schema is not None:
         reader = reader.schema(schema)
     committed = _committed(spark, path)
-    if not committed:
+    if committed:
+        return _latest(reader.load(path), list(partition_keys), committed)
+    # No commit log: a plain table written some other way is read as it is,
+    # but a folder holding only uncommitted versions is not a table yet.
+    try:
+        plain = reader.load(path)
+    except AnalysisException as missing:
+        raise FileNotFoundError(f"no table at {path}") from missing
+    if any(f"/{VERSION}=" in f for f in plain.inputFiles()):
         raise FileNotFoundError(f"no committed version of a table at {path}")
-    return _latest(reader.load(path), list(partition_keys), committed)
+    return plain
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], replace_partitions: bool = False,

@@ -141,3 +141,8 @@ def test_uncommitted_versions_are_not_read(spark, scratch):
     # A version whose write never finished its commit, as after a crash.
     spark.createDataFrame([(9,)], "x INT").write.parquet(version_path(f"{scratch}/t", new_version()))
     assert [r.x for r in read_current(spark, f"{scratch}/t").collect()] == [1]
+
+
+def test_read_current_reads_plain_tables_too(spark, scratch):
+    spark.createDataFrame([(1,), (2,)], "x INT").write.parquet(f"{scratch}/plain")
+    assert read_current(spark, f"{scratch}/plain").count() == 2
