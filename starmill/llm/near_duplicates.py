@@ -29,7 +29,8 @@ from starmill.llm.components import component_labels
 from starmill.llm.tables import buckets_for, stored
 from starmill.llm.words import TextSlice, mix, shingles, text_slices
 
-SKETCH_BITS = 1024
+#: Bits in a sketch: the power of two from twice the set's size on, within these.
+SKETCH_BITS = (512, 1 << 20)
 #: What it costs to meet a text by chance in a segment, relative to one index entry.
 CHANCE_COST = 1e-5
 _HALF = np.uint64(32)
@@ -84,18 +85,21 @@ def _set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, identity and a bit sketch of each text's set. Every shingle flips
-    one bit, so two sketches differ in no more bits than the sets in shingles."""
+    one bit, so two sketches differ in no more bits than the sets in shingles;
+    this stays true when a sketch is halved by laying one half over the other."""
     for batch in batches:
         for s in text_slices(batch["text"], lower=True):
             values, bounds = _sets(s)
             sizes = np.diff(bounds)
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            bit = (values & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-            flips = np.bincount(row * SKETCH_BITS + bit, minlength=len(sizes) * SKETCH_BITS) & 1
-            sketches = np.packbits(flips.astype(np.uint8)).reshape(len(sizes), -1)
+            bits = np.clip(1 << np.ceil(np.log2(np.maximum(2 * sizes, 2))).astype(np.int64), *SKETCH_BITS)
+            ends = np.cumsum(bits)
+            mine = np.repeat(bits, sizes)
+            at = np.repeat(ends - bits, sizes) + (values & (mine - 1).astype(np.uint64)).astype(np.int64)
+            flipped = np.packbits((np.bincount(at, minlength=ends[-1]) & 1).astype(np.uint8), bitorder="little")
+            sketches = [flipped[a // 8:b // 8].tobytes() for a, b in zip(ends - bits, ends)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].slice(s.first, s.last - s.first), pa.array(_set_ids(values, bounds), mask=sizes == 0), pa.array(sizes),
-                pa.array([k.tobytes() for k in sketches], pa.binary())], ["doc_id", "set_id", "n_shingles", "sketch"])
+                pa.array(sketches, pa.binary())], ["doc_id", "set_id", "n_shingles", "sketch"])
 
 
 def segment_keys(values: np.ndarray, bounds: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +193,7 @@ def _pairs_of_group(members: pa.StructArray, connected: bool, rows_at_once: int
         return np.zeros((2, 0), np.int64)
     order = np.lexsort((ids, sizes))
     ids, sizes, labels = ids[order], sizes[order], labels[order]
-    sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)[order]
+    sketches = _same_length(members.field("sketch").to_pylist())[order]
     pairs = []
     for first in range(0, len(ids), rows_at_once):
         own = np.arange(first, min(first + rows_at_once, len(ids)))
@@ -211,6 +215,11 @@ def _pairs_of_group(members: pa.StructArray, connected: bool, rows_at_once: int
     return np.sort(pairs, axis=0)
 
 
+def _same_length(sketches: list[bytes]) -> np.ndarray:
+    rows, shortest = [np.frombuffer(s, np.uint64) for s in sketches], min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(r.reshape(-1, shortest), axis=0) for r in rows])
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets are similar enough, compared exactly."""
     for batch in batches:
@@ -259,10 +268,10 @@ def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
     groups = stored(members.join(classes, "set_id").select("group", "set_id", "n", "sketch"), "meeting-sets")
     likely = stored(_pairs(groups.withColumn("label", F.col("set_id")), connected=False), "likely-links")
     # Every set with a possible partner is in a likely link, so these contents serve both steps.
-    asked = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id").select(
-        F.col("smallest").alias("for_doc")).distinct()
+    asked = stored(likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id").select(
+        F.col("smallest").alias("for_doc")).distinct(), "asked-texts")  # once written, Spark knows whether it is small
     contents = stored(rows.join(asked, F.col("doc_id").eqNullSafe(F.col("for_doc")), "left_semi").mapInArrow(
-        _set_contents, "set_id bigint, content binary").dropDuplicates(["set_id"]), "set-contents")
+        _set_contents, "set_id bigint, content binary"), "set-contents")
     confirmed = stored(_confirmed(likely, contents), "links")
     labels = component_labels(confirmed).withColumnRenamed("node", "set_id")
     labelled = groups.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
