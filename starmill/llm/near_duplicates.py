@@ -29,8 +29,8 @@ from starmill.llm.components import component_labels
 from starmill.llm.tables import buckets_for, stored
 from starmill.llm.words import TextSlice, mix, shingles, text_slices
 
-#: Bits in a sketch: the power of two from twice the set's size on, within these.
-SKETCH_BITS = (512, 1 << 20)
+#: Bits in a sketch: the power of two from the set's size on, within these.
+SKETCH_BITS = (256, 1 << 20)
 #: What it costs to meet a text by chance in a segment, relative to one index entry.
 CHANCE_COST = 1e-5
 _HALF = np.uint64(32)
@@ -91,7 +91,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in text_slices(batch["text"], lower=True):
             values, bounds = _sets(s)
             sizes = np.diff(bounds)
-            bits = np.clip(1 << np.ceil(np.log2(np.maximum(2 * sizes, 2))).astype(np.int64), *SKETCH_BITS)
+            bits = np.clip(1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), *SKETCH_BITS)
             ends = np.cumsum(bits)
             mine = np.repeat(bits, sizes)
             at = np.repeat(ends - bits, sizes) + (values & (mine - 1).astype(np.uint64)).astype(np.int64)
@@ -264,9 +264,8 @@ def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Verified links between different sets that connect all similar ones."""
     index = rows.mapInArrow(_index(size_bands(classes.count()), buckets_for(rows)), "bucket bigint, keys binary, sets binary")
     groups = index.groupBy("bucket").applyInArrow(_meetings, "group bigint, members array<bigint>").dropDuplicates(["group"])
-    members = groups.select("group", F.explode("members").alias("set_id"))
-    groups = stored(members.join(classes, "set_id").select("group", "set_id", "n", "sketch"), "meeting-sets")
-    likely = stored(_pairs(groups.withColumn("label", F.col("set_id")), connected=False), "likely-links")
+    members = stored(groups.select("group", F.explode("members").alias("set_id")), "meeting-sets")
+    likely = stored(_pairs(members.withColumn("label", F.lit(0).cast("long")), classes, connected=False), "likely-links")
     # Every set with a possible partner is in a likely link, so these contents serve both steps.
     asked = stored(likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id").select(
         F.col("smallest").alias("for_doc")).distinct(), "asked-texts")  # once written, Spark knows whether it is small
@@ -274,14 +273,19 @@ def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
         _set_contents, "set_id bigint, content binary"), "set-contents")
     confirmed = stored(_confirmed(likely, contents), "links")
     labels = component_labels(confirmed).withColumnRenamed("node", "set_id")
-    labelled = groups.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    possible = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    labelled = stored(members.join(possible.join(labels, "set_id", "left").select(
+        "set_id", F.coalesce("label", "set_id").alias("label")), "set_id"), "labelled-sets")
+    unconnected = labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    left = labelled.join(unconnected.select("group"), "group", "left_semi")
     # Pairs from the first step that failed come up again here, and fail again.
-    return confirmed.union(_confirmed(_pairs(labelled, connected=True), contents))
+    return confirmed.union(_confirmed(_pairs(left, classes, connected=True), contents))
 
 
-def _pairs(groups: DataFrame, connected: bool) -> DataFrame:
-    members = groups.groupBy("group").agg(F.collect_list(F.struct("set_id", "n", "label", "sketch")).alias("members"))
-    return members.select("members").mapInArrow(_likely_links(connected), "a bigint, b bigint").distinct()
+def _pairs(members: DataFrame, classes: DataFrame, connected: bool) -> DataFrame:
+    described = members.join(classes.select("set_id", "n", "sketch"), "set_id")
+    groups = described.groupBy("group").agg(F.collect_list(F.struct("set_id", "n", "label", "sketch")).alias("members"))
+    return groups.select("members").mapInArrow(_likely_links(connected), "a bigint, b bigint").distinct()
 
 
 def _confirmed(pairs: DataFrame, contents: DataFrame) -> DataFrame:
