@@ -29,8 +29,10 @@ from starmill.llm.components import component_labels
 from starmill.llm.tables import buckets_for, stored
 from starmill.llm.words import TextSlice, mix, shingles, text_slices
 
-#: Bits in a sketch: the power of two from the set's size on, within these.
-SKETCH_BITS = (256, 1 << 20)
+#: Bits in a sketch per shingle, for all sets and for those with a possible
+#: partner, rounded up to a power of two within the limits below.
+BITS_PER_SHINGLE, FINE_BITS_PER_SHINGLE = 1, 12
+SKETCH_BITS = (256, 1 << 22)
 #: What it costs to meet a text by chance in a segment, relative to one index entry.
 CHANCE_COST = 1e-5
 _HALF = np.uint64(32)
@@ -83,23 +85,27 @@ def _set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(data[8 * a:8 * b]) for a, b in zip(bounds[:-1], bounds[1:])], np.uint64).view(np.int64)
 
 
+def _sketches(values: np.ndarray, bounds: np.ndarray, bits_per_shingle: int) -> pa.Array:
+    """A bit sketch of each set. Every shingle flips one bit, so two sketches
+    differ in no more bits than the sets in shingles; this stays true when a
+    sketch is halved by laying one half over the other."""
+    sizes = np.diff(bounds)
+    bits = np.clip(1 << np.ceil(np.log2(np.maximum(sizes * bits_per_shingle, 1))).astype(np.int64), *SKETCH_BITS)
+    ends = np.cumsum(bits)
+    at = np.repeat(ends - bits, sizes) + (values & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    flipped = np.packbits((np.bincount(at, minlength=ends[-1]) & 1).astype(np.uint8), bitorder="little")
+    return pa.array([flipped[a // 8:b // 8].tobytes() for a, b in zip(ends - bits, ends)], pa.binary())
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, identity and a bit sketch of each text's set. Every shingle flips
-    one bit, so two sketches differ in no more bits than the sets in shingles;
-    this stays true when a sketch is halved by laying one half over the other."""
+    """Identity, size and sketch of each text's set."""
     for batch in batches:
         for s in text_slices(batch["text"], lower=True):
             values, bounds = _sets(s)
             sizes = np.diff(bounds)
-            bits = np.clip(1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), *SKETCH_BITS)
-            ends = np.cumsum(bits)
-            mine = np.repeat(bits, sizes)
-            at = np.repeat(ends - bits, sizes) + (values & (mine - 1).astype(np.uint64)).astype(np.int64)
-            flipped = np.packbits((np.bincount(at, minlength=ends[-1]) & 1).astype(np.uint8), bitorder="little")
-            sketches = [flipped[a // 8:b // 8].tobytes() for a, b in zip(ends - bits, ends)]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"].slice(s.first, s.last - s.first), pa.array(_set_ids(values, bounds), mask=sizes == 0), pa.array(sizes),
-                pa.array(sketches, pa.binary())], ["doc_id", "set_id", "n_shingles", "sketch"])
+                _sketches(values, bounds, BITS_PER_SHINGLE)], ["doc_id", "set_id", "n_shingles", "sketch"])
 
 
 def segment_keys(values: np.ndarray, bounds: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -235,8 +241,9 @@ def _set_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for s in text_slices(batch["text"], lower=True):
             values, bounds = _sets(s)
-            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(values, bounds)), pa.array(
-                [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["set_id", "content"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(_set_ids(values, bounds)), pa.array(np.diff(bounds)), _sketches(values, bounds, FINE_BITS_PER_SHINGLE),
+                pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["set_id", "n", "sketch", "content"])
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -270,7 +277,7 @@ def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
     asked = stored(likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id").select(
         F.col("smallest").alias("for_doc")).distinct(), "asked-texts")  # once written, Spark knows whether it is small
     contents = stored(rows.join(asked, F.col("doc_id").eqNullSafe(F.col("for_doc")), "left_semi").mapInArrow(
-        _set_contents, "set_id bigint, content binary"), "set-contents")
+        _set_contents, "set_id bigint, n bigint, sketch binary, content binary"), "set-contents")
     confirmed = stored(_confirmed(likely, contents), "links")
     labels = component_labels(confirmed).withColumnRenamed("node", "set_id")
     possible = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -279,11 +286,11 @@ def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
     unconnected = labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     left = labelled.join(unconnected.select("group"), "group", "left_semi")
     # Pairs from the first step that failed come up again here, and fail again.
-    return confirmed.union(_confirmed(_pairs(left, classes, connected=True), contents))
+    return confirmed.union(_confirmed(_pairs(left, contents.dropDuplicates(["set_id"]), connected=True), contents))
 
 
-def _pairs(members: DataFrame, classes: DataFrame, connected: bool) -> DataFrame:
-    described = members.join(classes.select("set_id", "n", "sketch"), "set_id")
+def _pairs(members: DataFrame, sketches: DataFrame, connected: bool) -> DataFrame:
+    described = members.join(sketches.select("set_id", "n", "sketch"), "set_id")
     groups = described.groupBy("group").agg(F.collect_list(F.struct("set_id", "n", "label", "sketch")).alias("members"))
     return groups.select("members").mapInArrow(_likely_links(connected), "a bigint, b bigint").distinct()
 
