@@ -28,7 +28,7 @@ from starmill.llm.words import text_slices
 
 CONTEXT_BYTES = 7
 BLOCK_BYTES = 8 << 20
-KEYS_PER_BUCKET = 2_000_000
+KEYS_PER_BUCKET = 1_000_000
 _END_OF_TEXT = np.uint64(ord(" ") << 8 | ord("\n"))  # what follows the last word
 _BYTE = np.uint64(8)
 
@@ -38,11 +38,11 @@ def pack_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.ascii_lower(pc.fill_null(batch["text"].cast(pa.large_string()), ""))
+            texts = pc.fill_null(batch["text"].cast(pa.large_string()), "")
             ends, first = np.cumsum(pc.binary_length(texts).to_numpy()), 0
             while first < len(texts):
                 last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + BLOCK_BYTES, "right")))
-                lists = pc.ascii_split_whitespace(texts.slice(first, last - first))
+                lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(first, last - first)))
                 coded = lists.flatten().dictionary_encode()
                 real = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)
                 index = coded.indices.to_numpy()
@@ -63,6 +63,16 @@ def pack_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         pack, "block bigint, doc_ids array<bigint>, held_out array<boolean>, bounds binary, index binary, words binary, n_distinct bigint")
 
 
+def _to_planes(numbers: np.ndarray) -> bytes:
+    """Integers as all their first bytes, all their second bytes and so on:
+    sorted keys and small counts are then mostly runs, which Spark compresses."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 class Block:
     """One block's texts, words and contexts."""
 
@@ -115,7 +125,7 @@ def _questions(n_buckets: int) -> Callable:
                     for a, b in zip(cuts, cuts[1:]):
                         own = order[a:b]
                         yield pa.RecordBatch.from_pydict({"kind": [kind], "bucket": [int(bucket[own[0]])], "block": [row["block"]],
-                                                          "keys": [keys[own].tobytes()], "counts": [n[own].tobytes()]})
+                                                          "keys": [_to_planes(keys[own])], "counts": [_to_planes(n[own])]})
 
     return ask
 
@@ -184,15 +194,15 @@ def _answers(pairs: tuple[np.ndarray, np.ndarray]) -> Callable:
 
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         kind, bucket = key[0].as_py(), key[1].as_py()
-        asked = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        asked = [_from_planes(k, np.uint64) for k in table["keys"].to_pylist()]
         distinct, which = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.bincount(which, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64), len(distinct))
+        counts = np.bincount(which, np.concatenate([_from_planes(n, np.int64) for n in table["counts"].to_pylist()]), len(distinct))
         values = (counts if kind == "word" else context_log10(distinct, counts, pairs))[which]
         cuts = np.concatenate([[0], np.cumsum(list(map(len, asked)))])
         known = np.count_nonzero(counts) if kind == "word" else 0
         n = len(asked)
         return pa.table({"block": table["block"], "kind": [kind] * n, "bucket": [bucket] * n,
-                         "answers": [values[a:b].astype(np.float64).tobytes() for a, b in zip(cuts, cuts[1:])],
+                         "answers": [_to_planes(values[a:b].astype(np.float64)) for a, b in zip(cuts, cuts[1:])],
                          "n_known": [known] + [0] * (n - 1)})
 
     return answer
@@ -224,7 +234,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block, replies = Block(row), {(a["kind"], a["bucket"]): np.frombuffer(a["answers"]) for a in row["replies"]}
+                block, replies = Block(row), {(a["kind"], a["bucket"]): _from_planes(a["answers"], np.float64) for a in row["replies"]}
                 contexts, which, word = block.contexts()
 
                 def values(kind: str, keys: np.ndarray) -> np.ndarray:
@@ -255,7 +265,7 @@ def _one_byte_contexts(questions: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, counts in zip(batch["keys"], batch["counts"]):
-                pairs, n = _summed(np.frombuffer(keys.as_py(), np.uint64) & np.uint64(0xFFFF), np.frombuffer(counts.as_py(), np.int64))
+                pairs, n = _summed(_from_planes(keys.as_py(), np.uint64) & np.uint64(0xFFFF), _from_planes(counts.as_py(), np.int64))
                 yield pa.RecordBatch.from_pydict({"pair": pairs.astype(np.int64), "n": n.astype(np.int64)})
 
     rows = questions.where("kind = 'context'").select("keys", "counts").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(
