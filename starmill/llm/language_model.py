@@ -27,7 +27,7 @@ from starmill.llm.tables import stored
 from starmill.llm.words import text_slices
 
 CONTEXT_BYTES = 7
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 KEYS_PER_BUCKET = 1_000_000
 _END_OF_TEXT = np.uint64(ord(" ") << 8 | ord("\n"))  # what follows the last word
 _BYTE = np.uint64(8)
@@ -85,17 +85,17 @@ class Block:
         trained = np.repeat(~self.held_out, np.diff(self.bounds))
         self.word_counts = np.bincount(self.index[trained], minlength=self.n_distinct).astype(np.int64)
 
-    def contexts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def contexts(self, longest: int = CONTEXT_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct contexts with the byte they predict, in one integer each (the
         predicted byte lowest, a shorter context at a word's start zero-filled);
         for every byte of the words its context; and the word of every byte."""
         data = np.frombuffer(b" " + self.spelling + b" ", np.uint8).astype(np.uint64)
         blank = np.flatnonzero(data == ord(" "))
         at = np.arange(1, len(data))
-        word = np.searchsorted(blank, at) - 1
-        reach = at - blank[word]
+        word = np.cumsum(data[:-1] == ord(" "), dtype=np.int32) - 1
+        reach = (at - blank[word]).astype(np.int32)
         keys = data[1:].copy()
-        for back in range(1, CONTEXT_BYTES + 1):
+        for back in range(1, longest + 1):
             before = np.where(reach >= back, data[np.maximum(at - back, 0)], 0)
             keys |= before << np.uint64(8 * back)
         keys, word = (keys, word) if self.n_distinct else (keys[:0], word[:0])
@@ -221,8 +221,8 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     trained_docs = F.size(F.filter("held_out", lambda h: ~h))
     totals = blocks.agg(F.sum("n_distinct").alias("keys"), F.sum(trained_docs).alias("docs")).first()
     n_buckets = max(8, -(-(totals["keys"] or 0) // KEYS_PER_BUCKET) * 8)
-    questions = stored(blocks.mapInArrow(_questions(n_buckets), "kind string, bucket bigint, block bigint, keys binary, counts binary"), "text-questions")
-    pairs = _one_byte_contexts(questions)
+    pairs = _one_byte_contexts(blocks)
+    questions = blocks.mapInArrow(_questions(n_buckets), "kind string, bucket bigint, block bigint, keys binary, counts binary")
     answers = stored(questions.groupBy("kind", "bucket").applyInArrow(
         _answers(pairs), "block bigint, kind string, bucket bigint, answers binary, n_known bigint"), "text-answers")
     trained_docs = totals["docs"] or 0
@@ -259,15 +259,15 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
         score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
-def _one_byte_contexts(questions: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _one_byte_contexts(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Training counts of each (byte, next byte): at most 65,536 numbers."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, counts in zip(batch["keys"], batch["counts"]):
-                pairs, n = _summed(_from_planes(keys.as_py(), np.uint64) & np.uint64(0xFFFF), _from_planes(counts.as_py(), np.int64))
-                yield pa.RecordBatch.from_pydict({"pair": pairs.astype(np.int64), "n": n.astype(np.int64)})
+            for row in batch.to_pylist():
+                block = Block(row)
+                distinct, which, word = block.contexts(longest=1)
+                yield pa.RecordBatch.from_pydict({"pair": distinct.astype(np.int64), "n": block.context_counts(distinct, which, word)})
 
-    rows = questions.where("kind = 'context'").select("keys", "counts").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(
-        F.sum("n").alias("n")).toPandas()
+    rows = blocks.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     return rows["pair"].to_numpy(np.uint64), rows["n"].to_numpy(np.int64)
