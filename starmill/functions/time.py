@@ -125,9 +125,11 @@ def year_month_label(ts: ColumnOrName) -> Column:
 def parse_timestamp(text: ColumnOrName, pattern: str) -> Column:
     """Text to a zone-less timestamp with a datetime pattern; text that does
     not parse gives NULL instead of failing."""
-    parsed = F.try_to_timestamp(_col(text), F.lit(pattern))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(parsed), epoch()) if "X" in pattern or "Z" in pattern \
-        else parsed.cast("timestamp_ntz")
+    if "X" in pattern or "Z" in pattern:
+        parsed = F.try_to_timestamp(_col(text), F.lit(pattern))
+    else:  # read as UTC, where no clock change skips an hour
+        parsed = F.try_to_timestamp(F.concat(_col(text), F.lit(" +00:00")), F.lit(f"{pattern} XXX"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(parsed), epoch())
 
 
 def parse_date(text: ColumnOrName, pattern: str = "yyyy-MM-dd") -> Column:

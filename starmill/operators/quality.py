@@ -30,6 +30,8 @@ def require_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     given order. Returns the (small, materialised) report when all pass."""
     counts = table_counts(tables).withColumn("passed", F.col("row_count") > 0)
     rows = {r["table_name"]: r for r in counts.collect()}
+    for name in tables:
+        print(f"{name}: {rows[name]['row_count']} rows, {'passed' if rows[name]['passed'] else 'empty'}")
     for name in tables:
         if not rows[name]["passed"]:
             raise EmptyTableError(f"data quality check failed: table {name} has no rows")

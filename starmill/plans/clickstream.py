@@ -97,26 +97,16 @@ def log_column_summary(log: DataFrame, cols=SUMMARY_COLUMNS) -> DataFrame:
     return describe_columns(log, cols)
 
 
-# Days whose approximate count is at or below this are counted exactly; the
-# sketch's error at these sizes is far below the margin.
-EXACT_BELOW = 200
+def approx_daily_listeners(log: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct listening users per UTC day, in one pass.
 
-
-def approx_daily_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct listening users per UTC day.
-
-    A HyperLogLog++ sketch per day (merged across partitions) gives counts
-    within a few percent at any size. Days whose estimate is small are then
-    recounted exactly, which costs little because those days are small.
+    A theta sketch per day, merged across partitions, is exact while a day has
+    fewer listeners than the sketch has entries (``2 ** log_entries``) and
+    within about one percent beyond that.
     """
-    p = (plays(log).where(F.col("userId").isNotNull() & (F.col("userId") != ""))
-                   .select(F.to_date(utc_from_epoch_ms("ts")).alias("day"), "userId"))
-    approx = p.groupBy("day").agg(F.approx_count_distinct("userId", rsd).alias("approx"))
-    small = approx.where(F.col("approx") <= EXACT_BELOW).select("day")
-    exact = (p.join(small, "day", "left_semi")
-              .groupBy("day").agg(F.count_distinct("userId").alias("exact")))
-    return (approx.join(exact, "day", "left")
-                  .select("day", F.coalesce("exact", "approx").cast("long").alias("listeners")))
+    listened = plays(log).where(F.col("userId").isNotNull() & (F.col("userId") != ""))
+    return listened.groupBy(F.to_date(utc_from_epoch_ms("ts")).alias("day")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("userId", log_entries)).cast("long").alias("listeners"))
 
 
 def play_sessions(log: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ rows that cannot be typed.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,6 @@ from starmill.sources.tables import read_table
 from starmill.sources.writers import (read_csv_written, read_current, write_csv, write_parquet,
                                       write_query_table, written_counts)
 
-logger = logging.getLogger("starmill")
 
 CONSOLIDATED_DDL = (
     "artist STRING, first_name STRING, gender STRING, item_in_session BIGINT, last_name STRING, "
@@ -151,7 +149,7 @@ def load_event_staging(spark: SparkSession, log: DataFrame, out: str) -> tuple[D
     staging = read_current(spark, write_parquet(staged, f"{out}/staging_events"))
     quarantine = read_current(spark, write_parquet(quarantined, f"{out}/quarantine_events"))
     counts = {"staged": staging.count(), "quarantined": quarantine.count()}
-    logger.info("staged %(staged)d events, quarantined %(quarantined)d", counts)
+    print(f"staged {counts['staged']} events, quarantined {counts['quarantined']}")
     return staging, counts
 
 

@@ -138,8 +138,8 @@ def actor_info(film_actor: DataFrame, film: DataFrame) -> DataFrame:
     per_actor = entries.groupBy("actor_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list("e")), lambda e: e["entry"]), ", ")
         .alias("film_info"))
-    actors = film_actor.groupBy("actor_id").agg(F.min("first_name").alias("first_name"),
-                                                F.min("last_name").alias("last_name"))
+    actors = film_actor.groupBy("actor_id").agg(  # both names from one row
+        F.min(F.struct("first_name", "last_name")).alias("name")).select("actor_id", "name.*")
     return actors.join(per_actor, "actor_id", "left").select("actor_id", "first_name", "last_name",
                                                               "film_info")
 
@@ -548,8 +548,9 @@ per_cat AS (
   FROM cast_ c JOIN film f ON c.film_id = f.film_id GROUP BY 1, 2),
 per_actor AS (SELECT actor_id, string_agg(entry, ', ' ORDER BY category_name) AS film_info
               FROM per_cat GROUP BY 1),
-actors AS (SELECT actor_id, min(first_name) AS first_name, min(last_name) AS last_name
-           FROM film_actor GROUP BY 1)
+actors AS (SELECT actor_id, first_name, last_name FROM (
+             SELECT *, row_number() OVER (PARTITION BY actor_id ORDER BY first_name NULLS FIRST, last_name NULLS FIRST) AS rn
+             FROM film_actor) WHERE rn = 1)
 SELECT a.actor_id, a.first_name, a.last_name, p.film_info
 FROM actors a LEFT JOIN per_actor p ON a.actor_id = p.actor_id
 """

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from starmill.functions.time import year_month_label
 from starmill.sources.writers import read_current, write_clustered, write_parquet
 
-BUCKETS = 8
+ROWS_PER_BUCKET = 1_000_000
+LEAST_BUCKETS = 8
 LINEORDER_COLUMNS = ("lo_orderkey", "lo_linenumber", "lo_custkey", "lo_partkey", "lo_suppkey",
                      "lo_orderdate", "lo_quantity", "lo_extendedprice", "lo_discount", "lo_revenue")
 
@@ -98,14 +99,16 @@ def daily_revenue(lineorder: DataFrame, part: DataFrame) -> DataFrame:
 
 
 def write_ssb_star(spark: SparkSession, star: dict[str, DataFrame], out: str, prefix: str,
-                   buckets: int = BUCKETS) -> dict[str, DataFrame]:
+                   buckets: int | None = None) -> dict[str, DataFrame]:
     """Store the star clustered for fast joins and return the stored tables.
 
     ``lineorder`` and ``part`` become catalog tables named
     ``<prefix>_lineorder`` and ``<prefix>_part``, bucketed on the part key
     (same bucket count), line orders sorted by order date; ``supplier``,
-    ``customer`` and ``dwdate`` are plain Parquet tables.
+    ``customer`` and ``dwdate`` are plain Parquet tables. The number of buckets
+    follows the number of line orders unless it is given.
     """
+    buckets = buckets or max(LEAST_BUCKETS, -(-star["lineorder"].count() // ROWS_PER_BUCKET))
     write_clustered(star["lineorder"], f"{prefix}_lineorder", f"{out}/lineorder", buckets,
                     ["lo_partkey"], ["lo_orderdate"])
     write_clustered(star["part"], f"{prefix}_part", f"{out}/part", buckets, ["p_partkey"], ["p_partkey"])

@@ -3,6 +3,8 @@ stations per city, the trip marts load and a repeatable monthly backfill."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -119,15 +121,18 @@ def backfill_months(spark: SparkSession, trips: DataFrame, out: str, start_month
     overlapping range never stores a month twice and leaves other months
     untouched. Returns the table's rows for the range."""
     lo, hi = months_between_labels(start_month, end_month)
-    index = F.year("start_time") * 12 + F.month("start_time") - 1
-    rows = (trips.where(index.between(lo, hi))
+    first_day = lambda index: F.lit(dt.datetime(index // 12, index % 12 + 1, 1)).cast("timestamp_ntz")
+    rows = (trips.where((F.col("start_time") >= first_day(lo)) & (F.col("start_time") < first_day(hi + 1)))
                  .withColumn("year", F.year("start_time").cast("int"))
                  .withColumn("month", F.month("start_time").cast("int")))
+    # One row without a trip per month, so that a month whose trips are gone is replaced too.
+    months = spark.createDataFrame([(i // 12, i % 12 + 1) for i in range(lo, hi + 1)], "year int, month int")
+    rows = rows.unionByName(months, allowMissingColumns=True)
     write_partitioned(rows, out, ["year", "month"], replace_partitions=True)
     schema = StructType([*trips.schema.fields, StructField("year", IntegerType()),
                          StructField("month", IntegerType()), StructField(VERSION, StringType())])
     stored = read_current(spark, out, ["year", "month"], schema=schema)
-    return stored.where((F.col("year") * 12 + F.col("month") - 1).between(lo, hi))
+    return stored.where((F.col("year") * 12 + F.col("month") - 1).between(lo, hi) & F.col("start_time").isNotNull())
 
 
 # ---------------------------------------------------------------------- jobs

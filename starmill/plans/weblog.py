@@ -102,8 +102,10 @@ def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_access_log_parse(spark, source_dir):
-    """Parse every access-log line into typed fields, flagging lines that do not parse."""
-    return _parsed(spark, source_dir)
+    """Parse every access-log line into typed fields, flagging and counting lines that do not parse."""
+    parsed = _parsed(spark, source_dir)
+    print(f"{malformed_count(parsed).first()[0]} malformed lines")
+    return parsed
 
 
 def run_top_hosts(spark, source_dir):

@@ -3,16 +3,14 @@ what was written."""
 
 from __future__ import annotations
 
-import logging
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-logger = logging.getLogger("starmill")
 
 # A CSV field holding this marker is read back as NULL, which keeps NULL and
 # the empty string apart through a CSV round trip.
@@ -119,7 +117,7 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], replace_par
     With ``rows_per_file`` the rows of each partition value are first
     counted (an extra pass over ``df``, so use it where ``df`` is cheap to
     compute) and spread over ``ceil(rows / rows_per_file)`` buckets, written
-    by a fixed number of parallel tasks: each small value gives one file, a
+    by as many tasks as that takes: each small value gives one file, a
     large one several files of bounded size. This suits layouts with many
     small partition folders.
     """
@@ -130,8 +128,9 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], replace_par
         cond = [df[c].eqNullSafe(sizes[f"_p_{c}"]) for c in cols]
         sized = df.join(sizes, cond, "inner")
         buckets = F.ceil(F.col("_rows") / F.lit(rows_per_file))
-        spread = F.pmod(F.monotonically_increasing_id(), buckets)
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), buckets)  # the same when a task is run again
+        files = sizes.agg(F.sum("_rows")).first()[0] or 0
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-files // rows_per_file))
         shaped = sized.repartition(tasks, *[F.col(c) for c in cols], spread).select(*df.columns)
     else:
         shaped = df.hint("rebalance", *cols)
@@ -182,7 +181,8 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = True) -> str:
     back as NULL, not as an empty string, and leading or trailing spaces
     are kept."""
     version = new_version()
-    (df.write.mode("errorifexists").option("header", "true").option("quoteAll", str(quote_all).lower())
+    (_text_values(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+       .write.mode("errorifexists").option("header", "true").option("quoteAll", str(quote_all).lower())
        .option("escape", '"').option("nullValue", CSV_NULL_MARKER).option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(version_path(path, version)))
@@ -193,9 +193,16 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = True) -> str:
 def read_csv_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back the current version of a CSV table written by
     :func:`write_csv`, with a declared schema."""
-    return read_current(spark, path, fmt="csv", schema=f"{schema}, {VERSION} STRING", header="true",
+    rows = read_current(spark, path, fmt="csv", schema=f"{schema}, {VERSION} STRING", header="true",
                         escape='"', nullValue=CSV_NULL_MARKER, emptyValue="", ignoreLeadingWhiteSpace="false",
                         ignoreTrailingWhiteSpace="false", multiLine="true", mode="FAILFAST")
+    return _text_values(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
+
+
+def _text_values(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with its text columns changed. A text that begins with a backslash
+    gets one more in a file, so that none reads back as the NULL marker."""
+    return df.select(*[change(df[c]).alias(c) if kind == "string" else df[c] for c, kind in df.dtypes])
 
 
 def written_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -203,5 +210,5 @@ def written_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     storage), as a small DataFrame (table_name, row_count)."""
     rows = [(name, df.count()) for name, df in tables.items()]
     for name, count in rows:
-        logger.info("table %s: %d rows", name, count)
+        print(f"{name}: {count} rows")
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")

@@ -62,4 +62,4 @@ def test_running_counts_are_windowed_by_user_and_hour(spark, sf0001):
 
 def test_daily_listeners_use_a_mergeable_sketch(spark, sf0001):
     plan = _plan(clickstream.run_approx_daily_listeners(spark, sf0001))
-    assert "partial_approx_count_distinct" in plan
+    assert "partial_theta_sketch_agg" in plan
