@@ -28,10 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.llm.tables import limit_batches
 from starmill.llm.tokenizers_files import ONE_WORD, Remembered, load_tokenizer, part_tables, shared_tokenizer, text_parts
 
 _NEVER = 1 << 60
-_REMEMBERED_ARCS = 2_000_000
+_REMEMBERED_ARCS = 500_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -170,6 +171,7 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     """``docs`` with ``tokens``: the token ids of ``text`` as little-endian
     unsigned 32-bit integers, equal to the tokenizers library's without added
     special tokens. A null or empty text has none."""
+    limit_batches(docs)
     shared = shared_tokenizer(docs.sparkSession, path)
 
     @F.arrow_udf("binary")
@@ -200,6 +202,7 @@ def round_trip_digests(docs: DataFrame, path: str) -> DataFrame:
     for comparing corpora across systems: digests of the token ids (as little-endian
     unsigned 32-bit integers) and of the text decoded from them. Both
     directions run on each batch in one pass, so no tokens leave the task."""
+    limit_batches(docs)
     shared = shared_tokenizer(docs.sparkSession, path)
     sha256 = lambda data: hashlib.sha256(data).hexdigest()
 

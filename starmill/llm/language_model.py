@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.tables import stored
+from starmill.llm.tables import limit_batches, stored
 from starmill.llm.words import text_slices
 
 CONTEXT_BYTES = 7
@@ -217,6 +217,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     frequency, ``score`` that of the byte-context model. Repeated rows count
     and are scored each. An empty table gives an empty result.
     """
+    limit_batches(docs)
     blocks = stored(pack_texts(docs, F.coalesce(held_out, F.lit(False))), "text-blocks")
     trained_docs = F.size(F.filter("held_out", lambda h: ~h))
     totals = blocks.agg(F.sum("n_distinct").alias("keys"), F.sum(trained_docs).alias("docs")).first()

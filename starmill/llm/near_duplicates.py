@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.components import component_labels
-from starmill.llm.tables import buckets_for, stored
+from starmill.llm.tables import buckets_for, limit_batches, stored
 from starmill.llm.words import TextSlice, mix, shingles, text_slices
 
 #: Bits in a sketch per shingle, for all sets and for those with a possible
@@ -253,6 +253,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     more lead to. A null or blank text has an empty set and no links; equal
     texts are always linked. An empty table gives an empty result.
     """
+    limit_batches(docs)
     rows = docs.select("doc_id", "text")
     described = stored(rows.mapInArrow(_describe, "doc_id bigint, set_id bigint, n_shingles bigint, sketch binary"), "shingle-sets")
     classes = stored(described.where("set_id is not null").groupBy("set_id").agg(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starmill.llm.tables import stored
+from starmill.llm.tables import limit_batches, stored
 from starmill.llm.words import SHINGLE_WORDS, is_space, mix, shingles, text_slices
 
 MIN_WORDS = 10
@@ -79,6 +79,7 @@ def _measures() -> dict[str, Column]:
 
 def measured(docs: DataFrame) -> DataFrame:
     """Language, source, counts and ``base_failed`` of every row of ``docs``."""
+    limit_batches(docs)
     rows = docs.select("doc_id", "lang", "source", text_counts("text").alias("counts")).select(
         "doc_id", "lang", "source", "counts.*")
     return rows.withColumn("base_failed", _base_failed())

@@ -22,3 +22,11 @@ def buckets_for(docs: DataFrame, bytes_each: int = 16 << 20) -> int:
     a bucket stays small whatever the size of the corpus."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return max(8, -(-size // bytes_each))
+
+
+def limit_batches(docs: DataFrame, rows: int = 1000) -> None:
+    """Hand Python tasks at most ``rows`` texts at once from now on. The default
+    of 10,000 suits narrow rows; with long texts it fills an executor's memory."""
+    setting, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", docs.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= rows:
+        conf.set(setting, str(rows))

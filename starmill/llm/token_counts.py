@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.llm.tables import limit_batches
 from starmill.llm.tokenizers_files import REMEMBERED_PARTS, load_tokenizer, part_tables, shared_tokenizer, text_parts
 
 CONTEXT_TOKENS = 1024
@@ -60,6 +61,7 @@ def with_token_counts(docs: DataFrame, path: str, limit: int = CONTEXT_TOKENS) -
     """``doc_id``, ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` of every
     document, as the tokenizer in ``path`` counts whole texts without added
     special tokens. A null text counts as empty; an empty table stays empty."""
+    limit_batches(docs)
     shared = shared_tokenizer(docs.sparkSession, path)
 
     @F.arrow_udf("bigint")

@@ -28,7 +28,7 @@ _CUT = "\0"
 _BEFORE_BLANK = "([^\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]) "
 #: A part that pre-splitting leaves whole.
 ONE_WORD = re.compile(f" ?[{_LATIN}]+")
-REMEMBERED_PARTS = 250_000
+REMEMBERED_PARTS = 150_000
 
 
 class Remembered(dict):
