@@ -32,7 +32,7 @@ from starmill.llm.tables import limit_batches
 from starmill.llm.tokenizers_files import ONE_WORD, Remembered, load_tokenizer, part_tables, shared_tokenizer, text_parts
 
 _NEVER = 1 << 60
-_REMEMBERED_ARCS = 500_000
+_REMEMBERED_ARCS = 200_000
 
 
 def byte_letters() -> dict[str, int]:

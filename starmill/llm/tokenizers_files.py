@@ -28,7 +28,7 @@ _CUT = "\0"
 _BEFORE_BLANK = "([^\\t-\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]) "
 #: A part that pre-splitting leaves whole.
 ONE_WORD = re.compile(f" ?[{_LATIN}]+")
-REMEMBERED_PARTS = 150_000
+REMEMBERED_PARTS = 80_000
 
 
 class Remembered(dict):
@@ -86,7 +86,7 @@ class PartTable:
     bounds: np.ndarray
 
 
-def part_tables(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[PartTable]:
+def part_tables(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[PartTable]:
     """Cut texts (null: empty) at blanks that follow another character, in
     groups of rows of about equal size, and list each group's distinct parts."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
