@@ -200,7 +200,9 @@ def _pairs_of_group(members: pa.StructArray, connected: bool, rows_at_once: int
     order = np.lexsort((ids, sizes))
     ids, sizes, labels = ids[order], sizes[order], labels[order]
     sketches = _same_length(members.field("sketch").to_pylist())[order]
-    pairs = []
+    far = 1 << 40
+    after, after_apart = np.zeros(len(ids), np.int64), np.full(len(ids), far)  # likeliest partner further on
+    pairs = [np.zeros((2, 0), np.int64)]
     for first in range(0, len(ids), rows_at_once):
         own = np.arange(first, min(first + rows_at_once, len(ids)))
         # Only sets of at least 0.8 times the size can be similar.
@@ -212,11 +214,14 @@ def _pairs_of_group(members: pa.StructArray, connected: bool, rows_at_once: int
             i, j = np.nonzero(possible & (labels[own, None] != labels[others]))
             pairs.append((ids[own[i]], ids[others[j]]))
         else:
-            apart = np.where(possible, apart, 1 << 40)
+            apart = np.where(possible, apart, far)
             i = np.flatnonzero(possible.any(axis=1))
             pairs.append((ids[own[i]], ids[others[apart[i].argmin(axis=1)]]))
-            j = np.flatnonzero(possible.any(axis=0))
-            pairs.append((ids[own[apart[:, j].argmin(axis=0)]], ids[others[j]]))
+            j = np.flatnonzero(apart.min(axis=0) < after_apart[others])
+            after_apart[others[j]] = apart[:, j].min(axis=0)
+            after[others[j]] = ids[own[apart[:, j].argmin(axis=0)]]
+    found = after_apart < far
+    pairs.append((after[found], ids[found]))
     pairs = np.concatenate([np.stack(p) for p in pairs], axis=1)
     return np.sort(pairs, axis=0)
 
