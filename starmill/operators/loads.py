@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.sources.writers import write_parquet
+from starmill.sources.writers import append_parquet, write_parquet
 
 
 def reset_tables(spark: SparkSession, namespace: str, specs: Mapping[str, str], location: str,
@@ -58,12 +58,9 @@ def load_fact(df: DataFrame, path: str) -> str:
 
 
 def load_dimension(df: DataFrame, path: str, replace: bool = False) -> str:
-    """Delete-then-load (``replace``: a new current version, read with
-    ``read_current``) or append to a plain table."""
-    if replace:
-        return write_parquet(df, path)
-    df.write.mode("append").parquet(path)
-    return path
+    """Delete-then-load (``replace``) or append to the table's current rows;
+    read it with ``read_current``."""
+    return write_parquet(df, path) if replace else append_parquet(df, path)
 
 
 def replace_table_as(df: DataFrame, table: str, location: str) -> str:

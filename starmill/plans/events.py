@@ -16,6 +16,8 @@ from starmill.functions.keys import to_bigint
 from starmill.functions.time import utc_from_epoch_ms
 from starmill.operators.keyed import last_write_wins
 from starmill.session import run_folder
+from starmill.sources.readers import read_json_tree, stage_json_paths
+from starmill.sources.schemas import TABLE_DDL, table_schema
 from starmill.sources.tables import read_table
 from starmill.sources.writers import (read_csv_written, read_current, write_csv, write_parquet,
                                       write_query_table, written_counts)
@@ -79,7 +81,9 @@ def key_lookup(table: DataFrame, **key) -> DataFrame:
     cond = F.lit(True)
     for name, value in key.items():
         cond = cond & (F.col(name) == F.lit(value))
-    return table.where(cond)
+    layouts = [columns for columns in QUERY_TABLE_LAYOUT.values() if set(columns[0]) <= set(key) <= set(sum(columns, []))]
+    rows = table.where(cond)
+    return rows.orderBy(*layouts[0][1]) if layouts else rows
 
 
 def session_item(session_songs_table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:
@@ -153,6 +157,19 @@ def load_event_staging(spark: SparkSession, log: DataFrame, out: str) -> tuple[D
     return staging, counts
 
 
+# Where each column of the activity log stands in a line's JSON object.
+EVENT_PATHS = {name: (f"$.{name}", kind) for name, kind in map(str.split, TABLE_DDL["activity_log"].split(", "))}
+
+
+def load_raw_json(spark: SparkSession, event_files: str, song_files: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Stage JSON lines from two folder trees, events by path and songs by
+    field name, into typed tables that replace those of an earlier run.
+    Events that cannot be typed go to quarantine. Returns both stored tables."""
+    staged, _ = load_event_staging(spark, stage_json_paths(spark, event_files, EVENT_PATHS), out)
+    songs = read_json_tree(spark, song_files, table_schema("song_catalog"))
+    return staged, read_current(spark, write_parquet(songs, f"{out}/staging_songs"))
+
+
 # ---------------------------------------------------------------------- jobs
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -153,6 +153,14 @@ def customer_list(renter: DataFrame) -> DataFrame:
         F.col("store_id").alias("sid"))
 
 
+def staff_list(staff: DataFrame) -> DataFrame:
+    """Staff list: full name, address, contact and store of everyone who
+    works at a rental store, active or not."""
+    return staff.select(
+        F.col("staff_id").alias("id"), full_name("first_name", "last_name").alias("name"), "address",
+        F.col("postal_code").alias("zip_code"), "phone", "city", "country", F.col("store_id").alias("sid"))
+
+
 def _film_list(film: DataFrame, film_actor: DataFrame, actor_name: Column) -> DataFrame:
     cast = film_actor.where(F.col("film_id").isNotNull()).select("film_id", actor_name.alias("actor"))
     actors = cast.groupBy("film_id").agg(group_concat("actor").alias("actors"))
@@ -420,6 +428,10 @@ def run_customer_list(spark, source_dir):
     return customer_list(_t(spark, source_dir, "renter"))
 
 
+def run_staff_list(spark, source_dir):
+    return staff_list(_t(spark, source_dir, "staff"))
+
+
 def run_film_list(spark, source_dir):
     return film_list(*_tables(spark, source_dir, "film", "film_actor"))
 
@@ -561,6 +573,12 @@ SELECT customer_id AS id, first_name || ' ' || last_name AS name, address, posta
 FROM renter
 """
 
+STAFF_LIST_SQL = """
+SELECT staff_id AS id, first_name || ' ' || last_name AS name, address, postal_code AS zip_code,
+       phone, city, country, store_id AS sid
+FROM staff
+"""
+
 FILM_LIST_SQL = """
 SELECT f.film_id AS fid, f.title, f.description, f.category_name AS category, f.rental_rate AS price,
        f.length, f.rating, a.actors

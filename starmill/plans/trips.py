@@ -87,6 +87,16 @@ def station_daily_flows(trips: DataFrame) -> DataFrame:
         (F.sum("arrival") - F.sum("departure")).cast("long").alias("net_inflow"))
 
 
+def trips_with_cities(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each trip with the cities it started and ended in. Stations are joined
+    in two roles: trips from an unknown station drop out, trips to one stay
+    with a NULL city."""
+    role = lambda name: stations.select(F.col("id").alias(f"{name}_station_id"), F.col("city").alias(f"{name}_city"))
+    return (trips.select("trip_id", "start_time", "from_station_id", "to_station_id")
+                 .join(role("from"), "from_station_id").join(role("to"), "to_station_id", "left")
+                 .select("trip_id", "start_time", "from_station_id", "from_city", "to_station_id", "to_city"))
+
+
 def write_rider_cohorts(spark: SparkSession, trips: DataFrame, out: str) -> DataFrame:
     """Write older and younger riders as two tables; return both stacked."""
     cohorts = rider_cohorts(trips)
@@ -174,6 +184,11 @@ def run_bike_duration_facts(spark, source_dir):
     return bike_duration_facts(_trips(spark, source_dir))
 
 
+def run_trips_with_cities(spark, source_dir):
+    """Each bike trip with the city it started in and the city it ended in."""
+    return trips_with_cities(_trips(spark, source_dir), read_table(spark, source_dir, "bike_stations"))
+
+
 def run_trip_marts_load(spark, source_dir):
     return trip_marts_load(spark, _trips(spark, source_dir), read_table(spark, source_dir, "bike_stations"),
                            run_folder(spark, "trip_marts"))
@@ -228,6 +243,11 @@ FROM bike_trips
 WHERE start_time >= TIMESTAMP '{BACKFILL_START}-01' AND start_time < TIMESTAMP '2018-09-01'
 """
 
+TRIPS_WITH_CITIES_SQL = """
+SELECT t.trip_id, t.start_time, t.from_station_id, f.city AS from_city, t.to_station_id, e.city AS to_city
+FROM bike_trips t JOIN bike_stations f ON t.from_station_id = f.id LEFT JOIN bike_stations e ON t.to_station_id = e.id
+"""
+
 STATION_DAILY_FLOWS_SQL = """
 SELECT station_id, day, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net_inflow FROM (
   SELECT from_station_id AS station_id, CAST(start_time AS DATE) AS day, 1 AS dep, 0 AS arr FROM bike_trips

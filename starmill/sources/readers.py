@@ -46,12 +46,12 @@ def stage_json_auto(spark: SparkSession, path: str, schema: StructType | str) ->
 def stage_json_paths(spark: SparkSession, path: str, mapping: dict[str, tuple[str, str]]) -> DataFrame:
     """Typed staging by JSON path: ``mapping`` is column -> (JSONPath, SQL
     type). A type of ``epoch_ms`` turns epoch milliseconds into a UTC
-    timestamp."""
+    timestamp. Every line is parsed once; a line that is no JSON gives NULLs."""
     from starmill.functions.time import utc_from_epoch_ms
     lines = spark.read.text(path)
-    cols = []
+    parsed, cols = F.try_parse_json("value"), []
     for name, (json_path, sql_type) in mapping.items():
-        raw = F.get_json_object("value", json_path)
+        raw = F.try_variant_get(parsed, json_path, "string")
         if sql_type == "epoch_ms":
             cols.append(utc_from_epoch_ms(raw.try_cast("bigint")).alias(name))
         else:

@@ -59,8 +59,10 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> str:
 
 
 def append_parquet(df: DataFrame, path: str) -> str:
-    """Append ``df`` to an append-only Parquet table (existing files stay)."""
-    df.write.mode("append").parquet(path)
+    """Append ``df`` to the current rows of the Parquet table at ``path``
+    (existing files stay)."""
+    committed = _committed(df.sparkSession, path)
+    df.write.mode("append").parquet(version_path(path, max(committed)) if committed else path)
     return path
 
 

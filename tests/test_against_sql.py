@@ -53,6 +53,7 @@ CASES = {
     "rental_star_load": (rental.run_rental_star_load, rental.RENTAL_STAR_LOAD_SQL, False),
     "actor_info": (rental.run_actor_info, rental.ACTOR_INFO_SQL, False),
     "customer_list": (rental.run_customer_list, rental.CUSTOMER_LIST_SQL, False),
+    "staff_list": (rental.run_staff_list, rental.STAFF_LIST_SQL, False),
     "film_list": (rental.run_film_list, rental.FILM_LIST_SQL, False),
     "film_list_cased": (rental.run_film_list_cased, rental.FILM_LIST_CASED_SQL, False),
     "sales_by_category": (rental.run_sales_by_category, rental.SALES_BY_CATEGORY_SQL, True),
@@ -86,6 +87,7 @@ CASES = {
     "bike_duration_facts": (trips.run_bike_duration_facts, trips.BIKE_DURATION_FACTS_SQL, False),
     "trip_marts_load": (trips.run_trip_marts_load, trips.TRIP_MARTS_LOAD_SQL, False),
     "trips_monthly_backfill": (trips.run_trips_monthly_backfill, trips.TRIPS_MONTHLY_BACKFILL_SQL, False),
+    "trips_with_cities": (trips.run_trips_with_cities, trips.TRIPS_WITH_CITIES_SQL, False),
     "access_log_parse": (weblog.run_access_log_parse, weblog.ACCESS_LOG_PARSE_SQL, False),
     "top_hosts": (weblog.run_top_hosts, weblog.TOP_HOSTS_SQL, True),
     "top_endpoints": (weblog.run_top_endpoints, weblog.TOP_ENDPOINTS_SQL, True),

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.functions.time import parse_timestamp
+from starmill.operators.loads import load_dimension
 from starmill.operators.quality import EmptyTableError, require_rows
-from starmill.plans import clickstream, rental, shop, trips
-from starmill.sources.writers import read_csv_written, write_csv
+from starmill.plans import clickstream, events, rental, shop, trips
+from starmill.sources.writers import read_csv_written, read_current, write_csv
 
 
 def test_actor_names_come_from_one_row(spark):
@@ -62,3 +63,30 @@ def test_gate_reports_before_it_fails(spark, capsys):
 def test_daily_listeners_are_exact_for_small_days(spark):
     log = spark.range(5000).select(F.lit("NextSong").alias("page"), (F.col("id") % 1700).cast("string").alias("userId"), F.lit(1541106106796).alias("ts"))
     assert [r["listeners"] for r in clickstream.approx_daily_listeners(log).collect()] == [1700]
+
+
+def test_rows_appended_after_a_replace_stay(spark, scratch):
+    for replace in (False, True, False):
+        load_dimension(spark.range(2), f"{scratch}/d", replace=replace)
+    assert read_current(spark, f"{scratch}/d").count() == 4
+
+
+def test_trips_to_an_unknown_station_keep_their_row(spark):
+    stations = spark.createDataFrame([(1, "Oslo"), (2, "Rome")], "id int, city string")
+    rides = spark.createDataFrame([(1, None, 1, 2), (2, None, 2, 9), (3, None, 9, 1)],
+                                  "trip_id int, start_time timestamp_ntz, from_station_id int, to_station_id int")
+    got = {(r["trip_id"], r["from_city"], r["to_city"]) for r in trips.trips_with_cities(rides, stations).collect()}
+    assert got == {(1, "Oslo", "Rome"), (2, "Rome", None)}
+
+
+def test_raw_json_lines_are_staged_without_changes(spark, scratch):
+    # Made-up log lines: quotes, a line break, an empty text, a user id that is no number, and an event without a page.
+    lines = ['{"ts": 1000, "sessionId": 7, "page": "Home", "song": "a \\"b\\"\\n\\\\N", "artist": "", "userId": "x", "length": 277.89016}',
+             '{"ts": 2000, "sessionId": 7, "userId": "12"}']
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/log/2018/11")
+    spark.createDataFrame([("S1", 0)], "song_id string, year bigint").write.json(f"{scratch}/songs/a")
+    staged, songs = events.load_raw_json(spark, f"{scratch}/log/2018/11", f"{scratch}/songs", f"{scratch}/out")
+    (event,) = staged.collect()
+    assert (event["song"], event["artist"], event["user_id"], event["length"], event["level"]) == ('a "b"\n\\N', "", None, 277.89016, None)
+    assert [(r["song_id"], r["year"], r["title"]) for r in songs.collect()] == [("S1", 0, None)]
+    assert read_current(spark, f"{scratch}/out/quarantine_events").count() == 1
