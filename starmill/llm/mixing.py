@@ -59,7 +59,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
 def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: whole rounds over all its documents, and the hash position
     below which documents are taken once more."""
-    plan = targets.withColumn("rounds", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("int")) \
+    plan = targets.withColumn("rounds", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")) \
         .withColumn("left", F.col("target") - F.col("rounds") * F.col("source_size")) \
         .withColumn("threshold", F.lit(0).cast("long"))
     plan = stored(plan, "mix-targets")
@@ -105,6 +105,7 @@ def mixed_sizes(docs: DataFrame, seed: int = 0, **targets) -> DataFrame:
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. A null source is a
     source of its own, a null text has no words, equal rows share one fate.
+    Nothing is taken from a source without words.
     An empty table gives an empty result.
     """
     rows, plan = mix_plan(docs, seed, **targets)
