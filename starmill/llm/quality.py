@@ -2,9 +2,9 @@
 
 Fixed rules reject very short and very repetitive texts. For everything else
 the limits come from the corpus: one pass summarizes each measure in a
-mergeable quantile sketch per (language, source), sketches of one language are
-merged for sources too small to speak for themselves, and every document is
-joined to the limits of its own group.
+mergeable quantile sketch per (language, source), the merged sketches of a
+language can widen the range of its sources but never narrow it, and every
+document is joined to the limits of its own group.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from starmill.llm.words import SHINGLE_WORDS, is_space, mix, shingles, text_slic
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 SKETCH_SIZE = 200
-#: A source with fewer documents in a language uses the limits of the whole language.
-OWN_LIMITS_FROM = 200
 #: Limits lie this many interquartile ranges outside the quartiles, and at
 #: least the given distance, so that a very uniform source rejects nothing.
 FENCE = 6.0
@@ -93,27 +91,31 @@ def adaptive_limits(counts: DataFrame) -> DataFrame:
     """Lower and upper limit of each measure, one row per (lang, source).
 
     Null languages and sources form groups of their own. Only documents that
-    pass the fixed rules shape the limits.
+    pass the fixed rules shape the limits. A group's range covers its own usual
+    values, however few documents it has, and those of its whole language.
     """
     names = list(_measures())
     cells = counts.where(~F.col("base_failed")).groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"),
         *[F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(k) for k, m in _measures().items()])
     cells = stored(cells, "quality-sketches")
     by_language = cells.groupBy(F.col("lang").alias("whole_lang")).agg(
         *[F.kll_merge_agg_double(k, F.lit(SKETCH_SIZE)).alias(f"all_{k}") for k in names])
     limits = cells.join(by_language, F.col("lang").eqNullSafe(F.col("whole_lang")))
-    for k in names:
-        sketch = F.when(F.col("n") >= OWN_LIMITS_FROM, F.col(k)).otherwise(F.col(f"all_{k}"))
-        limits = limits.withColumn(k, F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.75))))
+    sketches = [*names, *(f"all_{k}" for k in names)]
+    limits = limits.withColumns({k: F.kll_sketch_get_quantile_double(k, F.array(F.lit(0.25), F.lit(0.75))) for k in sketches})
     ranges = []
     for k in names:
-        low, high = F.col(k)[0], F.col(k)[1]
-        distance = F.greatest(FENCE * (high - low), F.lit(LEAST_DISTANCE[k]))
-        ranges += [(low - distance).alias(f"{k}_from"), (high + distance).alias(f"{k}_to")]
+        (low, high), (all_low, all_high) = _fences(F.col(k), LEAST_DISTANCE[k]), _fences(F.col(f"all_{k}"), LEAST_DISTANCE[k])
+        ranges += [F.least(low, all_low).alias(f"{k}_from"), F.greatest(high, all_high).alias(f"{k}_to")]
     return limits.select("lang", "source", *ranges)
 
 
+def _fences(quartiles: Column, least_distance: float) -> tuple[Column, Column]:
+    low, high = quartiles[0], quartiles[1]
+    distance = F.greatest(FENCE * (high - low), F.lit(least_distance))
+    return low - distance, high + distance
+
+
 def _within_limits() -> Column:
     inside = F.lit(True)
     for k, m in _measures().items():
