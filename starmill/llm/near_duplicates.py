@@ -104,8 +104,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values, bounds = _sets(s)
             sizes = np.diff(bounds)
             yield pa.RecordBatch.from_arrays([
-                batch["doc_id"].slice(s.first, s.last - s.first), pa.array(_set_ids(values, bounds), mask=sizes == 0), pa.array(sizes),
-                _sketches(values, bounds, BITS_PER_SHINGLE)], ["doc_id", "set_id", "n_shingles", "sketch"])
+                *(batch[c].slice(s.first, s.last - s.first) for c in ("doc_id", "text_key")), pa.array(_set_ids(values, bounds), mask=sizes == 0),
+                pa.array(sizes), _sketches(values, bounds, BITS_PER_SHINGLE)], ["doc_id", "text_key", "set_id", "n_shingles", "sketch"])
 
 
 def segment_keys(values: np.ndarray, bounds: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -258,19 +258,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     more lead to. A null or blank text has an empty set and no links; equal
     texts are always linked. An empty table gives an empty result.
     """
+    return _grouped(docs).select("doc_id", "n_shingles", F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(
+        F.col("first.doc_id")).alias("component_id"))
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` by id and text, with the first row of its group:
+    the one of the smallest ``doc_id``, null last, then by text. Ids may repeat
+    or be missing, so only id and text together name a row."""
     limit_batches(docs)
-    rows = docs.select("doc_id", "text")
-    described = stored(rows.mapInArrow(_describe, "doc_id bigint, set_id bigint, n_shingles bigint, sketch binary"), "shingle-sets")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    described = stored(rows.mapInArrow(_describe, "doc_id bigint, text_key bigint, set_id bigint, n_shingles bigint, sketch binary"), "shingle-sets")
     classes = stored(described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("smallest"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "set-classes")
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("smallest"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "set-classes")
     links = _links(rows, classes)
     labels = component_labels(links).withColumnRenamed("node", "set_id")
     labelled = stored(classes.select("set_id", "smallest").join(labels, "set_id", "left").select(
         "set_id", "smallest", F.coalesce("label", "set_id").alias("label")), "set-labels")
-    smallest = labelled.groupBy("label").agg(F.min("smallest").alias("component_id"))
-    components = labelled.join(smallest, "label").select(F.col("set_id").alias("of_set"), "component_id")
-    return described.join(components, F.col("set_id") == F.col("of_set"), "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    smallest = labelled.groupBy("label").agg(F.min("smallest").alias("first"))
+    components = labelled.join(smallest, "label").select(F.col("set_id").alias("of_set"), "first")
+    return described.join(components, F.col("set_id") == F.col("of_set"), "left").select("doc_id", "text_key", "n_shingles", "first")
 
 
 def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -281,8 +288,8 @@ def _links(rows: DataFrame, classes: DataFrame) -> DataFrame:
     likely = stored(_pairs(members.withColumn("label", F.lit(0).cast("long")), classes, connected=False), "likely-links")
     # Every set with a possible partner is in a likely link, so these contents serve both steps.
     asked = stored(likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id").select(
-        F.col("smallest").alias("for_doc")).distinct(), "asked-texts")  # once written, Spark knows whether it is small
-    contents = stored(rows.join(asked, F.col("doc_id").eqNullSafe(F.col("for_doc")), "left_semi").mapInArrow(
+        F.col("smallest.doc_id").alias("for_doc"), F.col("smallest.text_key").alias("for_text")).distinct(), "asked-texts")  # once written, Spark knows whether it is small
+    contents = stored(rows.join(asked, F.col("doc_id").eqNullSafe(F.col("for_doc")) & (F.col("text_key") == F.col("for_text")), "left_semi").mapInArrow(
         _set_contents, "set_id bigint, n bigint, sketch binary, content binary"), "set-contents")
     confirmed = stored(_confirmed(likely, contents), "links")
     labels = component_labels(confirmed).withColumnRenamed("node", "set_id")
@@ -309,7 +316,11 @@ def _confirmed(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the row with
     the smallest ``doc_id`` stays. Rows without words stay, and so does one of
-    several equal rows."""
-    kept = near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    once = docs.dropDuplicates(["doc_id"]) if docs.select("doc_id").distinct().count() < docs.count() else docs
-    return once.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    several rows with the same id and text. Different texts under one id, or
+    without an id, are documents of their own."""
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    kept = _grouped(docs).where(F.col("first").isNull() | is_first).select(
+        F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text")).distinct()
+    repeats = docs.select("doc_id", F.xxhash64("text")).distinct().count() < docs.count()
+    once = docs.dropDuplicates(["doc_id", "text"]) if repeats else docs
+    return once.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_text")), "left_semi")
