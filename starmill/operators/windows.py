@@ -8,7 +8,7 @@ key is spread over as many tasks as it has buckets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,8 +60,47 @@ def running_sum_range(df: DataFrame, keys: Sequence[str], order_col: str, value:
     return df.withColumn(out, F.sum(value).over(w))
 
 
-def running_sum_rows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                     value: str, out: str) -> DataFrame:
-    """Cumulative sum row by row (a ROWS frame); ``order`` needs a tiebreak."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.sum(value).over(w))
+def running_sum_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column],
+                     bucket: Column) -> DataFrame:
+    """Cumulative sums row by row (a ROWS frame): for each name in ``sums``,
+    the sum of its column over the rows of the same ``keys`` up to and
+    including this one. ``order`` needs a tiebreak.
+
+    ``bucket`` must never decrease along ``order``. Rows are summed within
+    their bucket; what earlier buckets hold comes from one total per bucket,
+    so a key with a large share of the rows is spread over many tasks. Keys
+    and buckets must not be NULL.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    part = [*keys, "_bucket"]
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy(*part).agg(*[F.sum(c).alias(f"_all_{n}") for n, c in sums.items()])
+    before = totals.select(*part, *[F.sum(f"_all_{n}").over(earlier).alias(f"_before_{n}") for n in sums])
+    inside = tagged.select("*", *[F.sum(c).over(so_far).alias(f"_inside_{n}") for n, c in sums.items()])
+    add = lambda n: F.when(F.col(f"_before_{n}").isNull(), F.col(f"_inside_{n}")).otherwise(
+        F.col(f"_before_{n}") + F.coalesce(f"_inside_{n}", F.lit(0)))
+    return inside.join(before, part).select(*df.columns, *[add(n).alias(n) for n in sums])
+
+
+def nearest_value(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, bucket: Column,
+                  later: bool = False) -> DataFrame:
+    """Add ``out``: the non-NULL ``value`` of the closest earlier row (or
+    ``later`` row) with the same ``keys``, NULL if there is none.
+
+    ``order`` must be unique within a key and ``bucket`` must never decrease
+    along it. Rows look within their bucket first and then at the outermost
+    value of each other bucket, so a key with a large share of the rows is
+    spread over many tasks. Keys and buckets must not be NULL.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    part = [*keys, "_bucket"]
+    along = lambda c: F.col(c).desc() if later else F.col(c).asc()
+    passed = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    pick = F.min_by if later else F.max_by
+    edges = tagged.groupBy(*part).agg(pick(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_edge"))
+    carried = edges.select(*part, F.last("_edge", ignorenulls=True).over(
+        passed(Window.partitionBy(*keys).orderBy(along("_bucket")))).alias("_carried"))
+    inside = tagged.withColumn("_inside", F.last(value, ignorenulls=True).over(
+        passed(Window.partitionBy(*part).orderBy(along(order)))))
+    return inside.join(carried, part).select(*df.columns, F.coalesce("_inside", "_carried").alias(out))

@@ -8,6 +8,8 @@ rows that cannot be typed.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +64,19 @@ def song_listeners(events: DataFrame) -> DataFrame:
     return last_write_wins(rows, ["song", "user_id"], ["first_name", "last_name"])
 
 
+# Partition key and clustering columns of each table. Files are bucketed on
+# the last column of the partition key: equal keys stay together, and Spark
+# skips the other buckets, which it does for a single bucket column only.
 QUERY_TABLE_LAYOUT = {
     "session_songs": (["session_id"], ["item_in_session"]),
     "user_songs": (["user_id", "session_id"], ["item_in_session"]),
     "song_listeners": (["song"], ["user_id"]),
 }
 
+# A bucket holds about this many rows; small tables have the least number.
+ROWS_PER_BUCKET = 2_000_000
+LEAST_BUCKETS = 8
+
 QUERY_TABLE_BUILDERS = {
     "session_songs": session_songs,
     "user_songs": user_songs,
@@ -86,6 +95,21 @@ def key_lookup(table: DataFrame, **key) -> DataFrame:
     return rows.orderBy(*layouts[0][1]) if layouts else rows
 
 
+def session_lookups(session_songs_table: DataFrame, keys: Sequence[tuple[int, int | None]]) -> DataFrame:
+    """What was heard in each session of ``keys``, or at one position of it.
+
+    A key is (session id, item), or (session id, None) for the whole session.
+    Rows come in order of session and item, each once; keys that fit nothing
+    give no rows. The sessions are a plain filter on the table's bucket
+    column, so only files that can hold them are opened.
+    """
+    session, item = F.col("session_id"), F.col("item_in_session")
+    whole = [s for s, i in keys if i is None]
+    places = [F.struct(F.lit(s).cast("bigint"), F.lit(i).cast("bigint")) for s, i in keys if i is not None]
+    asked = session.isin([s for s, _ in keys]) & (session.isin(whole) | F.struct(session, item).isin(places))
+    return session_songs_table.where(asked).orderBy("session_id", "item_in_session")
+
+
 def session_item(session_songs_table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:
     """Artist, song and length played at one position of a session."""
     return key_lookup(session_songs_table, session_id=session_id, item_in_session=item_in_session) \
@@ -104,17 +128,27 @@ def song_listener_names(song_listeners_table: DataFrame, song: str) -> DataFrame
             .select("user_id", "first_name", "last_name"))
 
 
-def load_event_query_tables(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
+def store_query_table(spark: SparkSession, name: str, events: DataFrame, out: str, table: str,
+                      rows: int) -> DataFrame:
+    """Build query table ``name`` from consolidated events and store it as the
+    catalog table ``table``, replacing an earlier one; ``rows`` is about the
+    number of events and decides the number of buckets."""
+    key, clustering = QUERY_TABLE_LAYOUT[name]
+    write_query_table(QUERY_TABLE_BUILDERS[name](events), table, f"{out}/{name}",
+                      max(LEAST_BUCKETS, -(-rows // ROWS_PER_BUCKET)), key[-1], [*key, *clustering])
+    return spark.table(table)
+
+
+def load_event_query_tables(spark: SparkSession, log: DataFrame, out: str, prefix: str) -> DataFrame:
     """Consolidate events, export them as CSV (header, every field quoted),
     read the CSV back with its declared schema and store the three keyed
-    query tables from it. Returns the row count of each written table; a
-    rerun replaces all four outputs."""
+    query tables from it as ``<prefix>_<name>``. Returns the row count of
+    each written table; a rerun replaces all four outputs."""
     csv_path = write_csv(consolidate_events(log), f"{out}/events_csv", quote_all=True)
     events = read_csv_written(spark, csv_path, CONSOLIDATED_DDL)
     tables = {"events_csv": events}
-    for name, build in QUERY_TABLE_BUILDERS.items():
-        key, clustering = QUERY_TABLE_LAYOUT[name]
-        tables[name] = read_current(spark, write_query_table(build(events), f"{out}/{name}", key, clustering))
+    for name in QUERY_TABLE_BUILDERS:
+        tables[name] = store_query_table(spark, name, events, out, f"{prefix}_{name}", log.count())
     return written_counts(spark, tables)
 
 
@@ -182,10 +216,13 @@ def run_events_consolidated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_query_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    out = run_folder(spark, name)
-    key, clustering = QUERY_TABLE_LAYOUT[name]
-    table = QUERY_TABLE_BUILDERS[name](consolidate_events(_log(spark, source_dir)))
-    return read_current(spark, write_query_table(table, out, key, clustering))
+    log = _log(spark, source_dir)
+    return store_query_table(spark, name, consolidate_events(log), run_folder(spark, name), _own_name(name), log.count())
+
+
+def _own_name(name: str) -> str:
+    """A table name that no other run uses."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
 
 
 def run_session_songs_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,7 +242,17 @@ def run_song_listeners_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_event_query_tables_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export consolidated events as CSV, read them back and store the three keyed query tables."""
-    return load_event_query_tables(spark, _log(spark, source_dir), run_folder(spark, "event_query_tables"))
+    return load_event_query_tables(spark, _log(spark, source_dir), run_folder(spark, "event_query_tables"),
+                                   _own_name("events"))
+
+
+# Looked up by the registered job: one position of a session, and a whole session.
+LOOKUP_KEYS = ((338, 4), (182, None))
+
+
+def run_session_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer what was heard in a session, or at one position of it, from the stored session table."""
+    return session_lookups(_stored_query_table(spark, source_dir, "session_songs"), LOOKUP_KEYS)
 
 
 def run_event_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,6 +294,11 @@ SELECT song, user_id, first_name, last_name FROM (
   FROM ({_CONSOLIDATED}) WHERE user_id IS NOT NULL) WHERE rn = 1
 """
 
+SESSION_LOOKUPS_SQL = f"""
+SELECT * FROM ({SESSION_SONGS_TABLE_SQL})
+WHERE (session_id = 338 AND item_in_session = 4) OR session_id = 182 ORDER BY session_id, item_in_session
+"""
+
 EVENT_QUERY_TABLES_LOAD_SQL = f"""
 SELECT 'events_csv' AS table_name, count(*) AS row_count FROM ({_CONSOLIDATED})
 UNION ALL SELECT 'session_songs', count(*) FROM ({SESSION_SONGS_TABLE_SQL})

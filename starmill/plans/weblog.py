@@ -95,6 +95,31 @@ def largest_responses(parsed: DataFrame, k: int = 10) -> DataFrame:
     return best.select("host", "endpoint", "response_code", "content_size")
 
 
+VISIT_GAP_MINUTES = 30
+
+
+def web_visits(parsed: DataFrame) -> DataFrame:
+    """The valid requests of each host grouped into visits; one that comes
+    more than 30 minutes after the one before it begins a new visit.
+
+    Requests within one half hour of the clock are never further apart than
+    that, so they are summed first, before the shuffle: even the busiest host
+    then has at most 48 rows a day. Those stretches are merged by Spark's
+    session windows, each open until just after its last request plus the gap.
+    """
+    gap = VISIT_GAP_MINUTES * 60
+    seconds = F.timestamp_diff("SECOND", epoch(), F.col("event_time"))
+    stretches = _valid(parsed).groupBy("host", F.floor(seconds / gap).alias("half_hour")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+        F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes"))
+    length = F.timestamp_diff("MICROSECOND", F.col("first"), F.col("last")) + gap * 1_000_000 + 1
+    open_for = F.make_interval(secs=length.cast("decimal(18,0)") * F.lit("0.000001").cast("decimal(7,6)"))
+    return (stretches.groupBy("host", F.session_window("first", open_for))
+                     .agg(F.min("first").alias("visit_start"), F.max("last").alias("visit_end"),
+                          F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+                     .drop("session_window"))
+
+
 # ---------------------------------------------------------------------- jobs
 
 def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -122,6 +147,11 @@ def run_largest_responses(spark, source_dir):
     return largest_responses(_parsed(spark, source_dir))
 
 
+def run_web_visits(spark, source_dir):
+    """Group the web server's requests into visits per host."""
+    return web_visits(_parsed(spark, source_dir))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _RE = ACCESS_LINE.replace("'", "''")
@@ -161,3 +191,12 @@ LARGEST_RESPONSES_SQL = f"""
 SELECT host, endpoint, response_code, content_size FROM ({ACCESS_LOG_PARSE_SQL}) WHERE is_valid
 ORDER BY content_size DESC, raw LIMIT 10
 """
+
+WEB_VISITS_SQL = f"""
+WITH l AS (SELECT host, event_time, content_size FROM ({ACCESS_LOG_PARSE_SQL}) WHERE is_valid),
+b AS (SELECT *, lag(event_time) OVER (PARTITION BY host ORDER BY event_time) AS before FROM l),
+v AS (SELECT *, sum(CASE WHEN event_time - before <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+             OVER (PARTITION BY host ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS visit FROM b)
+SELECT host, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS requests,
+       CAST(sum(content_size) AS BIGINT) AS bytes FROM v GROUP BY host, visit
+"""

@@ -166,15 +166,17 @@ def write_clustered(df: DataFrame, table: str, path: str, buckets: int, dist: Se
     return table
 
 
-def write_query_table(df: DataFrame, path: str, partition_key: Sequence[str],
-                      clustering: Sequence[str]) -> str:
-    """Store a keyed query table: rows grouped on the partition key and
-    sorted by partition key then clustering columns inside each file, so a
-    lookup on the key reads few row groups and returns rows in clustering
-    order. Rebalancing (rather than plain hashing) lets adaptive execution
-    split a key that holds a large share of the rows over several files."""
-    shaped = df.hint("rebalance", *partition_key).sortWithinPartitions(*partition_key, *clustering)
-    return write_parquet(shaped, path)
+def write_query_table(df: DataFrame, table: str, path: str, buckets: int, bucket_by: str,
+                      sort: Sequence[str]) -> str:
+    """Save a keyed query table: a catalog table bucketed on ``bucket_by`` and
+    sorted inside each file, so a lookup opens only the files of the buckets
+    asked for and finds its rows side by side.
+
+    Rows are dealt to as many partitions as there are buckets, by the same
+    hash: a bucket is one file, or several where adaptive execution splits a
+    key that holds a large share of the rows.
+    """
+    return write_clustered(df.hint("rebalance", buckets, bucket_by), table, path, buckets, [bucket_by], sort)
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = True) -> str:
