@@ -14,8 +14,8 @@ import importlib
 import inspect
 import sys
 
-MODULES = ("music", "music_loads", "events", "clickstream", "rental", "olap", "trips", "weblog", "text",
-           "quality_reports")
+MODULES = ("music", "music_loads", "listeners", "events", "clickstream", "rental", "rental_history", "olap", "trips",
+           "weblog", "text", "quality_reports")
 
 
 def jobs() -> dict:

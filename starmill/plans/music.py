@@ -166,6 +166,22 @@ def songplays_hashed(log: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
 
 
+def songs_missing_from_catalog(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Played songs, by artist and title as written, that the catalog lacks,
+    with their number of plays and the id of the catalog song that differs
+    only in case or outer spaces (the smallest if there are several). Plays are
+    counted per song before any join."""
+    played = (plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+              .groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays")))
+    exact = catalog.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"))
+    plain = lambda c: F.lower(F.trim(c))
+    near = catalog.groupBy(plain("artist_name").alias("_artist"), plain("title").alias("_song")).agg(
+        F.min("song_id").alias("near_song_id"))
+    missing = played.join(exact, ["artist", "song"], "left_anti")
+    return (missing.join(near, (plain("artist") == near["_artist"]) & (plain("song") == near["_song"]), "left")
+                   .select("artist", "song", "plays", "near_song_id"))
+
+
 # ---------------------------------------------------------------------- jobs
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,6 +235,11 @@ def run_songplays_hashed(spark: SparkSession, source_dir: str) -> DataFrame:
     return songplays_hashed(_log(spark, source_dir), _catalog(spark, source_dir))
 
 
+def run_songs_missing_from_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Played songs that the catalog lacks, with the catalog song that differs only in case or outer spaces."""
+    return songs_missing_from_catalog(_log(spark, source_dir), _catalog(spark, source_dir))
+
+
 # ------------------------------------------------------------ reference SQL
 
 SONGS_DIM_SQL = """
@@ -301,3 +322,11 @@ FROM (SELECT * FROM activity_log WHERE page = 'NextSong') l
 JOIN (SELECT DISTINCT title, artist_name, song_id, artist_id FROM song_catalog) c
   ON c.title = l.song AND c.artist_name = l.artist
 """
+
+SONGS_MISSING_FROM_CATALOG_SQL = """
+WITH p AS (SELECT artist, song, count(*) AS plays FROM activity_log
+           WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2)
+SELECT artist, song, plays, (SELECT min(song_id) FROM song_catalog WHERE lower(trim(title, ' ')) = lower(trim(song, ' '))
+                             AND lower(trim(artist_name, ' ')) = lower(trim(artist, ' '))) AS near_song_id
+FROM p WHERE NOT EXISTS (SELECT 1 FROM song_catalog WHERE title = song AND artist_name = artist)
+"""

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from starmill.functions.time import epoch
 from starmill.operators.quality import require_rows
+from starmill.operators.windows import running_sum_rows
 from starmill.session import run_folder
 from starmill.sources.tables import read_table
 from starmill.sources.writers import VERSION, read_current, write_parquet, write_partitioned, written_counts
@@ -87,6 +89,30 @@ def station_daily_flows(trips: DataFrame) -> DataFrame:
         (F.sum("arrival") - F.sum("departure")).cast("long").alias("net_inflow"))
 
 
+def peak_trips_underway(trips: DataFrame) -> DataFrame:
+    """The most trips underway at once on each day, and the first moment of
+    the day with that many. A trip counts from its start up to, but not
+    including, its end; equal rows are one trip.
+
+    Starts and ends are first summed per moment. The running total is taken
+    day by day, each day beginning with what the days before it left underway,
+    so no task sees more than one day's moments.
+    """
+    ridden = trips.distinct().where(F.col("end_time") > F.col("start_time"))
+    changes = ridden.select(F.inline(F.array(
+        F.struct(F.col("start_time").alias("moment"), F.lit(1).alias("change")),
+        F.struct(F.col("end_time").alias("moment"), F.lit(-1).alias("change")))))
+    # Every day has its midnight, also one on which no trip starts or ends.
+    days = ridden.agg(F.sequence(F.to_date(F.min("start_time")), F.to_date(F.max("end_time"))).alias("days"))
+    midnights = days.select(F.explode("days").alias("day")).select(F.col("day").cast("timestamp_ntz").alias("moment"), F.lit(0).alias("change"))
+    moments = changes.unionByName(midnights).groupBy("moment").agg(F.sum("change").alias("change"))
+    day = F.to_date("moment")
+    underway = running_sum_rows(moments, [], ["moment"], {"underway": F.col("change")}, day)
+    earliest_peak = F.struct("underway", -F.timestamp_diff("MICROSECOND", epoch(), F.col("moment")))
+    return underway.groupBy(day.alias("day")).agg(
+        F.max("underway").alias("peak_trips"), F.max_by("moment", earliest_peak).alias("peak_time")).where(F.col("peak_trips") > 0)
+
+
 def trips_with_cities(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Each trip with the cities it started and ended in. Stations are joined
     in two roles: trips from an unknown station drop out, trips to one stay
@@ -189,6 +215,11 @@ def run_trips_with_cities(spark, source_dir):
     return trips_with_cities(_trips(spark, source_dir), read_table(spark, source_dir, "bike_stations"))
 
 
+def run_peak_trips_underway(spark, source_dir):
+    """The most bike trips underway at once on each day, and when."""
+    return peak_trips_underway(_trips(spark, source_dir))
+
+
 def run_trip_marts_load(spark, source_dir):
     return trip_marts_load(spark, _trips(spark, source_dir), read_table(spark, source_dir, "bike_stations"),
                            run_folder(spark, "trip_marts"))
@@ -254,3 +285,13 @@ SELECT station_id, day, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) -
   UNION ALL
   SELECT to_station_id, CAST(end_time AS DATE), 0, 1 FROM bike_trips) GROUP BY 1, 2
 """
+
+PEAK_TRIPS_UNDERWAY_SQL = """
+WITH t AS (SELECT DISTINCT * FROM bike_trips WHERE end_time > start_time),
+m AS (SELECT start_time AS moment, 1 AS change FROM t UNION ALL SELECT end_time, -1 FROM t
+      UNION ALL SELECT unnest(generate_series(date_trunc('day', (SELECT min(start_time) FROM t)), (SELECT max(end_time) FROM t), INTERVAL 1 DAY)), 0),
+s AS (SELECT moment, sum(change) AS change FROM m GROUP BY 1),
+u AS (SELECT moment, sum(change) OVER (ORDER BY moment) AS underway FROM s)
+SELECT CAST(moment AS DATE) AS day, CAST(max(underway) AS BIGINT) AS peak_trips, arg_max(moment, (underway, -epoch_us(moment))) AS peak_time
+FROM u GROUP BY 1 HAVING max(underway) > 0
+"""

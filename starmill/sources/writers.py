@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 # A CSV field holding this marker is read back as NULL, which keeps NULL and
@@ -166,6 +167,17 @@ def write_clustered(df: DataFrame, table: str, path: str, buckets: int, dist: Se
     return table
 
 
+def point_table(spark: SparkSession, table: str, path: str, columns: StructType) -> DataFrame:
+    """Let the catalog table ``table`` read the Parquet files at ``path`` from
+    now on. Files that it read before stay where they are; a managed table is
+    refused, since dropping it would delete its data."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {table}")
+    return spark.catalog.createTable(table, path=path, source="parquet", schema=columns)
+
+
 def write_query_table(df: DataFrame, table: str, path: str, buckets: int, bucket_by: str,
                       sort: Sequence[str]) -> str:
     """Save a keyed query table: a catalog table bucketed on ``bucket_by`` and
@@ -179,16 +191,40 @@ def write_query_table(df: DataFrame, table: str, path: str, buckets: int, bucket
     return write_clustered(df.hint("rebalance", buckets, bucket_by), table, path, buckets, [bucket_by], sort)
 
 
+# How CSV files are written and read back: quotes doubled, outer spaces kept.
+CSV_OPTIONS = {"header": "true", "escape": '"', "nullValue": CSV_NULL_MARKER, "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+# Inside a field a backslash and the two line breaks are written as these, so
+# that every record is one line, large files can be read in splits, and no
+# text looks like the NULL marker.
+CSV_ESCAPES = (("\\", "\\s"), ("\n", "\\n"), ("\r", "\\r"))
+
+
+def csv_encoded(df: DataFrame) -> DataFrame:
+    """``df`` with its text columns escaped for a CSV file."""
+    return _text_values(df, CSV_ESCAPES)
+
+
+def csv_decoded(df: DataFrame) -> DataFrame:
+    """``df`` as it was before :func:`csv_encoded`."""
+    return _text_values(df, [(escaped, text) for text, escaped in reversed(CSV_ESCAPES)])
+
+
+def _text_values(df: DataFrame, changes: Sequence[tuple[str, str]]) -> DataFrame:
+    def changed(c: Column) -> Column:
+        for old, new in changes:
+            c = F.replace(c, F.lit(old), F.lit(new))
+        return c
+    return df.select(*[changed(df[c]).alias(c) if kind == "string" else df[c] for c, kind in df.dtypes])
+
+
 def write_csv(df: DataFrame, path: str, quote_all: bool = True) -> str:
     """CSV with a header, as a new version of the table at ``path``; every
-    field quoted when ``quote_all``. NULL is written as a marker so it reads
-    back as NULL, not as an empty string, and leading or trailing spaces
-    are kept."""
+    field quoted when ``quote_all``. NULL, the empty string, line breaks and
+    outer spaces all survive, and each record is one line."""
     version = new_version()
-    (_text_values(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-       .write.mode("errorifexists").option("header", "true").option("quoteAll", str(quote_all).lower())
-       .option("escape", '"').option("nullValue", CSV_NULL_MARKER).option("emptyValue", '""')
-       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    (csv_encoded(df).write.mode("errorifexists").options(**CSV_OPTIONS, quoteAll=str(quote_all).lower(), emptyValue='""')
        .csv(version_path(path, version)))
     _commit(df.sparkSession, path, version)
     return path
@@ -197,16 +233,8 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = True) -> str:
 def read_csv_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back the current version of a CSV table written by
     :func:`write_csv`, with a declared schema."""
-    rows = read_current(spark, path, fmt="csv", schema=f"{schema}, {VERSION} STRING", header="true",
-                        escape='"', nullValue=CSV_NULL_MARKER, emptyValue="", ignoreLeadingWhiteSpace="false",
-                        ignoreTrailingWhiteSpace="false", multiLine="true", mode="FAILFAST")
-    return _text_values(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
-
-
-def _text_values(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    """``df`` with its text columns changed. A text that begins with a backslash
-    gets one more in a file, so that none reads back as the NULL marker."""
-    return df.select(*[change(df[c]).alias(c) if kind == "string" else df[c] for c, kind in df.dtypes])
+    return csv_decoded(read_current(spark, path, fmt="csv", schema=f"{schema}, {VERSION} STRING", **CSV_OPTIONS,
+                                    emptyValue="", mode="FAILFAST"))
 
 
 def written_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,8 +5,8 @@ import os
 
 import pytest
 
-from starmill.plans import (clickstream, events, music, music_loads, olap, quality_reports, rental, text,
-                            trips, weblog)
+from starmill.plans import (clickstream, events, listeners, music, music_loads, olap, quality_reports, rental,
+                            rental_history, text, trips, weblog)
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, rows_of_spark, rows_of_sql
 
@@ -95,6 +95,18 @@ CASES = {
     "word_count": (text.run_word_count, text.WORD_COUNT_SQL, False),
     "film_search_terms": (text.run_film_search_terms, text.FILM_SEARCH_TERMS_SQL, False),
     "film_search_all_terms": (text.run_film_search_all_terms, text.FILM_SEARCH_ALL_TERMS_SQL, False),
+    "songs_missing_from_catalog": (music.run_songs_missing_from_catalog, music.SONGS_MISSING_FROM_CATALOG_SQL, False),
+    "user_history_dim": (listeners.run_user_history_dim, listeners.USER_HISTORY_DIM_SQL, False),
+    "listener_retention": (listeners.run_listener_retention, listeners.LISTENER_RETENTION_SQL, False),
+    "daily_active_users_exact": (listeners.run_daily_active_users_exact, listeners.DAILY_ACTIVE_USERS_EXACT_SQL, False),
+    "cancellation_training_data": (listeners.run_cancellation_training_data, listeners.CANCELLATION_TRAINING_DATA_SQL, False),
+    "session_lookups": (events.run_session_lookups, events.SESSION_LOOKUPS_SQL, True),
+    "film_rental_gaps": (rental_history.run_film_rental_gaps, rental_history.FILM_RENTAL_GAPS_SQL, False),
+    "films_rented_together": (rental_history.run_films_rented_together, rental_history.FILMS_RENTED_TOGETHER_SQL, False),
+    "customer_statements": (rental_history.run_customer_statements, rental_history.CUSTOMER_STATEMENTS_SQL, False),
+    "sales_reconciliation": (rental_history.run_sales_reconciliation, rental_history.SALES_RECONCILIATION_SQL, False),
+    "peak_trips_underway": (trips.run_peak_trips_underway, trips.PEAK_TRIPS_UNDERWAY_SQL, False),
+    "web_visits": (weblog.run_web_visits, weblog.WEB_VISITS_SQL, False),
     "table_row_counts": (quality_reports.run_table_row_counts, quality_reports.TABLE_ROW_COUNTS_SQL, False),
     "require_rows": (quality_reports.run_require_rows, quality_reports.REQUIRE_ROWS_SQL, False),
     "duplicate_keys": (quality_reports.run_duplicate_keys, quality_reports.DUPLICATE_KEYS_SQL, False),

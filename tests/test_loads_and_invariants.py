@@ -46,8 +46,8 @@ def test_event_staging_quarantines_untyped_rows(spark, scratch):
 
 def test_event_query_tables_rerun_gives_same_counts(spark, sf0001, scratch):
     log = read_table(spark, sf0001, "activity_log")
-    first = sorted(events.load_event_query_tables(spark, log, f"{scratch}/q").collect())
-    second = sorted(events.load_event_query_tables(spark, log, f"{scratch}/q").collect())
+    first = sorted(events.load_event_query_tables(spark, log, f"{scratch}/q", "rerun_test").collect())
+    second = sorted(events.load_event_query_tables(spark, log, f"{scratch}/q", "rerun_test").collect())
     assert first == second
 
 
@@ -183,10 +183,9 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
 
 def test_query_table_lookups(spark, sf0001, scratch):
     log = read_table(spark, sf0001, "activity_log")
-    events.load_event_query_tables(spark, log, f"{scratch}/q")
-    sessions = read_current(spark, f"{scratch}/q/session_songs")
-    users = read_current(spark, f"{scratch}/q/user_songs")
-    listeners = read_current(spark, f"{scratch}/q/song_listeners")
+    first = events.load_event_query_tables(spark, log, f"{scratch}/q", "lookup_test").collect()
+    assert events.load_event_query_tables(spark, log, f"{scratch}/q", "lookup_test").collect() == first
+    sessions, users, listeners = (spark.table(f"lookup_test_{name}") for name in events.QUERY_TABLE_LAYOUT)
     some = users.orderBy("user_id", "session_id", "item_in_session").first()
     playlist = events.session_playlist(users, some.user_id, some.session_id).collect()
     assert playlist[0].song == some.song

@@ -116,6 +116,27 @@ def test_running_sums_range_shares_ties_and_rows_does_not(spark):
     by_range = {r.tiebreak: r.s for r in running_sum_range(df, ["k"], "ts", "x", "s").collect()}
     # Newest first; the two rows at ts=2 share one value.
     assert by_range == {1: 1, 2: 3, 3: 3, 4: 4, 5: 7}
-    by_rows = {r.tiebreak: r.s for r in running_sum_rows(
-        df, ["k"], [F.col("ts").desc(), F.col("tiebreak")], "x", "s").collect()}
-    assert by_rows == {1: 1, 2: 2, 3: 3, 4: 4, 5: 7}
+    summed = running_sum_rows(df, ["k"], ["ts", "tiebreak"], {"s": F.col("x"), "n": F.lit(1)}, F.col("ts"))
+    assert {r.tiebreak: (r.s, r.n) for r in summed.collect()} == {4: (1, 1), 2: (2, 2), 3: (3, 3), 1: (4, 4), 5: (7, 1)}
+
+
+def test_running_sums_and_nearest_values_do_not_depend_on_buckets(spark):
+    import random
+    from starmill.operators.windows import nearest_value, running_sum_rows
+    rng = random.Random(3)
+    rows = [(rng.choice("aab"), t, rng.choice([None, 1, 2, 3])) for t in rng.sample(range(300), 120)]
+    df = spark.createDataFrame(rows, "k STRING, t INT, v INT")
+
+    def expected(k, t):
+        before = sorted((x for x in rows if x[0] == k and x[1] < t and x[2] is not None), key=lambda x: x[1])
+        after = sorted((x for x in rows if x[0] == k and x[1] > t and x[2] is not None), key=lambda x: x[1])
+        so_far = [x[2] for x in rows if x[0] == k and x[1] <= t and x[2] is not None]
+        return (before[-1][2] if before else None, after[0][2] if after else None, sum(so_far) if so_far else None)
+
+    want = {(k, t): expected(k, t) for k, t, _ in rows}
+    for width in (1, 7, 1000):
+        bucket = F.floor(F.col("t") / width)
+        got = nearest_value(df, ["k"], "t", "v", "before", bucket)
+        got = nearest_value(got, ["k"], "t", "v", "after", bucket, later=True)
+        got = running_sum_rows(got, ["k"], ["t"], {"s": F.col("v")}, bucket)
+        assert {(r.k, r.t): (r.before, r.after, r.s) for r in got.collect()} == want
