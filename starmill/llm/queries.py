@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import archives, bpe, chats, language_model, mixing, near_duplicates, neighbours, passages, quality, token_counts
+from starmill.llm import archives, bpe, chats, language_model, mixing, near_duplicates, neighbours, passages, personal_data, quality, token_counts
 from starmill.llm.tokenizers_files import tokenizer_path
 from starmill.session import run_folder
 from starmill.sources.tables import read_table
@@ -72,3 +72,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's score by a model of four fifths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return language_model.text_scores(read_table(spark, folder, "documents"), held_out)
+
+
+def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.personal_data(read_table(spark, folder, "documents"))
+    usual = F.filter("spans", lambda s: s["usual"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("usual", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", "spans", usual.alias("usual")).select(
+        "doc_id", *counts, F.sha2(listed("usual"), 256).alias("base_sha256"), listed("spans").alias("spans"))
