@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.tables import stored
+from starmill.llm.tables import bounded_sample, stored
 
 CLUSTERS = 32
 CENTRE_SAMPLE = 4096
@@ -150,8 +150,8 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
         return spark.createDataFrame([], result)
     rows = rows.where(F.size("vector") == most["d"])
     asking = rows.where("is_anchor")
-    sample = asking.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CENTRE_SAMPLE).select("vector").toPandas()["vector"]
-    centres = direction_centres(np.stack(sample.to_list()))
+    sample = bounded_sample(asking, CENTRE_SAMPLE, most["anchors"], "vec_id").select("vector").toPandas()["vector"]
+    centres = direction_centres(np.stack(sample.to_list())) if len(sample) else np.zeros((1, most["d"]))
 
     in_group = max(GROUP_COMPONENTS // max(most["d"], 1), 1)
     stripes, chunks = max(-(-most["n"] // in_group), LEAST_STRIPES), -(-most["anchors"] // in_group)

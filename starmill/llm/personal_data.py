@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.boosting import BoostedTrees
-from starmill.llm.tables import limit_batches
+from starmill.llm.tables import bounded_sample, limit_batches
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(4)
@@ -47,7 +47,7 @@ PHONE_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 AT = re.compile(r"@|[ \[({](?:at|AT)[ \])}]")
 NAME_BEFORE = re.compile(r"[\w.%+-]{1,64} ?\Z")
-HOST_AFTER = re.compile(r" ?[A-Za-z0-9-]{1,63}(?: ?[\[({]?(?:\.|\b(?:dot|DOT)\b)[\])}]? ?[A-Za-z0-9-]{1,63}){1,8}")
+HOST_AFTER = re.compile(r" ?[A-Za-z0-9-]{1,63}(?:(?:\.|\[\.\]| ?[ \[({](?:dot|DOT)[ \])}] ?)[A-Za-z0-9-]{1,63}){1,8}")
 DIGITS = re.compile(r"[0-9]+")
 WORD_BEFORE = re.compile(r"([^\W\d_]+)\W*\Z")
 
@@ -205,7 +205,8 @@ class Judge:
         self.least = [self._threshold(rows[held_out], wanted[held_out], kind) if self.trees else np.inf for kind in range(len(KINDS))]
 
     def _threshold(self, rows: np.ndarray, wanted: np.ndarray, kind: int) -> float:
-        """The lowest score from which on enough of the kind's proposals are right."""
+        """The score from which on enough of the kind's proposals are right: half way
+        from the lowest that is kept to the next below, or to even odds."""
         mine = rows[:, 0] == kind
         if not wanted[mine].any():
             return np.inf
@@ -214,7 +215,10 @@ class Judge:
         right = np.cumsum(wanted[order]) / np.arange(1, len(order) + 1)
         last = np.append(np.diff(scores[order]) != 0, True)  # equal scores are kept or left together
         enough = np.flatnonzero(last & (right >= PRECISION))
-        return max(scores[order][enough[-1]], 0.0) if len(enough) else np.inf
+        if not len(enough):
+            return np.inf
+        kept, below = np.append(scores[order], 0.0)[enough[-1]:][:2]
+        return max((kept + max(below, 0.0)) / 2, 0.0)
 
     def added_spans(self, text: str, usual: list[Span]) -> list[Span]:
         """Proposals that are almost certain, the surest first where they overlap."""
@@ -235,8 +239,8 @@ class Judge:
 
 def fitted_judge(docs: DataFrame) -> Judge:
     """A judge fitted on a bounded sample of the texts."""
-    sample = docs.where(F.length("text") > 0).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.xxhash64("doc_id", "text").alias("h"))
-    return Judge([row["text"] for row in sample.orderBy("h", "text").limit(SAMPLE_TEXTS).collect()])
+    sample = bounded_sample(docs.where(F.length("text") > 0), SAMPLE_TEXTS, docs.count(), "doc_id", "text")
+    return Judge([row["text"] for row in sample.select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).collect()])
 
 
 SPANS = "array<struct<start: int, kind: string, end: int, usual: boolean>>"

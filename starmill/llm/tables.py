@@ -30,3 +30,11 @@ def limit_batches(docs: DataFrame, rows: int = 1000) -> None:
     setting, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", docs.sparkSession.conf
     if not 0 < int(conf.get(setting)) <= rows:
         conf.set(setting, str(rows))
+
+
+def bounded_sample(frame: DataFrame, rows: int, total: int, *key: str) -> DataFrame:
+    """At most ``rows`` rows of ``frame``, the same in every run, picked by a hash
+    of ``key``. ``total`` is about how many rows there are: only the share that is
+    needed leaves the tasks, however many tasks there are."""
+    place = F.xxhash64(*key)
+    return frame.where(F.pmod(place, F.lit(max(total // rows, 1))) == 0).orderBy(place, *key).limit(rows)
