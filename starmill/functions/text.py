@@ -15,6 +15,10 @@ WHITESPACE_CLASS = (
 )
 WHITESPACE_RUN = WHITESPACE_CLASS + "+"
 
+# The same characters, as text.
+WHITESPACE = "".join(map(chr, (*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                               0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+
 # A search word: a maximal run of Unicode letters or digits.
 WORD_PATTERN = "[\\p{L}\\p{N}]+"
 

@@ -1,5 +1,4 @@
-"""Table maintenance: resetting namespaces and tables, appends,
-replacement loads, defaults for omitted columns, update stamps and key
+"""Table maintenance: resetting namespaces and tables, defaults for omitted columns, update stamps and key
 cascades -- the effects of DDL, triggers and ``ON UPDATE CASCADE`` written
 as DataFrame operations."""
 
@@ -13,8 +12,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.sources.writers import append_parquet, write_parquet
-
 
 def reset_tables(spark: SparkSession, namespace: str, specs: Mapping[str, str], location: str,
                  drop: bool = True) -> list[str]:
@@ -38,46 +35,6 @@ def reset_tables(spark: SparkSession, namespace: str, specs: Mapping[str, str],
     return names
 
 
-def append_rows(target: str, rows: DataFrame) -> None:
-    """Append to a catalog table, matching columns by name; duplicates stay."""
-    spark = rows.sparkSession
-    columns = spark.table(target).columns
-    rows.select(*columns).write.mode("append").insertInto(target)
-
-
-def reload_staging(df: DataFrame, path: str) -> str:
-    """Empty a staging table and bulk-load it with ``df``: the load becomes
-    the table's new current version (read it with ``read_current``)."""
-    return write_parquet(df, path)
-
-
-def load_fact(df: DataFrame, path: str) -> str:
-    """Append a query result to a fact table."""
-    df.write.mode("append").parquet(path)
-    return path
-
-
-def load_dimension(df: DataFrame, path: str, replace: bool = False) -> str:
-    """Delete-then-load (``replace``) or append to the table's current rows;
-    read it with ``read_current``."""
-    return write_parquet(df, path) if replace else append_parquet(df, path)
-
-
-def replace_table_as(df: DataFrame, table: str, location: str) -> str:
-    """Drop ``table`` and create it from a query result, its files in a new
-    folder under ``location``. Only an external table is replaced (its old
-    files stay); a managed table is refused, since dropping it would delete
-    its data."""
-    spark = df.sparkSession
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {table}")
-    df.write.mode("errorifexists").format("parquet").option(
-        "path", f"{location.rstrip('/')}/{uuid.uuid4().hex[:12]}").saveAsTable(table)
-    return table
-
-
 def apply_defaults(df: DataFrame, defaults: Mapping[str, Any], types: Mapping[str, str]) -> DataFrame:
     """Add each column that the input omits with its default value; a
     column that is present keeps its values, explicit NULLs included."""

@@ -8,7 +8,6 @@ rows that cannot be typed.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +16,13 @@ from pyspark.sql import functions as F
 from starmill.functions.keys import to_bigint
 from starmill.functions.time import utc_from_epoch_ms
 from starmill.operators.keyed import last_write_wins
-from starmill.session import run_folder
+from starmill.session import run_database
 from starmill.sources.readers import read_json_tree, stage_json_paths
 from starmill.sources.schemas import TABLE_DDL, table_schema
 from starmill.sources.tables import read_table
-from starmill.sources.writers import (read_csv_written, read_current, write_csv, write_parquet,
-                                      write_query_table, written_counts)
+from starmill.sources.writers import replace_table, write_csv, write_query_table, written_counts
 
 
-CONSOLIDATED_DDL = (
-    "artist STRING, first_name STRING, gender STRING, item_in_session BIGINT, last_name STRING, "
-    "length FLOAT, level STRING, location STRING, session_id BIGINT, song STRING, user_id BIGINT")
-
 
 def consolidate_events(log: DataFrame) -> DataFrame:
     """Rows that name an artist, reduced to eleven typed columns."""
@@ -128,27 +122,24 @@ def song_listener_names(song_listeners_table: DataFrame, song: str) -> DataFrame
             .select("user_id", "first_name", "last_name"))
 
 
-def store_query_table(spark: SparkSession, name: str, events: DataFrame, out: str, table: str,
-                      rows: int) -> DataFrame:
-    """Build query table ``name`` from consolidated events and store it as the
-    catalog table ``table``, replacing an earlier one; ``rows`` is about the
-    number of events and decides the number of buckets."""
+def store_query_table(name: str, events: DataFrame, database: str, rows: int) -> DataFrame:
+    """Build query table ``name`` from consolidated events and store it in
+    ``database``, replacing an earlier one; ``rows`` is about the number of events
+    and decides the number of buckets."""
     key, clustering = QUERY_TABLE_LAYOUT[name]
-    write_query_table(QUERY_TABLE_BUILDERS[name](events), table, f"{out}/{name}",
-                      max(LEAST_BUCKETS, -(-rows // ROWS_PER_BUCKET)), key[-1], [*key, *clustering])
-    return spark.table(table)
+    return write_query_table(QUERY_TABLE_BUILDERS[name](events), f"{database}.{name}",
+                             max(LEAST_BUCKETS, -(-rows // ROWS_PER_BUCKET)), key[-1], [*key, *clustering])
 
 
-def load_event_query_tables(spark: SparkSession, log: DataFrame, out: str, prefix: str) -> DataFrame:
+def load_event_query_tables(spark: SparkSession, log: DataFrame, database: str) -> DataFrame:
     """Consolidate events, export them as CSV (header, every field quoted),
     read the CSV back with its declared schema and store the three keyed
-    query tables from it as ``<prefix>_<name>``. Returns the row count of
-    each written table; a rerun replaces all four outputs."""
-    csv_path = write_csv(consolidate_events(log), f"{out}/events_csv", quote_all=True)
-    events = read_csv_written(spark, csv_path, CONSOLIDATED_DDL)
+    query tables from it. Returns the row count of each written table; a
+    rerun replaces all four."""
+    events = write_csv(consolidate_events(log), f"{database}.events_csv")
     tables = {"events_csv": events}
     for name in QUERY_TABLE_BUILDERS:
-        tables[name] = store_query_table(spark, name, events, out, f"{prefix}_{name}", log.count())
+        tables[name] = store_query_table(name, events, database, log.count())
     return written_counts(spark, tables)
 
 
@@ -179,13 +170,12 @@ def stage_events(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged, quarantined
 
 
-def load_event_staging(spark: SparkSession, log: DataFrame, out: str) -> tuple[DataFrame, dict]:
-    """Write the staging and quarantine tables (each run a new version that
-    replaces the earlier one) and return the staged table read back, with
-    both counts."""
+def load_event_staging(log: DataFrame, database: str) -> tuple[DataFrame, dict]:
+    """Replace the staging and quarantine tables and return the staged table
+    read back, with both counts."""
     staged, quarantined = stage_events(log)
-    staging = read_current(spark, write_parquet(staged, f"{out}/staging_events"))
-    quarantine = read_current(spark, write_parquet(quarantined, f"{out}/quarantine_events"))
+    staging = replace_table(staged, f"{database}.staging_events")
+    quarantine = replace_table(quarantined, f"{database}.quarantine_events")
     counts = {"staged": staging.count(), "quarantined": quarantine.count()}
     print(f"staged {counts['staged']} events, quarantined {counts['quarantined']}")
     return staging, counts
@@ -195,13 +185,13 @@ def load_event_staging(spark: SparkSession, log: DataFrame, out: str) -> tuple[D
 EVENT_PATHS = {name: (f"$.{name}", kind) for name, kind in map(str.split, TABLE_DDL["activity_log"].split(", "))}
 
 
-def load_raw_json(spark: SparkSession, event_files: str, song_files: str, out: str) -> tuple[DataFrame, DataFrame]:
+def load_raw_json(spark: SparkSession, event_files: str, song_files: str, database: str) -> tuple[DataFrame, DataFrame]:
     """Stage JSON lines from two folder trees, events by path and songs by
     field name, into typed tables that replace those of an earlier run.
     Events that cannot be typed go to quarantine. Returns both stored tables."""
-    staged, _ = load_event_staging(spark, stage_json_paths(spark, event_files, EVENT_PATHS), out)
+    staged, _ = load_event_staging(stage_json_paths(spark, event_files, EVENT_PATHS), database)
     songs = read_json_tree(spark, song_files, table_schema("song_catalog"))
-    return staged, read_current(spark, write_parquet(songs, f"{out}/staging_songs"))
+    return staged, replace_table(songs, f"{database}.staging_songs")
 
 
 # ---------------------------------------------------------------------- jobs
@@ -217,12 +207,7 @@ def run_events_consolidated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stored_query_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     log = _log(spark, source_dir)
-    return store_query_table(spark, name, consolidate_events(log), run_folder(spark, name), _own_name(name), log.count())
-
-
-def _own_name(name: str) -> str:
-    """A table name that no other run uses."""
-    return f"{name}_{uuid.uuid4().hex[:12]}"
+    return store_query_table(name, consolidate_events(log), run_database(spark, name), log.count())
 
 
 def run_session_songs_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,8 +227,7 @@ def run_song_listeners_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_event_query_tables_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export consolidated events as CSV, read them back and store the three keyed query tables."""
-    return load_event_query_tables(spark, _log(spark, source_dir), run_folder(spark, "event_query_tables"),
-                                   _own_name("events"))
+    return load_event_query_tables(spark, _log(spark, source_dir), run_database(spark, "event_query_tables"))
 
 
 # Looked up by the registered job: one position of a session, and a whole session.
@@ -257,7 +241,7 @@ def run_session_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_event_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage raw activity events into a typed table, quarantining rows that cannot be typed."""
-    staged, _ = load_event_staging(spark, _log(spark, source_dir), run_folder(spark, "event_staging"))
+    staged, _ = load_event_staging(_log(spark, source_dir), run_database(spark, "event_staging"))
     return staged.select(*STAGED_COLUMNS)
 
 

@@ -4,21 +4,19 @@ fields of JSON events that nobody has declared."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starmill.sources.schemas import table_schema
-from starmill.sources.writers import CSV_OPTIONS, csv_decoded, point_table
+from starmill.sources.writers import CSV_OPTIONS, csv_decoded, new_folder, point_table
 
 FILE = StructField("source_file", StringType())
 LINE = StructField("line", StringType())
 
 
-def load_delimited(spark: SparkSession, files: str, schema: StructType, out: str, table: str,
-                   quarantine: str, sep: str = ";") -> tuple[DataFrame, DataFrame]:
+def load_delimited(spark: SparkSession, files: str, schema: StructType, table: str, quarantine: str,
+                   sep: str = ";") -> tuple[DataFrame, DataFrame]:
     """Load delimited text files (one header line each) into the typed catalog
     table ``table``, and their malformed lines, as they stand, into
     ``quarantine``. Rows and lines carry the path of their file.
@@ -26,14 +24,13 @@ def load_delimited(spark: SparkSession, files: str, schema: StructType, out: str
     A line is good if it has as many fields as ``schema`` and each is empty
     (NULL) or reads as its column's type; blank lines are skipped. Every line
     is parsed once: good rows and malformed lines go to two folders of one
-    write, in a new folder under ``out``, and both tables are then pointed to
-    it. So a rerun replaces both, and a run that breaks off replaces neither.
+    write, in a new folder, and both tables are then pointed to it. So a rerun replaces both, and a run that breaks off replaces neither.
     Returns both tables.
     """
     parsed = (spark.read.schema(StructType([*schema.fields, LINE])).option("recursiveFileLookup", "true")
               .csv(files, sep=sep, header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=LINE.name)
               .select("*", F.col("_metadata.file_path").alias(FILE.name)))
-    folder = f"{out.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    folder = new_folder(spark, table)
     (parsed.withColumn("malformed", F.col(LINE.name).isNotNull())
            .write.mode("errorifexists").partitionBy("malformed").parquet(folder))
     return (point_table(spark, table, f"{folder}/malformed=false", StructType([*schema.fields, FILE])),

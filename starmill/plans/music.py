@@ -17,9 +17,9 @@ from starmill.functions.time import (epoch_seconds, time_parts, utc_from_epoch_m
 from starmill.operators.keyed import first_wins
 from starmill.operators.numbering import sequence_key, unique_id
 from starmill.operators.relational import lookup_first
-from starmill.session import run_folder
+from starmill.session import run_database
 from starmill.sources.tables import read_table
-from starmill.sources.writers import read_current, write_partitioned
+from starmill.sources.writers import replace_partitioned
 
 PLAY_PAGE = "NextSong"
 
@@ -227,7 +227,7 @@ def run_songplays_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_songplays_matched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matched plays, stored by year and month and read back."""
     rows = songplays_matched(_log(spark, source_dir), _catalog(spark, source_dir))
-    stored = read_current(spark, write_partitioned(rows, run_folder(spark, "songplays_matched"), ["year", "month"]))
+    stored = replace_partitioned(rows, f"{run_database(spark, 'songplays_matched')}.songplays", ["year", "month"])
     return stored.select(*rows.columns)
 
 

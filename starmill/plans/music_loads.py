@@ -10,7 +10,7 @@ songplays) in four styles that differ on purpose:
 * ``hourly``: restage, append facts, delete-then-load dimensions, then a
   quality gate that fails on any empty table.
 
-Each load writes its tables under ``out`` and returns the stored row
+Each load writes its tables into a database and returns the stored row
 count of each table.
 """
 
@@ -21,43 +21,32 @@ from pyspark.sql import functions as F
 
 from starmill.functions.time import utc_from_epoch_ms
 from starmill.operators.quality import require_rows
-from starmill.plans.events import stage_events
+from starmill.plans.events import load_event_staging
 from starmill.plans.music import (artists_dim, artists_first_wins, plays, songplays_distinct,
                                   songplays_hashed, songplays_lookup, songplays_matched, songs_dim,
                                   songs_first_wins, time_dim, time_table, users_dim_distinct,
                                   users_latest_level)
-from starmill.session import run_folder
+from starmill.session import run_database
 from starmill.sources.tables import read_table
-from starmill.sources.writers import (append_parquet, read_current, write_parquet, write_partitioned,
-                                      written_counts)
+from starmill.sources.writers import append_rows, replace_partitioned, replace_table, written_counts
 
 STAR_TABLES = ("songs", "artists", "users", "time", "songplays")
 
-# Song rows per file in the lake layout before an artist's folder gets a
-# second file.
-SONGS_PER_FILE = 500_000
-
 
 def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return written_counts(spark, {t: tables[t] for t in STAR_TABLES})
 
 
-def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the new version of the table at ``path`` and return
-    the stored table."""
-    return read_current(spark, write_parquet(df, path))
-
-
-def upsert_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, out: str) -> DataFrame:
-    """Keyed load. Each run starts from empty tables (a new version of
-    each), the catalog loads before the log, and keys decide what survives:
-    first record for songs, artists and time; latest level for users."""
+def upsert_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, database: str) -> DataFrame:
+    """Keyed load. Each run starts from empty tables, the catalog loads before
+    the log, and keys decide what survives: first record for songs, artists and
+    time; latest level for users."""
     t = {}
-    t["songs"] = _store(spark, songs_first_wins(catalog), f"{out}/songs")
-    t["artists"] = _store(spark, artists_first_wins(catalog), f"{out}/artists")
-    t["users"] = _store(spark, users_latest_level(log), f"{out}/users")
-    t["time"] = _store(spark, time_dim(log, weekday="monday0"), f"{out}/time")
-    t["songplays"] = _store(spark, songplays_lookup(log, catalog), f"{out}/songplays")
+    t["songs"] = replace_table(songs_first_wins(catalog), f"{database}.songs")
+    t["artists"] = replace_table(artists_first_wins(catalog), f"{database}.artists")
+    t["users"] = replace_table(users_latest_level(log), f"{database}.users")
+    t["time"] = replace_table(time_dim(log, weekday="monday0"), f"{database}.time")
+    t["songplays"] = replace_table(songplays_lookup(log, catalog), f"{database}.songplays")
     return _counts(spark, t)
 
 
@@ -71,60 +60,50 @@ def _staged_as_log(staged: DataFrame) -> DataFrame:
         F.col("user_agent").alias("userAgent"), F.col("user_id").cast("string").alias("userId"))
 
 
-def warehouse_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, out: str) -> DataFrame:
+def warehouse_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, database: str) -> DataFrame:
     """Stage both inputs in full, then build the star with set-based
     inserts. Facts load before time, whose rows are the distinct start
     times of the stored facts (weekday Sunday=0)."""
-    staged, _ = stage_events(log)
-    staging_events = _store(spark, staged, f"{out}/staging_events")
-    staging_songs = _store(spark, catalog, f"{out}/staging_songs")
+    staging_events, _ = load_event_staging(log, database)
+    staging_songs = replace_table(catalog, f"{database}.staging_songs")
     t = {}
-    t["songplays"] = _store(spark, songplays_distinct(_staged_as_log(staging_events), staging_songs),
-                            f"{out}/songplays")
+    t["songplays"] = replace_table(songplays_distinct(_staged_as_log(staging_events), staging_songs), f"{database}.songplays")
     users = (staging_events.where((F.col("page") == "NextSong") & F.col("user_id").isNotNull())
              .select("user_id", "first_name", "last_name", "gender", "level").distinct())
-    t["users"] = _store(spark, users, f"{out}/users")
-    t["songs"] = _store(spark, songs_dim(staging_songs), f"{out}/songs")
-    t["artists"] = _store(spark, artists_dim(staging_songs), f"{out}/artists")
-    t["time"] = _store(spark, time_table(t["songplays"].select("start_time").distinct(), weekday="sunday0"),
-                       f"{out}/time")
+    t["users"] = replace_table(users, f"{database}.users")
+    t["songs"] = replace_table(songs_dim(staging_songs), f"{database}.songs")
+    t["artists"] = replace_table(artists_dim(staging_songs), f"{database}.artists")
+    t["time"] = replace_table(time_table(t["songplays"].select("start_time").distinct(), weekday="sunday0"), f"{database}.time")
     return _counts(spark, t)
 
 
-def lake_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, out: str) -> DataFrame:
-    """Five Parquet tables; each write replaces the previous output at its
-    path (as a new version). Songs are partitioned by year and artist, time
-    and facts by year and month."""
+def lake_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, database: str) -> DataFrame:
+    """Five Parquet tables; each write replaces the table's earlier rows. Songs
+    are partitioned by year and artist, time and facts by year and month."""
     t = {}
-    # Many small (year, artist) folders: spread by measured size, since the
-    # song rows are cheap to compute twice.
-    t["songs"] = read_current(spark, write_partitioned(songs_dim(catalog), f"{out}/songs", ["year", "artist_id"],
-                                                       rows_per_file=SONGS_PER_FILE))
-    t["artists"] = _store(spark, artists_dim(catalog), f"{out}/artists")
-    t["users"] = _store(spark, users_dim_distinct(log), f"{out}/users")
-    t["time"] = read_current(spark, write_partitioned(time_dim(log), f"{out}/time", ["year", "month"]))
-    t["songplays"] = read_current(spark, write_partitioned(songplays_matched(log, catalog), f"{out}/songplays",
-                                                           ["year", "month"]))
+    t["songs"] = replace_partitioned(songs_dim(catalog), f"{database}.songs", ["year", "artist_id"], many_small=True)
+    t["artists"] = replace_table(artists_dim(catalog), f"{database}.artists")
+    t["users"] = replace_table(users_dim_distinct(log), f"{database}.users")
+    t["time"] = replace_partitioned(time_dim(log), f"{database}.time", ["year", "month"])
+    t["songplays"] = replace_partitioned(songplays_matched(log, catalog), f"{database}.songplays", ["year", "month"])
     return _counts(spark, t)
 
 
-def hourly_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, out: str) -> DataFrame:
+def hourly_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, database: str) -> DataFrame:
     """Scheduled load: empty and reload staging, append fact rows, delete
-    then load each dimension (a new version each), and fail if any of the
-    five tables is empty. Time rows are the start times of the fact rows,
-    not deduplicated."""
-    staged, _ = stage_events(log)
-    staging_events = _store(spark, staged, f"{out}/staging_events")
-    staging_songs = _store(spark, catalog, f"{out}/staging_songs")
+    then load each dimension, and fail if any of the five tables is empty. Time
+    rows are the start times of the fact rows, not deduplicated."""
+    staging_events, _ = load_event_staging(log, database)
+    staging_songs = replace_table(catalog, f"{database}.staging_songs")
     t = {}
     facts = songplays_hashed(_staged_as_log(staging_events), staging_songs)
-    t["songplays"] = spark.read.parquet(append_parquet(facts, f"{out}/songplays"))
+    t["songplays"] = append_rows(facts, f"{database}.songplays")
     users = (staging_events.where(F.col("page") == "NextSong")
              .select("user_id", "first_name", "last_name", "gender", "level").distinct())
-    t["users"] = _store(spark, users, f"{out}/users")
-    t["songs"] = _store(spark, songs_dim(staging_songs), f"{out}/songs")
-    t["artists"] = _store(spark, artists_dim(staging_songs), f"{out}/artists")
-    t["time"] = _store(spark, time_table(t["songplays"].select("start_time"), weekday="sunday0"), f"{out}/time")
+    t["users"] = replace_table(users, f"{database}.users")
+    t["songs"] = replace_table(songs_dim(staging_songs), f"{database}.songs")
+    t["artists"] = replace_table(artists_dim(staging_songs), f"{database}.artists")
+    t["time"] = replace_table(time_table(t["songplays"].select("start_time"), weekday="sunday0"), f"{database}.time")
     require_rows({name: t[name] for name in STAR_TABLES})
     return _counts(spark, t)
 
@@ -137,13 +116,13 @@ PROFILES = {
 }
 
 
-def build_music_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, out: str,
+def build_music_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, database: str,
                      profile: str = "lake") -> DataFrame:
     """Stage, build the five tables, write and check them in the chosen
     style; returns the row count of each table."""
     if profile not in PROFILES:
         raise ValueError(f"unknown profile {profile!r}; choose one of {sorted(PROFILES)}")
-    return PROFILES[profile](spark, catalog, log, out)
+    return PROFILES[profile](spark, catalog, log, database)
 
 
 # ---------------------------------------------------------------------- jobs
@@ -153,19 +132,19 @@ def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def run_upsert_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return upsert_star_load(spark, *_inputs(spark, source_dir), run_folder(spark, "upsert_star"))
+    return upsert_star_load(spark, *_inputs(spark, source_dir), run_database(spark, "upsert_star"))
 
 
 def run_warehouse_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_star_load(spark, *_inputs(spark, source_dir), run_folder(spark, "warehouse_star"))
+    return warehouse_star_load(spark, *_inputs(spark, source_dir), run_database(spark, "warehouse_star"))
 
 
 def run_lake_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lake_star_load(spark, *_inputs(spark, source_dir), run_folder(spark, "lake_star"))
+    return lake_star_load(spark, *_inputs(spark, source_dir), run_database(spark, "lake_star"))
 
 
 def run_hourly_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hourly_star_load(spark, *_inputs(spark, source_dir), run_folder(spark, "hourly_star"))
+    return hourly_star_load(spark, *_inputs(spark, source_dir), run_database(spark, "hourly_star"))
 
 
 # ------------------------------------------------------------ reference SQL

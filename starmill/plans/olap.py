@@ -91,8 +91,9 @@ def cube(base: DataFrame) -> DataFrame:
 
 def cube_by_union(base: DataFrame) -> DataFrame:
     """The same cube as four separate aggregates stacked, month as text and
-    no grouping flag."""
-    b = base.withColumn("month", F.col("month").cast("string"))
+    no grouping flag. All four add up the totals per month and country, so the
+    base is scanned once."""
+    b = base.groupBy(F.col("month").cast("string").alias("month"), "country").agg(F.sum("amount").alias("amount"))
     total = F.sum("amount").cast(MONEY).alias("revenue")
     return union_all(
         b.agg(total),

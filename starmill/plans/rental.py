@@ -14,16 +14,15 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from starmill.functions.text import capitalize, full_name
 from starmill.functions.time import date_key, format_year_month, is_weekend, whole_days_between
 from starmill.operators.quality import orphan_keys
 from starmill.operators.ranking import top_k
 from starmill.operators.relational import group_concat, union_all
-from starmill.session import run_folder
+from starmill.session import run_database
 from starmill.sources.tables import read_table
-from starmill.sources.writers import VERSION, read_current, write_parquet, write_partitioned, written_counts
+from starmill.sources.writers import replace_partitions, replace_table, written_counts
 
 # Load time and report date used when a job is not given one.
 DEFAULT_AS_OF = "2022-12-31 00:00:00"
@@ -102,11 +101,11 @@ def sales_fact(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> D
         F.col("amount").alias("sales_amount")).distinct()
 
 
-def rental_star_load(spark: SparkSession, tables: dict[str, DataFrame], out: str,
+def rental_star_load(spark: SparkSession, tables: dict[str, DataFrame], database: str,
                      as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the four dimensions, then the fact; check every fact key
     against its dimension (raising on orphans) and return the row counts."""
-    store = lambda df, name: read_current(spark, write_parquet(df, f"{out}/{name}"))
+    store = lambda df, name: replace_table(df, f"{database}.{name}")
     stored = {
         "dim_date": store(date_dim(tables["payment"]), "dim_date"),
         "dim_customer": store(customer_dim(tables["renter"], as_of), "dim_customer"),
@@ -225,11 +224,10 @@ def inventory_holder(inventory: DataFrame, rental: DataFrame) -> DataFrame:
 
 def film_stock_counts(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     """Copies of each film at each store that are available and on loan."""
-    stock = inventory_in_stock(inventory, rental)
-    copies = inventory.select("inventory_id", "film_id", "store_id").join(stock, "inventory_id")
+    on_loan = _open_loans(rental).select("inventory_id").distinct().withColumn("_out", F.lit(True))
+    copies = inventory.select("inventory_id", "film_id", "store_id").join(on_loan, "inventory_id", "left")
     return copies.groupBy("film_id", "store_id").agg(
-        F.count_if(F.col("in_stock")).cast("long").alias("in_stock"),
-        F.count_if(~F.col("in_stock")).cast("long").alias("on_loan"))
+        F.count_if(F.col("_out").isNull()).cast("long").alias("in_stock"), F.count_if("_out").cast("long").alias("on_loan"))
 
 
 def film_in_stock(inventory: DataFrame, rental: DataFrame, film_id: int, store_id: int) -> DataFrame:
@@ -318,15 +316,10 @@ def route_by_month(payment: DataFrame, start: str = "2021-01", end: str = "2023-
         "partition_month", F.when(inside, format_year_month("payment_date")).otherwise("default"))
 
 
-def payments_by_month_partition(spark: SparkSession, payment: DataFrame, out: str) -> DataFrame:
-    """Write payments partitioned by month, replacing only the partitions
-    present in the input (as a new version of those partitions), and return
-    the table's current rows."""
-    routed = route_by_month(payment)
-    write_partitioned(routed, out, ["partition_month"], replace_partitions=True)
-    schema = StructType([*payment.schema.fields, StructField("partition_month", StringType()),
-                         StructField(VERSION, StringType())])
-    return read_current(spark, out, ["partition_month"], schema=schema)
+def payments_by_month_partition(payment: DataFrame, table: str) -> DataFrame:
+    """Store payments partitioned by month, replacing only the partitions
+    present in the input, and return the table."""
+    return replace_partitions(route_by_month(payment), table, ["partition_month"])
 
 
 # ------------------------------------------------------------------ reports
@@ -417,7 +410,7 @@ def run_sales_fact(spark, source_dir):
 def run_rental_star_load(spark, source_dir):
     names = ("payment", "rental", "inventory", "film", "renter", "rental_store")
     tables = dict(zip(names, _tables(spark, source_dir, *names)))
-    return rental_star_load(spark, tables, run_folder(spark, "rental_star"))
+    return rental_star_load(spark, tables, run_database(spark, "rental_star"))
 
 
 def run_actor_info(spark, source_dir):
@@ -473,8 +466,7 @@ def run_rewards_report(spark, source_dir):
 
 
 def run_payments_by_month_partition(spark, source_dir):
-    return payments_by_month_partition(spark, _t(spark, source_dir, "payment"),
-                                       run_folder(spark, "payments_by_month"))
+    return payments_by_month_partition(_t(spark, source_dir, "payment"), f"{run_database(spark, 'payments_by_month')}.payments")
 
 
 def run_payment_span_totals(spark, source_dir):

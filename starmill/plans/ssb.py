@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.time import year_month_label
-from starmill.sources.writers import read_current, write_clustered, write_parquet
+from starmill.sources.writers import replace_table, write_clustered
 
 ROWS_PER_BUCKET = 1_000_000
 LEAST_BUCKETS = 8
@@ -98,23 +98,18 @@ def daily_revenue(lineorder: DataFrame, part: DataFrame) -> DataFrame:
                 .orderBy(F.col("lo_orderdate").asc_nulls_last()))
 
 
-def write_ssb_star(spark: SparkSession, star: dict[str, DataFrame], out: str, prefix: str,
-                   buckets: int | None = None) -> dict[str, DataFrame]:
-    """Store the star clustered for fast joins and return the stored tables.
-
-    ``lineorder`` and ``part`` become catalog tables named
-    ``<prefix>_lineorder`` and ``<prefix>_part``, bucketed on the part key
-    (same bucket count), line orders sorted by order date; ``supplier``,
-    ``customer`` and ``dwdate`` are plain Parquet tables. The number of buckets
-    follows the number of line orders unless it is given.
+def write_ssb_star(star: dict[str, DataFrame], database: str, buckets: int | None = None) -> dict[str, DataFrame]:
+    """Store the star in ``database``, clustered for fast joins, and return the
+    stored tables: ``lineorder`` and ``part`` are bucketed on the part key (same
+    number of buckets), line orders sorted by order date; ``supplier``,
+    ``customer`` and ``dwdate`` are plain. The number of buckets follows the number
+    of line orders unless it is given.
     """
     buckets = buckets or max(LEAST_BUCKETS, -(-star["lineorder"].count() // ROWS_PER_BUCKET))
-    write_clustered(star["lineorder"], f"{prefix}_lineorder", f"{out}/lineorder", buckets,
-                    ["lo_partkey"], ["lo_orderdate"])
-    write_clustered(star["part"], f"{prefix}_part", f"{out}/part", buckets, ["p_partkey"], ["p_partkey"])
-    stored = {"lineorder": spark.table(f"{prefix}_lineorder"), "part": spark.table(f"{prefix}_part")}
+    stored = {"lineorder": write_clustered(star["lineorder"], f"{database}.lineorder", buckets, ["lo_partkey"], ["lo_orderdate"]),
+              "part": write_clustered(star["part"], f"{database}.part", buckets, ["p_partkey"], ["p_partkey"])}
     for name in ("supplier", "customer", "dwdate"):
-        stored[name] = read_current(spark, write_parquet(star[name], f"{out}/{name}"))
+        stored[name] = replace_table(star[name], f"{database}.{name}")
     return stored
 
 

@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from starmill.functions.text import SEARCH_STOP_WORDS, WHITESPACE_CLASS, WHITESPACE_RUN, search_terms
+from starmill.functions.text import SEARCH_STOP_WORDS, WHITESPACE, WHITESPACE_CLASS, search_terms
 from starmill.sources.tables import read_table
 
 
 def word_count(df: DataFrame, col: str = "text") -> DataFrame:
     """Occurrences of every white-space-separated token (case and
-    punctuation kept) over all rows; NULL text adds nothing."""
-    tokens = df.select(F.explode(F.split(F.col(col), WHITESPACE_RUN)).alias("word")).where(F.col("word") != "")
+    punctuation kept) over all rows; NULL text adds nothing. White space is
+    turned into plain spaces first, since splitting on one character needs no
+    pattern matching."""
+    spaced = F.translate(F.col(col), WHITESPACE, " " * len(WHITESPACE))
+    tokens = df.select(F.explode(F.split(spaced, " ")).alias("word")).where(F.col("word") != "")
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -66,15 +69,24 @@ def annotate_tokens(df: DataFrame, col: str = "text", out: str = "pos") -> DataF
     return paired.withColumn(out, tagged).drop("_pairs")
 
 
-def proper_noun_counts_in_text(df: DataFrame, col: str = "text",
-                               tags: Sequence[str] = PROPER_NOUN_TAGS) -> DataFrame:
-    """Frequency of proper nouns in whole texts, tagged by the same rules as
-    :func:`annotate_tokens`, one row per token (no per-text arrays of
-    structs), so tagging runs as generated code."""
-    tokens = df.select(F.explode(_tokens_with_previous(col)).alias("z"))
-    tagged = tokens.select(F.col("z.word").alias("word"), _tag(F.col("z.word"), F.col("z.previous")).alias("tag"))
-    return (tagged.where(F.col("tag").isin(list(tags)))
-                  .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+def proper_noun_counts_in_text(df: DataFrame, col: str = "text") -> DataFrame:
+    """Frequency of proper nouns in whole texts, one row per word.
+
+    A capitalized word inside a sentence is a proper noun. At the start of a
+    sentence every word is capitalized, so there the rest of the texts decides:
+    the word counts if it stands capitalized inside sentences more often than it
+    stands in lower case anywhere. Tokens are counted per word first; the
+    comparison works on those counts.
+    """
+    tokens = df.select(F.explode(_tokens_with_previous(col)).alias("z")).select("z.word", "z.previous")
+    starts = F.col("previous").isNull() | F.col("previous").isin(".", "!", "?")
+    counts = tokens.groupBy("word").agg(F.count_if(~starts).alias("inside"), F.count_if(starts).alias("first"))
+    lower = counts.where(F.col("word") == F.lower("word")).select(
+        F.col("word").alias("_lower"), (F.col("inside") + F.col("first")).alias("common"))
+    capitalized = counts.where(_tag(F.col("word"), F.lit(",")).isin(*PROPER_NOUN_TAGS))
+    judged = capitalized.join(lower, F.lower("word") == F.col("_lower"), "left")
+    at_start = F.when(F.col("inside") > F.coalesce("common", F.lit(0)), F.col("first")).otherwise(0)
+    return judged.select("word", (F.col("inside") + at_start).alias("count")).where(F.col("count") > 0)
 
 
 def annotate_with(df: DataFrame, col: str, tagger: Callable[[str], Iterable[tuple[str, str]]],

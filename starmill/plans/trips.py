@@ -7,14 +7,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from starmill.functions.time import epoch
 from starmill.operators.quality import require_rows
 from starmill.operators.windows import running_sum_rows
-from starmill.session import run_folder
+from starmill.session import run_database
 from starmill.sources.tables import read_table
-from starmill.sources.writers import VERSION, read_current, write_parquet, write_partitioned, written_counts
+from starmill.sources.writers import replace_partitions, replace_table, written_counts
 
 
 def station_traffic(trips: DataFrame) -> DataFrame:
@@ -123,19 +122,18 @@ def trips_with_cities(trips: DataFrame, stations: DataFrame) -> DataFrame:
                  .select("trip_id", "start_time", "from_station_id", "from_city", "to_station_id", "to_city"))
 
 
-def write_rider_cohorts(spark: SparkSession, trips: DataFrame, out: str) -> DataFrame:
+def write_rider_cohorts(trips: DataFrame, database: str) -> DataFrame:
     """Write older and younger riders as two tables; return both stacked."""
     cohorts = rider_cohorts(trips)
-    older = write_parquet(cohorts.where(F.col("cohort") == OLDER), f"{out}/older_riders")
-    younger = write_parquet(cohorts.where(F.col("cohort") == YOUNGER), f"{out}/younger_riders")
-    return read_current(spark, older).unionByName(read_current(spark, younger))
+    older = replace_table(cohorts.where(F.col("cohort") == OLDER), f"{database}.older_riders")
+    return older.unionByName(replace_table(cohorts.where(F.col("cohort") == YOUNGER), f"{database}.younger_riders"))
 
 
-def trip_marts_load(spark: SparkSession, trips: DataFrame, stations: DataFrame, out: str) -> DataFrame:
+def trip_marts_load(spark: SparkSession, trips: DataFrame, stations: DataFrame, database: str) -> DataFrame:
     """Load trips and stations, fail if either is empty, then replace the
     per-bike duration facts and station traffic marts. Returns the row
     count of each written table."""
-    store = lambda df, name: read_current(spark, write_parquet(df, f"{out}/{name}"))
+    store = lambda df, name: replace_table(df, f"{database}.{name}")
     loaded = {"trips": store(trips, "trips"), "stations": store(stations, "stations")}
     require_rows(loaded)
     loaded["bike_duration_facts"] = store(bike_duration_facts(loaded["trips"]), "bike_duration_facts")
@@ -149,8 +147,7 @@ def months_between_labels(start_month: str, end_month: str) -> tuple[int, int]:
     return sy * 12 + sm - 1, ey * 12 + em - 1
 
 
-def backfill_months(spark: SparkSession, trips: DataFrame, out: str, start_month: str,
-                    end_month: str) -> DataFrame:
+def backfill_months(trips: DataFrame, table: str, start_month: str, end_month: str) -> DataFrame:
     """Load the trips whose start time falls in ``start_month`` ..
     ``end_month`` (inclusive, ``YYYY-MM``) into a table partitioned by year
     and month. Only the months in range are replaced, so a rerun or an
@@ -161,14 +158,9 @@ def backfill_months(spark: SparkSession, trips: DataFrame, out: str, start_month
     rows = (trips.where((F.col("start_time") >= first_day(lo)) & (F.col("start_time") < first_day(hi + 1)))
                  .withColumn("year", F.year("start_time").cast("int"))
                  .withColumn("month", F.month("start_time").cast("int")))
-    # One row without a trip per month, so that a month whose trips are gone is replaced too.
-    months = spark.createDataFrame([(i // 12, i % 12 + 1) for i in range(lo, hi + 1)], "year int, month int")
-    rows = rows.unionByName(months, allowMissingColumns=True)
-    write_partitioned(rows, out, ["year", "month"], replace_partitions=True)
-    schema = StructType([*trips.schema.fields, StructField("year", IntegerType()),
-                         StructField("month", IntegerType()), StructField(VERSION, StringType())])
-    stored = read_current(spark, out, ["year", "month"], schema=schema)
-    return stored.where((F.col("year") * 12 + F.col("month") - 1).between(lo, hi) & F.col("start_time").isNotNull())
+    months = [(i // 12, i % 12 + 1) for i in range(lo, hi + 1)]
+    stored = replace_partitions(rows, table, ["year", "month"], covered=months)
+    return stored.where((F.col("year") * 12 + F.col("month") - 1).between(lo, hi))
 
 
 # ---------------------------------------------------------------------- jobs
@@ -191,7 +183,7 @@ def run_station_daily_flows(spark, source_dir):
 
 
 def run_rider_cohorts(spark, source_dir):
-    return write_rider_cohorts(spark, _trips(spark, source_dir), run_folder(spark, "rider_cohorts"))
+    return write_rider_cohorts(_trips(spark, source_dir), run_database(spark, "rider_cohorts"))
 
 
 def run_cohort_extremes(spark, source_dir):
@@ -222,13 +214,12 @@ def run_peak_trips_underway(spark, source_dir):
 
 def run_trip_marts_load(spark, source_dir):
     return trip_marts_load(spark, _trips(spark, source_dir), read_table(spark, source_dir, "bike_stations"),
-                           run_folder(spark, "trip_marts"))
+                           run_database(spark, "trip_marts"))
 
 
 def run_trips_monthly_backfill(spark, source_dir):
     """Load the trips of June to August 2018 into a month-partitioned table, repeatably."""
-    return backfill_months(spark, _trips(spark, source_dir), run_folder(spark, "trips_by_month"),
-                           BACKFILL_START, BACKFILL_END)
+    return backfill_months(_trips(spark, source_dir), f"{run_database(spark, 'trips_by_month')}.trips", BACKFILL_START, BACKFILL_END)
 
 
 # ------------------------------------------------------------ reference SQL

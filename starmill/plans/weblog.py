@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions.time import epoch
 from starmill.operators.ranking import top_k
+from starmill.session import run_database
 from starmill.sources.tables import read_table
+from starmill.sources.writers import replace_table
 
 # host identd user [dd/MMM/yyyy:HH:mm:ss +hhmm] "METHOD path[ PROTOCOL]" status size
 ACCESS_LINE = (r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] '
@@ -127,8 +129,8 @@ def _parsed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_access_log_parse(spark, source_dir):
-    """Parse every access-log line into typed fields, flagging and counting lines that do not parse."""
-    parsed = _parsed(spark, source_dir)
+    """Parse every access-log line into a table of typed fields, flagging and counting lines that do not parse."""
+    parsed = replace_table(_parsed(spark, source_dir), f"{run_database(spark, 'access_log')}.requests")
     print(f"{malformed_count(parsed).first()[0]} malformed lines")
     return parsed
 

@@ -67,3 +67,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/starmill-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def run_database(spark: SparkSession, job: str) -> str:
+    """A new database for the tables of one run of ``job``, its files in the run's
+    own folder."""
+    name = f"{job}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{run_folder(spark, job)}'")
+    return name

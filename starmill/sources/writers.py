@@ -1,194 +1,130 @@
-"""Writers: Parquet (plain, partitioned, clustered), CSV, and row counts of
-what was written."""
+"""Writers: tables of the catalog (plain, partitioned, clustered), CSV, and row
+counts of what was written.
+
+Every write puts its files into a new folder and then lets the table's name stand
+for them. So a rerun replaces a table, a run that breaks off changes nothing, a
+plain read of the table gives exactly its current rows, and no file is ever removed.
+Only external tables are replaced: dropping a managed one would delete its data.
+"""
 
 from __future__ import annotations
 
-import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
 # A CSV field holding this marker is read back as NULL, which keeps NULL and
 # the empty string apart through a CSV round trip.
 CSV_NULL_MARKER = "\\N"
 
 
-# Each write of a replaceable table goes to a new folder ``_version=<v>``
-# under the table's path and is then recorded in a commit log; versions sort
-# by creation time. Readers take the newest committed version, so a rerun
-# replaces the table without deleting anything.
-VERSION = "_version"
-
-
-def new_version() -> str:
-    return f"v{time.time_ns():020d}{uuid.uuid4().hex[:6]}"
+def new_folder(spark: SparkSession, table: str) -> str:
+    """A folder for new files of ``table``, in the folder of its database."""
+    database, _, name = table.rpartition(".")
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
 
 
-def version_path(path: str, version: str) -> str:
-    return f"{path.rstrip('/')}/{VERSION}={version}"
-
-
-def _commit(spark: SparkSession, path: str, version: str) -> None:
-    """Record ``version`` as complete. The log lives in ``<path>/_versions``,
-    which table reads skip (hidden folder); a version counts only once its
-    row is written, after all of its data."""
-    spark.createDataFrame([(True,)], "committed BOOLEAN").write.mode("errorifexists").parquet(
-        f"{path.rstrip('/')}/_versions/version={version}")
+def forget_table(spark: SparkSession, table: str) -> None:
+    """Drop the external table ``table`` if there is one; its files stay."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {table}")
 
 
-def _committed(spark: SparkSession, path: str) -> list[str]:
-    try:
-        log = spark.read.parquet(f"{path.rstrip('/')}/_versions")
-    except AnalysisException:
-        return []
-    return [r["version"] for r in log.select("version").distinct().collect()]
+def point_table(spark: SparkSession, table: str, path: str, columns: StructType, source: str = "parquet",
+                **options: str) -> DataFrame:
+    """Let ``table`` stand for the files at ``path`` from now on."""
+    forget_table(spark, table)
+    return spark.catalog.createTable(table, path=path, source=source, schema=columns, **options)
 
 
-def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> str:
-    """Write ``df`` as the new current version of the Parquet table at
-    ``path``. Earlier versions stay on disk and are no longer read; no
-    existing file is replaced or removed."""
-    version = new_version()
-    df.write.mode("errorifexists").option("compression", compression).parquet(version_path(path, version))
-    _commit(df.sparkSession, path, version)
-    return path
+def _replace(df: DataFrame, table: str, partition_by: Sequence[str] = (), buckets: int = 0, bucket_by: Sequence[str] = (),
+             sort_by: Sequence[str] = ()) -> DataFrame:
+    spark, fresh = df.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+    writer = df.write.format("parquet").option("path", new_folder(spark, table))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if buckets:
+        writer = writer.bucketBy(buckets, *bucket_by)
+        writer = writer.sortBy(*sort_by) if sort_by else writer
+    writer.saveAsTable(fresh)
+    forget_table(spark, table)
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    return spark.table(table)
 
 
-def append_parquet(df: DataFrame, path: str) -> str:
-    """Append ``df`` to the current rows of the Parquet table at ``path``
-    (existing files stay)."""
-    committed = _committed(df.sparkSession, path)
-    df.write.mode("append").parquet(version_path(path, max(committed)) if committed else path)
-    return path
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Store ``df`` as the Parquet table ``table``, in place of its earlier rows."""
+    return _replace(df, table)
 
 
-def _latest(stored: DataFrame, keys: Sequence[str], committed: Sequence[str]) -> DataFrame:
-    """Rows of the newest committed version, per partition value when
-    ``keys`` are given (partition-replacing writes), else of the newest
-    version overall."""
-    done = stored.where(F.col(VERSION).isin(list(committed)))
-    if keys:
-        newest = done.groupBy(*keys).agg(F.max(VERSION).alias("_newest"))
-        cond = [done[k].eqNullSafe(newest[k]) for k in keys] + [done[VERSION] == newest["_newest"]]
-        return done.join(newest, cond, "left_semi").drop(VERSION)
-    return stored.where(F.col(VERSION) == max(committed)).drop(VERSION)
+def append_rows(df: DataFrame, table: str) -> DataFrame:
+    """Add ``df`` to the rows of ``table``, matching columns by name; the table is
+    created if it does not exist."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        return replace_table(df, table)
+    df.select(*spark.table(table).columns).write.insertInto(table)
+    return spark.table(table)
 
 
-def read_current(spark: SparkSession, path: str, partition_keys: Sequence[str] = (),
-                 fmt: str = "parquet", schema=None, **options) -> DataFrame:
-    """The current rows of a versioned table written by this module (or,
-    for a plain table without versions, its rows as they are).
+def replace_partitioned(df: DataFrame, table: str, partition_by: Sequence[str], many_small: bool = False) -> DataFrame:
+    """Store ``df`` partitioned by ``partition_by``, in place of the table's rows.
 
-    With ``partition_keys`` (tables written with ``replace_partitions``)
-    each partition value comes from the newest version that holds it;
-    otherwise the newest version is the whole table. The version filter is
-    a partition filter, so older versions are not read.
-    """
-    reader = spark.read.options(**options).format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    committed = _committed(spark, path)
-    if committed:
-        return _latest(reader.load(path), list(partition_keys), committed)
-    # No commit log: a plain table written some other way is read as it is,
-    # but a folder holding only uncommitted versions is not a table yet.
-    try:
-        plain = reader.load(path)
-    except AnalysisException as missing:
-        raise FileNotFoundError(f"no table at {path}") from missing
-    if any(f"/{VERSION}=" in f for f in plain.inputFiles()):
-        raise FileNotFoundError(f"no committed version of a table at {path}")
-    return plain
-
-
-def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], replace_partitions: bool = False,
-                      rows_per_file: int | None = None) -> str:
-    """Write ``df`` partitioned by ``cols`` as a new version of the table at
-    ``path``. With ``replace_partitions`` only the partition values present
-    in ``df`` are replaced (read it with ``read_current(path, cols)``);
-    otherwise the new version is the whole table.
-
-    By default rows are rebalanced on the partition columns: adaptive
-    execution coalesces small partitions and splits a very large partition
-    value over several tasks, in a single pass over ``df``.
-
-    With ``rows_per_file`` the rows of each partition value are first
-    counted (an extra pass over ``df``, so use it where ``df`` is cheap to
-    compute) and spread over ``ceil(rows / rows_per_file)`` buckets, written
-    by as many tasks as that takes: each small value gives one file, a
-    large one several files of bounded size. This suits layouts with many
-    small partition folders.
-    """
-    if rows_per_file:
-        spark = df.sparkSession
-        sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
-        sizes = sizes.select(*[F.col(c).alias(f"_p_{c}") for c in cols], "_rows")
-        cond = [df[c].eqNullSafe(sizes[f"_p_{c}"]) for c in cols]
-        sized = df.join(sizes, cond, "inner")
-        buckets = F.ceil(F.col("_rows") / F.lit(rows_per_file))
-        spread = F.pmod(F.xxhash64(*[df[c] for c in df.columns]), buckets)  # the same when a task is run again
-        files = sizes.agg(F.sum("_rows")).first()[0] or 0
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-files // rows_per_file))
-        shaped = sized.repartition(tasks, *[F.col(c) for c in cols], spread).select(*df.columns)
-    else:
-        shaped = df.hint("rebalance", *cols)
-    version = new_version()
-    shaped.write.mode("errorifexists").partitionBy(*cols).parquet(version_path(path, version))
-    _commit(df.sparkSession, path, version)
-    return path
-
-
-def write_clustered(df: DataFrame, table: str, path: str, buckets: int, dist: Sequence[str],
-                    sort: Sequence[str] = ()) -> str:
-    """Save a catalog table bucketed on ``dist`` and sorted on ``sort``, its
-    files in a new folder under ``path``.
-
-    Tables bucketed the same way on their join key are joined without a
-    shuffle; sorted files let Parquet statistics skip row groups. An
-    existing table of that name is replaced only if it is external (its
-    files are left in place); a managed table is refused, since dropping it
-    would delete its data.
+    Rows are rebalanced on the partition columns: adaptive execution puts small
+    partitions together and splits a very large one over several tasks. With
+    ``many_small`` partitions, where creating files takes the time, they are dealt
+    to all shuffle partitions instead, one file each.
     """
-    spark = df.sparkSession
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {table}")
-    writer = (df.write.mode("errorifexists").format("parquet")
-                .option("path", version_path(path, new_version())).bucketBy(buckets, *dist))
-    if sort:
-        writer = writer.sortBy(*sort)
-    writer.saveAsTable(table)
-    return table
-
-
-def point_table(spark: SparkSession, table: str, path: str, columns: StructType) -> DataFrame:
-    """Let the catalog table ``table`` read the Parquet files at ``path`` from
-    now on. Files that it read before stay where they are; a managed table is
-    refused, since dropping it would delete its data."""
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {table}")
-    return spark.catalog.createTable(table, path=path, source="parquet", schema=columns)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shaped = df.repartition(tasks, *partition_by) if many_small else df.hint("rebalance", *partition_by)
+    return _replace(shaped, table, partition_by)
 
 
-def write_query_table(df: DataFrame, table: str, path: str, buckets: int, bucket_by: str,
-                      sort: Sequence[str]) -> str:
-    """Save a keyed query table: a catalog table bucketed on ``bucket_by`` and
-    sorted inside each file, so a lookup opens only the files of the buckets
-    asked for and finds its rows side by side.
+def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str], covered: Iterable[Sequence] = ()) -> DataFrame:
+    """Replace the partitions of ``table`` that ``df`` has rows for; those listed in
+    ``covered`` are emptied if it has none. All other partitions stay untouched."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        return replace_partitioned(df, table, partition_by)
+    fresh = f"{table}_{uuid.uuid4().hex[:12]}"
+    replace_partitioned(df, fresh, partition_by)
+    # One row per partition written, such as year=2018/month=6.
+    written = [r[0] for r in spark.sql(f"SHOW PARTITIONS {fresh}").collect()]
+    folder = spark.sql(f"DESCRIBE FORMATTED {fresh}").where("col_name = 'Location'").first()["data_type"]
+    forget_table(spark, fresh)
+    spec = lambda values: "PARTITION (" + ", ".join(f"{c} = '{v}'" for c, v in zip(partition_by, values)) + ")"
+    new = {name: spec(part.split("=", 1)[1] for part in name.split("/")) for name in written}
+    old = dict.fromkeys([*new.values(), *map(spec, covered)])
+    if old:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(old)}")
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"{p} LOCATION '{folder}/{name}'" for name, p in new.items()))
+    return spark.table(table)
+
+
+def write_clustered(df: DataFrame, table: str, buckets: int, dist: Sequence[str], sort: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` bucketed on ``dist`` and sorted on ``sort``, in place of the
+    table's rows. Tables bucketed the same way on their join key are joined
+    without a shuffle; sorted files let Parquet statistics skip row groups."""
+    return _replace(df, table, buckets=buckets, bucket_by=dist, sort_by=sort)
+
+
+def write_query_table(df: DataFrame, table: str, buckets: int, bucket_by: str, sort: Sequence[str]) -> DataFrame:
+    """Store a keyed query table: bucketed on ``bucket_by`` and sorted inside each
+    file, so a lookup opens only the files of the buckets asked for and finds its
+    rows side by side.
 
     Rows are dealt to as many partitions as there are buckets, by the same
     hash: a bucket is one file, or several where adaptive execution splits a
     key that holds a large share of the rows.
     """
-    return write_clustered(df.hint("rebalance", buckets, bucket_by), table, path, buckets, [bucket_by], sort)
+    return write_clustered(df.hint("rebalance", buckets, bucket_by), table, buckets, [bucket_by], sort)
 
 
 # How CSV files are written and read back: quotes doubled, outer spaces kept.
@@ -219,22 +155,14 @@ def _text_values(df: DataFrame, changes: Sequence[tuple[str, str]]) -> DataFrame
     return df.select(*[changed(df[c]).alias(c) if kind == "string" else df[c] for c, kind in df.dtypes])
 
 
-def write_csv(df: DataFrame, path: str, quote_all: bool = True) -> str:
-    """CSV with a header, as a new version of the table at ``path``; every
-    field quoted when ``quote_all``. NULL, the empty string, line breaks and
-    outer spaces all survive, and each record is one line."""
-    version = new_version()
-    (csv_encoded(df).write.mode("errorifexists").options(**CSV_OPTIONS, quoteAll=str(quote_all).lower(), emptyValue='""')
-       .csv(version_path(path, version)))
-    _commit(df.sparkSession, path, version)
-    return path
-
-
-def read_csv_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back the current version of a CSV table written by
-    :func:`write_csv`, with a declared schema."""
-    return csv_decoded(read_current(spark, path, fmt="csv", schema=f"{schema}, {VERSION} STRING", **CSV_OPTIONS,
-                                    emptyValue="", mode="FAILFAST"))
+def write_csv(df: DataFrame, table: str, quote_all: bool = True) -> DataFrame:
+    """Write CSV files with a header, every field quoted when ``quote_all``, let
+    ``table`` stand for them, and return the rows read back with their declared
+    schema. NULL, the empty string, line breaks and outer spaces all survive, and
+    each record is one line."""
+    spark, folder = df.sparkSession, new_folder(df.sparkSession, table)
+    csv_encoded(df).write.options(**CSV_OPTIONS, quoteAll=str(quote_all).lower(), emptyValue='""').csv(folder)
+    return csv_decoded(point_table(spark, table, folder, df.schema, "csv", **CSV_OPTIONS, emptyValue="", mode="FAILFAST"))
 
 
 def written_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,13 +5,15 @@
   together make each row land exactly once across restarts.
 * :func:`hourly_plays` -- running play counts per UTC clock hour. There is
   no watermark, so rows however late still count in their own hour.
-* :func:`user_levels` -- a users table upserted every micro-batch; the
+* :func:`user_levels` -- a users table kept from the changes of every micro-batch; the
   newest level wins by event time, so late rows never override newer ones.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import to_bigint
@@ -20,7 +22,6 @@ from starmill.plans.music import plays, songplays_hashed
 from starmill.session import run_folder
 from starmill.sources.schemas import table_schema
 from starmill.sources.tables import read_table, table_path
-from starmill.streaming.versioned import current_table, upsert_batch
 
 HOURLY_PLAYS_DDL = "window_start TIMESTAMP_NTZ, plays BIGINT"
 USER_LEVELS_DDL = "user_id BIGINT, first_name STRING, last_name STRING, gender STRING, level STRING"
@@ -42,47 +43,66 @@ def activity_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(stream_path(path))
 
 
-def _run(writer, available_now: bool) -> None:
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+def _run(writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start the stream: load what is there and end, or go on once a minute."""
+    if not available_now:
+        return writer.trigger(processingTime="1 minute").start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()  # raises if the stream failed
+    return query
+
+
+def _append_updates(updates: DataFrame, batch_id: int, path: str) -> None:
+    """Store the rows that a micro-batch changed, marked with its number. A batch
+    that is run again adds the same rows once more, which changes nothing."""
+    updates.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(path)
+
+
+def newest_rows(spark: SparkSession, path: str, key: str, schema: str) -> DataFrame:
+    """The row of each key from the last micro-batch that changed it; no rows
+    before the first one has ended."""
+    try:
+        updates = spark.read.schema(f"{schema}, batch BIGINT").parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    columns = [c for c in updates.columns if c not in (key, "batch")]
+    newest = updates.groupBy(key).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+    return newest.select(key, "row.*")
 
 
 def incremental_play_load(spark: SparkSession, log_path: str, catalog: DataFrame, out: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> DataFrame:
+                          available_now: bool = True) -> DataFrame | StreamingQuery:
     """Stream activity rows into hashed play facts (stream-static left join
-    with the catalog) appended to Parquet at ``out``; returns the facts
-    table. Repeated input rows still give repeated facts."""
+    with the catalog) appended to Parquet at ``out``. Repeated input rows still
+    give repeated facts. Returns the facts table, or the running stream if it is
+    to go on (``available_now`` off)."""
     stream = activity_stream(spark, log_path, max_files_per_trigger)
     facts = songplays_hashed(stream, catalog)
     writer = (facts.writeStream.format("parquet").option("path", out)
                    .option("checkpointLocation", checkpoint).outputMode("append"))
-    _run(writer, available_now)
-    return spark.read.parquet(out)
+    query = _run(writer, available_now)
+    return spark.read.parquet(out) if available_now else query
 
 
 def hourly_plays(spark: SparkSession, log_path: str, out: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
-    """Running count of plays per UTC hour, kept in a keyed table at
-    ``out``; returns the current counts."""
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame | StreamingQuery:
+    """Running count of plays per UTC hour, each change kept at
+    ``out``; returns the current counts, or the running stream."""
     stream = activity_stream(spark, log_path, max_files_per_trigger)
     hour = F.floor(F.col("ts") / 3_600_000)
     counts = plays(stream).groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("plays"))
     updates = counts.select(utc_from_epoch_ms(F.col("hour") * 3_600_000).alias("window_start"), "plays")
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                     .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, out, ["window_start"])))
-    _run(writer, available_now)
-    return current_table(spark, out, HOURLY_PLAYS_DDL)
+                     .foreachBatch(lambda df, batch_id: _append_updates(df, batch_id, out)))
+    query = _run(writer, available_now)
+    return newest_rows(spark, out, "window_start", HOURLY_PLAYS_DDL) if available_now else query
 
 
 def user_levels(spark: SparkSession, log_path: str, out: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
+                max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame | StreamingQuery:
     """Users table kept current from the stream: level of the latest play
-    (``paid`` wins a tie), other attributes from the earliest play."""
+    (``paid`` wins a tie), other attributes from the earliest play. Returns the table, or the running stream."""
     stream = activity_stream(spark, log_path, max_files_per_trigger)
     p = plays(stream).withColumn("user_id", to_bigint("userId")).where(F.col("user_id").isNotNull())
     users = p.groupBy("user_id").agg(
@@ -92,9 +112,9 @@ def user_levels(spark: SparkSession, log_path: str, out: str, checkpoint: str,
                            F.col("first.lastName").alias("last_name"), F.col("first.gender").alias("gender"),
                            F.col("latest.level").alias("level"))
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                     .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, out, ["user_id"])))
-    _run(writer, available_now)
-    return current_table(spark, out, USER_LEVELS_DDL)
+                     .foreachBatch(lambda df, batch_id: _append_updates(df, batch_id, out)))
+    query = _run(writer, available_now)
+    return newest_rows(spark, out, "user_id", USER_LEVELS_DDL) if available_now else query
 
 
 # ---------------------------------------------------------------------- jobs

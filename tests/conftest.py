@@ -1,5 +1,6 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -43,3 +44,11 @@ def sf0001() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="starmill-test-")
+
+
+@pytest.fixture()
+def database(spark, scratch) -> str:
+    """A new database whose files lie in the test's scratch folder."""
+    name = f"test_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch}/{name}'")
+    return name

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions import keys, nested, time as tm, user
 from starmill.operators import basic, loads
+from starmill.sources.writers import append_rows
 
 
 def test_filters_and_projection(spark):
@@ -62,7 +63,7 @@ def test_sql_with_bound_parameters(spark):
 
 def test_table_maintenance(spark, scratch):
     names = loads.reset_tables(spark, "starmill_test", {"albums": "id BIGINT, name STRING"}, scratch)
-    loads.append_rows(names[0], spark.createDataFrame([("a", 1), ("a", 1)], "name STRING, id BIGINT"))
+    append_rows(spark.createDataFrame([("a", 1), ("a", 1)], "name STRING, id BIGINT"), names[0])
     assert spark.table(names[0]).count() == 2
     loads.reset_tables(spark, "starmill_test", {"albums": "id BIGINT, name STRING"}, scratch)
     assert spark.table(names[0]).count() == 0
@@ -117,17 +118,3 @@ def test_user_functions_run_in_batches(spark):
     assert spark.sql("SELECT sum(starmill_len(v)) FROM letters").first()[0] == 2
     recs = user.map_records(df, lambda v: {"first": v[:1]} if v != "b" else None, "v", "m")
     assert {r.v: r.m for r in recs.collect()} == {"a": {"first": "a"}, "b": None}
-
-
-def test_replace_table_keeps_old_files_and_refuses_managed_tables(spark, scratch):
-    import glob
-
-    import pytest
-    df = spark.createDataFrame([(1,), (2,)], "x INT")
-    loads.replace_table_as(df, "starmill_replaced", f"{scratch}/tables")
-    loads.replace_table_as(df.limit(1), "starmill_replaced", f"{scratch}/tables")
-    assert spark.table("starmill_replaced").count() == 1
-    assert len(glob.glob(f"{scratch}/tables/*")) == 2
-    df.write.saveAsTable("starmill_managed")
-    with pytest.raises(ValueError):
-        loads.replace_table_as(df, "starmill_managed", f"{scratch}/tables")

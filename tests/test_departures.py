@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.functions.time import parse_timestamp
-from starmill.operators.loads import load_dimension
 from starmill.operators.quality import EmptyTableError, require_rows
 from starmill.plans import clickstream, events, rental, shop, trips
-from starmill.sources.writers import read_csv_written, read_current, write_csv
+from starmill.sources.writers import append_rows, replace_table, write_csv
 
 
 def test_actor_names_come_from_one_row(spark):
@@ -27,19 +26,18 @@ def test_big_spenders_without_a_customer_row_stay(spark):
     assert got == {("Ann", "pen", True, 5.0), (None, None, None, 5.0)}
 
 
-def test_backfill_replaces_a_month_that_became_empty(spark, scratch):
+def test_backfill_replaces_a_month_that_became_empty(spark, database):
     day = lambda month: dt.datetime(2018, month, 3, 12)
     all_trips = spark.createDataFrame([(1, day(6)), (2, day(7)), (3, day(9))], "trip_id int, start_time timestamp_ntz")
-    first = trips.backfill_months(spark, all_trips, f"{scratch}/t", "2018-06", "2018-07")
+    first = trips.backfill_months(all_trips, f"{database}.t", "2018-06", "2018-07")
     assert {r["trip_id"] for r in first.collect()} == {1, 2}
-    again = trips.backfill_months(spark, all_trips.where("trip_id <> 2"), f"{scratch}/t", "2018-06", "2018-07")
+    again = trips.backfill_months(all_trips.where("trip_id <> 2"), f"{database}.t", "2018-06", "2018-07")
     assert {r["trip_id"] for r in again.collect()} == {1}
 
 
-def test_csv_keeps_text_that_looks_like_null(spark, scratch):
-    rows = [("\\N",), (None,), ("",), ("\\",), ("a\\N",), ("\\\\N",)]
-    write_csv(spark.createDataFrame(rows, "x string"), f"{scratch}/c")
-    got = read_csv_written(spark, f"{scratch}/c", "x string").select("x").collect()
+def test_csv_keeps_text_that_looks_like_null(spark, database):
+    rows = [("\\N",), (None,), ("",), ("\\",), ("a\\N",), ("\\\\N",), ("\\s\\n\n\r\\",)]
+    got = write_csv(spark.createDataFrame(rows, "x string"), f"{database}.c").collect()
     assert sorted(map(str, (r["x"] for r in got))) == sorted(str(x) for (x,) in rows)
 
 
@@ -65,10 +63,10 @@ def test_daily_listeners_are_exact_for_small_days(spark):
     assert [r["listeners"] for r in clickstream.approx_daily_listeners(log).collect()] == [1700]
 
 
-def test_rows_appended_after_a_replace_stay(spark, scratch):
-    for replace in (False, True, False):
-        load_dimension(spark.range(2), f"{scratch}/d", replace=replace)
-    assert read_current(spark, f"{scratch}/d").count() == 4
+def test_rows_appended_after_a_replace_stay(spark, database):
+    for write in (append_rows, replace_table, append_rows):
+        stored = write(spark.range(2), f"{database}.d")
+    assert stored.count() == 4
 
 
 def test_trips_to_an_unknown_station_keep_their_row(spark):
@@ -79,14 +77,14 @@ def test_trips_to_an_unknown_station_keep_their_row(spark):
     assert got == {(1, "Oslo", "Rome"), (2, "Rome", None)}
 
 
-def test_raw_json_lines_are_staged_without_changes(spark, scratch):
+def test_raw_json_lines_are_staged_without_changes(spark, scratch, database):
     # Made-up log lines: quotes, a line break, an empty text, a user id that is no number, and an event without a page.
     lines = ['{"ts": 1000, "sessionId": 7, "page": "Home", "song": "a \\"b\\"\\n\\\\N", "artist": "", "userId": "x", "length": 277.89016}',
              '{"ts": 2000, "sessionId": 7, "userId": "12"}']
     spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/log/2018/11")
     spark.createDataFrame([("S1", 0)], "song_id string, year bigint").write.json(f"{scratch}/songs/a")
-    staged, songs = events.load_raw_json(spark, f"{scratch}/log/2018/11", f"{scratch}/songs", f"{scratch}/out")
+    staged, songs = events.load_raw_json(spark, f"{scratch}/log/2018/11", f"{scratch}/songs", database)
     (event,) = staged.collect()
     assert (event["song"], event["artist"], event["user_id"], event["length"], event["level"]) == ('a "b"\n\\N', "", None, 277.89016, None)
     assert [(r["song_id"], r["year"], r["title"]) for r in songs.collect()] == [("S1", 0, None)]
-    assert read_current(spark, f"{scratch}/out/quarantine_events").count() == 1
+    assert spark.table(f"{database}.quarantine_events").count() == 1

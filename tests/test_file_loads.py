@@ -18,24 +18,24 @@ def _write(path, text):
         f.write(text)
 
 
-def test_malformed_lines_are_set_aside(spark, scratch):
+def test_malformed_lines_are_set_aside(spark, scratch, database):
     schema = StructType.fromDDL("id bigint, amount decimal(5,2), paid timestamp_ntz")
     header = "id;amount;paid\n"
     _write(f"{scratch}/in/2021-03.csv", header + "1;2.50;2021-03-01 10:00:00.123456\n2;;\n3\n4;n/a;2021-03-01 10:00:00\n5;1.00;2021-03-01;more\n")
     _write(f"{scratch}/in/2021-04.csv", header + "x;1.00;2021-04-01 00:00:00\n")
-    load = lambda: file_loads.load_delimited(spark, f"{scratch}/in", schema, f"{scratch}/out", "paid_test", "paid_test_lines")
+    load = lambda: file_loads.load_delimited(spark, f"{scratch}/in", schema, f"{database}.paid", f"{database}.lines")
     good, bad = load()
     assert {tuple(r)[:3] for r in good.collect()} == {(1, Decimal("2.50"), dt.datetime(2021, 3, 1, 10, 0, 0, 123456)), (2, None, None)}
     assert {(r.line, r.source_file[-11:]) for r in bad.collect()} == {
         ("3", "2021-03.csv"), ("4;n/a;2021-03-01 10:00:00", "2021-03.csv"), ("5;1.00;2021-03-01;more", "2021-03.csv"),
         ("x;1.00;2021-04-01 00:00:00", "2021-04.csv")}
     load()
-    assert (spark.table("paid_test").count(), spark.table("paid_test_lines").count()) == (2, 4)
+    assert (spark.table(f"{database}.paid").count(), spark.table(f"{database}.lines").count()) == (2, 4)
 
 
-def test_a_load_without_malformed_lines(spark, scratch):
+def test_a_load_without_malformed_lines(spark, scratch, database):
     _write(f"{scratch}/in/a.csv", "id\n1\n2\n")
-    good, bad = file_loads.load_delimited(spark, f"{scratch}/in", StructType.fromDDL("id int"), f"{scratch}/out", "clean_test", "clean_test_lines")
+    good, bad = file_loads.load_delimited(spark, f"{scratch}/in", StructType.fromDDL("id int"), f"{database}.clean", f"{database}.lines")
     assert (good.count(), bad.count()) == (2, 0)
 
 

@@ -11,15 +11,15 @@ from starmill.operators.quality import EmptyTableError, schema_rows
 from starmill.plans import events, music_loads, olap, quality_reports, rental, text, trips, weblog
 from starmill.sources.schemas import table_schema
 from starmill.sources.tables import read_table
-from starmill.sources.writers import read_csv_written, read_current, write_csv
+from starmill.sources.writers import write_csv
 from tests.oracle import assert_same_rows, rows_of_spark
 
 
-def test_csv_round_trip_keeps_every_value(spark, scratch):
+def test_csv_round_trip_keeps_every_value(spark, database):
     # Made-up values: commas, quotes, line breaks, blanks, NULL and non-ASCII text.
     rows = [("a, b", 'say "hi"', "x"), ("", None, "  padded  "), ("line\nbreak", "Zoë, ÅÄÖ", None)]
     df = spark.createDataFrame(rows, "p STRING, q STRING, r STRING")
-    back = read_csv_written(spark, write_csv(df, f"{scratch}/csv"), "p STRING, q STRING, r STRING")
+    back = write_csv(df, f"{database}.csv")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
@@ -32,48 +32,48 @@ def _event(ts, session=1, page="NextSong", user="5", artist="A"):
             "Song", 200, ts, "agent", user)
 
 
-def test_event_staging_quarantines_untyped_rows(spark, scratch):
+def test_event_staging_quarantines_untyped_rows(spark, database):
     # Made-up events: one with no timestamp, one with no session, one with a non-numeric user.
     log = _log_rows(spark, [_event(1000), _event(None), _event(2000, session=None), _event(3000, user="x1")])
-    staged, counts = events.load_event_staging(spark, log, f"{scratch}/stage")
+    staged, counts = events.load_event_staging(log, database)
     assert counts == {"staged": 2, "quarantined": 2}
     by_ts = {r["ts"]: r for r in staged.collect()}
-    again, counts2 = events.load_event_staging(spark, log, f"{scratch}/stage")
+    again, counts2 = events.load_event_staging(log, database)
     assert counts2 == counts and again.count() == 2
     assert by_ts[3000]["user_id"] is None and by_ts[1000]["user_id"] == 5
     assert by_ts[1000]["event_time"] == dt.datetime(1970, 1, 1, 0, 0, 1)
 
 
-def test_event_query_tables_rerun_gives_same_counts(spark, sf0001, scratch):
+def test_event_query_tables_rerun_gives_same_counts(spark, sf0001, database):
     log = read_table(spark, sf0001, "activity_log")
-    first = sorted(events.load_event_query_tables(spark, log, f"{scratch}/q", "rerun_test").collect())
-    second = sorted(events.load_event_query_tables(spark, log, f"{scratch}/q", "rerun_test").collect())
+    first = sorted(events.load_event_query_tables(spark, log, database).collect())
+    second = sorted(events.load_event_query_tables(spark, log, database).collect())
     assert first == second
 
 
 @pytest.mark.parametrize("load", [music_loads.lake_star_load, music_loads.upsert_star_load,
                                   music_loads.warehouse_star_load])
-def test_star_load_rerun_gives_same_counts(spark, sf0001, scratch, load):
+def test_star_load_rerun_gives_same_counts(spark, sf0001, database, load):
     catalog, log = read_table(spark, sf0001, "song_catalog"), read_table(spark, sf0001, "activity_log")
-    first = sorted(load(spark, catalog, log, f"{scratch}/star").collect())
-    second = sorted(load(spark, catalog, log, f"{scratch}/star").collect())
+    first = sorted(load(spark, catalog, log, database).collect())
+    second = sorted(load(spark, catalog, log, database).collect())
     assert first == second and all(n > 0 for _, n in first)
 
 
-def test_hourly_star_load_fails_on_empty_table(spark, sf0001, scratch):
+def test_hourly_star_load_fails_on_empty_table(spark, sf0001, database):
     catalog = read_table(spark, sf0001, "song_catalog").limit(0)
     log = read_table(spark, sf0001, "activity_log")
     with pytest.raises(EmptyTableError):
-        music_loads.hourly_star_load(spark, catalog, log, f"{scratch}/hourly")
+        music_loads.hourly_star_load(spark, catalog, log, database)
 
 
-def test_backfill_replaces_only_its_months(spark, sf001, scratch):
+def test_backfill_replaces_only_its_months(spark, sf001, database):
     all_trips = read_table(spark, sf001, "bike_trips")
-    out = f"{scratch}/trips"
-    trips.backfill_months(spark, all_trips, out, "2018-06", "2018-08")
-    trips.backfill_months(spark, all_trips, out, "2018-08", "2018-09")
-    again = trips.backfill_months(spark, all_trips, out, "2018-06", "2018-09")
-    stored = read_current(spark, out, ["year", "month"])
+    out = f"{database}.trips"
+    trips.backfill_months(all_trips, out, "2018-06", "2018-08")
+    trips.backfill_months(all_trips, out, "2018-08", "2018-09")
+    again = trips.backfill_months(all_trips, out, "2018-06", "2018-09")
+    stored = spark.table(out)
     expected = all_trips.where(F.col("start_time").between(dt.datetime(2018, 6, 1), dt.datetime(2018, 9, 30, 23, 59, 59, 999999)))
     assert stored.count() == expected.count() == again.count()
     assert stored.select("year", "month").distinct().count() == 4
@@ -95,10 +95,10 @@ def test_rewards_report_rejects_zero_thresholds(spark, sf0001):
         rental.rewards_report(payment, renter, min_amount=0)
 
 
-def test_rental_star_keys_all_resolve(spark, sf001, scratch):
+def test_rental_star_keys_all_resolve(spark, sf001, database):
     names = ("payment", "rental", "inventory", "film", "renter", "rental_store")
     tables = {n: read_table(spark, sf001, n) for n in names}
-    counts = dict(rental.rental_star_load(spark, tables, f"{scratch}/star").collect())
+    counts = dict(rental.rental_star_load(spark, tables, database).collect())
     assert counts["fact_sales"] > 0 and counts["dim_store"] == tables["rental_store"].count()
 
 
@@ -138,10 +138,20 @@ def test_proper_nouns_follow_capitalization_rules(spark):
     assert dict(text.proper_noun_counts_in_text(docs).collect()) == counts
 
 
-def test_both_proper_noun_paths_agree(spark, sf001):
+def test_names_at_the_start_of_a_sentence_are_found(spark):
+    # Made-up sentences; the names in them, tagged by hand, are Oslo, Ann, Rome and the month of May.
+    sentences = ["Oslo is cold. The boats leave Oslo at dawn.", "Ann met Ann's brother. Boats wait! Often the boats leave.",
+                 "In Rome it rains in May. It rains in Rome. May we go? We may.", None, ""]
+    docs = spark.createDataFrame([(s,) for s in sentences], "text string")
+    assert dict(text.proper_noun_counts_in_text(docs).collect()) == {"Oslo": 2, "Ann's": 1, "Rome": 2, "May": 1}
+
+
+def test_counting_finds_every_name_that_tagging_finds(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     fast = rows_of_spark(text.proper_noun_counts_in_text(docs))
-    assert_same_rows(fast, rows_of_spark(text.proper_noun_counts(text.annotate_tokens(docs))))
+    tagged = dict(text.proper_noun_counts(text.annotate_tokens(docs)).collect())
+    found = dict(fast)
+    assert set(found) == set(tagged) and all(found[word] >= n for word, n in tagged.items())
     assert len(fast) > 0
 
 
@@ -181,11 +191,11 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
     assert_same_rows(few, many)
 
 
-def test_query_table_lookups(spark, sf0001, scratch):
+def test_query_table_lookups(spark, sf0001, database):
     log = read_table(spark, sf0001, "activity_log")
-    first = events.load_event_query_tables(spark, log, f"{scratch}/q", "lookup_test").collect()
-    assert events.load_event_query_tables(spark, log, f"{scratch}/q", "lookup_test").collect() == first
-    sessions, users, listeners = (spark.table(f"lookup_test_{name}") for name in events.QUERY_TABLE_LAYOUT)
+    first = events.load_event_query_tables(spark, log, database).collect()
+    assert events.load_event_query_tables(spark, log, database).collect() == first
+    sessions, users, listeners = (spark.table(f"{database}.{name}") for name in events.QUERY_TABLE_LAYOUT)
     some = users.orderBy("user_id", "session_id", "item_in_session").first()
     playlist = events.session_playlist(users, some.user_id, some.session_id).collect()
     assert playlist[0].song == some.song

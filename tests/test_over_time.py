@@ -123,15 +123,15 @@ def test_trips_underway_over_midnight(spark):
     assert got == {(day(1), 1, at(1, 10)), (day(2), 1, at(2)), (day(3), 2, at(3, 11)), (day(5), 1, at(5))}
 
 
-def test_session_lookups_open_only_the_buckets_of_their_sessions(spark, scratch):
+def test_session_lookups_open_only_the_buckets_of_their_sessions(spark, scratch, database):
     played = [(s, i, f"artist {s}", f"song {i}", 1.5) for s in range(40) for i in (2, 1)]
-    table = events.store_query_table(spark, "session_songs", spark.createDataFrame(
-        played, "session_id bigint, item_in_session bigint, artist string, song string, length float"), scratch, "lookup_buckets", 80)
+    table = events.store_query_table("session_songs", spark.createDataFrame(
+        played, "session_id bigint, item_in_session bigint, artist string, song string, length float"), database, 80)
     got = lambda keys: [(r.session_id, r.item_in_session) for r in events.session_lookups(table, keys).collect()]
     assert got([(9, None), (3, 2), (9, 1), (3, 7), (99, None)]) == [(3, 2), (9, 1), (9, 2)] and got([]) == []
     # Every file that cannot hold session 3 is damaged on purpose: the lookup still works, a full read does not.
     bucket = spark.range(1).select(F.pmod(F.hash(F.lit(3).cast("bigint")), F.lit(events.LEAST_BUCKETS))).first()[0]
-    for file in glob.glob(f"{scratch}/session_songs/*/*.parquet"):
+    for file in glob.glob(f"{scratch}/{database}/session_songs/*/*.parquet"):
         if f"_{bucket:05d}." not in file:
             open(file, "r+b").write(b"damaged" * 9)
     assert got([(3, None)]) == [(3, 1), (3, 2)]

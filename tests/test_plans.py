@@ -39,9 +39,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "LessThanOrEqual(payment_date," in plan
 
 
-def test_backfill_read_prunes_partitions(spark, sf0001, scratch):
+def test_backfill_read_prunes_partitions(spark, sf0001, database):
     from starmill.sources.tables import read_table
-    result = trips.backfill_months(spark, read_table(spark, sf0001, "bike_trips"), f"{scratch}/t", "2018-06", "2018-07")
+    result = trips.backfill_months(read_table(spark, sf0001, "bike_trips"), f"{database}.t", "2018-06", "2018-07")
     plan = _plan(result)
     assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.sources import readers
-from starmill.sources.writers import read_current, write_clustered, write_partitioned
+from starmill.sources.writers import append_rows, replace_partitioned, replace_partitions, replace_table, write_clustered
 
 
 def _write(path, text, opener=open):
@@ -83,66 +83,59 @@ def test_manifest_and_period(spark, scratch):
     assert [r.month for r in feb.collect()] == [2]
 
 
-def test_partitioned_and_clustered_writes(spark, scratch):
+def test_partitioned_and_clustered_writes(spark, database):
     df = spark.createDataFrame([(2018, 1, "a"), (2018, 1, "b"), (2018, 2, "c"), (2019, 1, "d")],
                                "year INT, month INT, v STRING")
-    write_partitioned(df, f"{scratch}/p", ["year", "month"], replace_partitions=True)
-    back = read_current(spark, f"{scratch}/p", ["year", "month"])
-    assert back.count() == 4
-    assert back.where("year = 2018 AND month = 1").count() == 2
-    # Replacing one partition leaves the others; the earlier files stay on disk.
-    write_partitioned(df.where("month = 2").withColumn("v", F.lit("z")), f"{scratch}/p", ["year", "month"],
-                      replace_partitions=True)
-    assert sorted(r.v for r in read_current(spark, f"{scratch}/p", ["year", "month"]).collect()) == [
-        "a", "b", "d", "z"]
-    assert spark.read.parquet(f"{scratch}/p").count() == 5
+    table, months = f"{database}.p", ["year", "month"]
+    now = lambda: sorted(r.v for r in spark.table(table).collect())
+    assert replace_partitions(df, table, months).where("year = 2018 AND month = 1").count() == 2
+    # Replacing one partition leaves the others; one that is covered but has no rows is emptied.
+    replace_partitions(df.where("month = 2").withColumn("v", F.lit("z")), table, months, covered=[(2019, 1), (2020, 7)])
+    assert now() == ["a", "b", "z"]
+    replace_partitions(df.where("false"), table, months, covered=[(2018, 1)])
+    assert now() == ["z"]
     # A whole-table write replaces every partition.
-    write_partitioned(df.where("year = 2019"), f"{scratch}/p", ["year", "month"])
-    assert [r.v for r in read_current(spark, f"{scratch}/p").collect()] == ["d"]
-    write_clustered(df, "starmill_clustered_test", f"{scratch}/c", 4, ["v"], ["year"])
-    write_clustered(df.limit(1), "starmill_clustered_test", f"{scratch}/c", 4, ["v"], ["year"])
-    assert spark.table("starmill_clustered_test").count() == 1
+    replace_partitioned(df.where("year = 2019"), table, months)
+    assert now() == ["d"]
+    for rows in (df, df.limit(1)):
+        write_clustered(rows, f"{database}.c", 4, ["v"], ["year"])
+    assert spark.table(f"{database}.c").count() == 1
 
 
-def test_versioned_writes_never_overwrite(spark, scratch):
+def test_replaced_files_are_never_removed(spark, database, scratch):
     import glob
-    from starmill.sources.writers import write_parquet
-    first = spark.createDataFrame([(1,)], "x INT")
-    write_parquet(first, f"{scratch}/t")
-    write_parquet(spark.createDataFrame([(2,), (3,)], "x INT"), f"{scratch}/t")
-    assert sorted(r.x for r in read_current(spark, f"{scratch}/t").collect()) == [2, 3]
-    assert len(glob.glob(f"{scratch}/t/_version=*")) == 2
+    first = replace_table(spark.createDataFrame([(1,)], "x INT"), f"{database}.t")
+    replace_table(spark.createDataFrame([(2,), (3,)], "x INT"), f"{database}.t")
+    assert sorted(r.x for r in spark.table(f"{database}.t").collect()) == [2, 3]
+    assert len(glob.glob(f"{scratch}/{database}/t/*/_SUCCESS")) == 2 and [r.x for r in first.collect()] == [1]
 
 
-def test_sized_partitioned_write_splits_a_hot_value(spark, scratch):
+def test_a_failed_replacement_changes_nothing(spark, database):
+    replace_table(spark.createDataFrame([(1,)], "x INT"), f"{database}.t")
+    with pytest.raises(Exception):
+        replace_table(spark.range(3).select(F.raise_error(F.lit("broken on purpose")).cast("int").alias("x")), f"{database}.t")
+    assert [r.x for r in spark.table(f"{database}.t").collect()] == [1]
+
+
+def test_managed_tables_are_refused(spark, database):
+    spark.range(2).write.saveAsTable(f"{database}.managed")
+    with pytest.raises(ValueError, match="managed"):
+        replace_table(spark.range(1), f"{database}.managed")
+    assert spark.table(f"{database}.managed").count() == 2
+
+
+def test_many_small_partitions_have_one_file_each(spark, database, scratch):
     import glob
-    df = spark.range(0, 1000).selectExpr("id", "CASE WHEN id < 900 THEN 1 ELSE id % 3 END AS p")
-    write_partitioned(df, f"{scratch}/hot", ["p"], rows_per_file=100)
-    files = {d.rsplit("=", 1)[1]: len(glob.glob(d + "/*.parquet")) for d in glob.glob(f"{scratch}/hot/*/p=*")}
-    assert files["1"] > 1 and files["0"] == 1 and files["2"] == 1
-    assert sorted(r.id for r in read_current(spark, f"{scratch}/hot").collect()) == list(range(1000))
-
-
-def test_replacing_with_nothing_leaves_an_empty_table(spark, scratch):
-    from starmill.sources.writers import write_parquet
-    write_partitioned(spark.createDataFrame([(1, 2018)], "x INT, year INT"), f"{scratch}/p", ["year"])
-    write_partitioned(spark.createDataFrame([], "x INT, year INT"), f"{scratch}/p", ["year"])
-    assert read_current(spark, f"{scratch}/p").count() == 0
-    write_parquet(spark.createDataFrame([(1,)], "x INT"), f"{scratch}/t")
-    write_parquet(spark.createDataFrame([], "x INT"), f"{scratch}/t")
-    assert read_current(spark, f"{scratch}/t").count() == 0
-    with pytest.raises(FileNotFoundError):
-        read_current(spark, f"{scratch}/never_written")
-
-
-def test_uncommitted_versions_are_not_read(spark, scratch):
-    from starmill.sources.writers import new_version, version_path, write_parquet
-    write_parquet(spark.createDataFrame([(1,)], "x INT"), f"{scratch}/t")
-    # A version whose write never finished its commit, as after a crash.
-    spark.createDataFrame([(9,)], "x INT").write.parquet(version_path(f"{scratch}/t", new_version()))
-    assert [r.x for r in read_current(spark, f"{scratch}/t").collect()] == [1]
-
-
-def test_read_current_reads_plain_tables_too(spark, scratch):
-    spark.createDataFrame([(1,), (2,)], "x INT").write.parquet(f"{scratch}/plain")
-    assert read_current(spark, f"{scratch}/plain").count() == 2
+    df = spark.range(0, 1000).selectExpr("id", "id % 30 AS p")
+    assert sorted(r.id for r in replace_partitioned(df, f"{database}.small", ["p"], many_small=True).collect()) == list(range(1000))
+    assert len(glob.glob(f"{scratch}/{database}/small/*/p=*/*.parquet")) == 30
+
+
+def test_replacing_with_nothing_and_appending(spark, database):
+    for table, write in ((f"{database}.p", lambda df, t: replace_partitioned(df, t, ["year"])), (f"{database}.t", replace_table)):
+        write(spark.createDataFrame([(1, 2018)], "x INT, year INT"), table)
+        assert write(spark.createDataFrame([], "x INT, year INT"), table).count() == 0
+    row = spark.createDataFrame([(2018, 1)], "year INT, x INT")
+    for table in (f"{database}.t", f"{database}.t", f"{database}.new"):
+        assert {tuple(r) for r in append_rows(row, table).select("x", "year").collect()} == {(1, 2018)}
+    assert (spark.table(f"{database}.t").count(), spark.table(f"{database}.new").count()) == (2, 1)
