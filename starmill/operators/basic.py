@@ -1,6 +1,4 @@
-"""Small relational building blocks used by the jobs and available to
-users: projections, filters, joins, aggregates, sorting and set
-operations with the NULL and duplicate semantics the jobs rely on."""
+"""Column statistics, SQL over named DataFrames, previews and set difference."""
 
 from __future__ import annotations
 
@@ -13,76 +11,6 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
-def _c(c: ColumnOrName) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-# ------------------------------------------------------ projection, filters
-
-def project(df: DataFrame, mapping: Mapping[str, ColumnOrName | str]) -> DataFrame:
-    """Select, rename and derive: output name -> column, column name or SQL
-    expression text (``"price * discount"``)."""
-    cols = []
-    for name, spec in mapping.items():
-        if isinstance(spec, Column):
-            cols.append(spec.alias(name))
-        elif spec in df.columns:
-            cols.append(F.col(spec).alias(name))
-        else:
-            cols.append(F.expr(spec).alias(name))
-    return df.select(*cols)
-
-
-def filter_equal(df: DataFrame, **values: Any) -> DataFrame:
-    """Rows where every named column equals its value (NULL never equals)."""
-    cond = F.lit(True)
-    for name, value in values.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
-
-
-def filter_range(df: DataFrame, col: str, lo: Any = None, hi: Any = None,
-                 inclusive: bool = True) -> DataFrame:
-    """Rows with ``lo <= col <= hi`` (``BETWEEN``); either bound may be
-    omitted; ``inclusive=False`` makes the upper bound exclusive."""
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col(col) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & ((F.col(col) <= F.lit(hi)) if inclusive else (F.col(col) < F.lit(hi)))
-    return df.where(cond)
-
-
-def filter_any(df: DataFrame, col: str, values: Sequence[Any]) -> DataFrame:
-    """Rows whose ``col`` is one of ``values`` (``IN``)."""
-    return df.where(F.col(col).isin(list(values)))
-
-
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows whose key columns are NULL, then rows whose key text is
-    empty."""
-    out = df.dropna(subset=list(cols))
-    for c in cols:
-        if dict(df.dtypes)[c] == "string":
-            out = out.where(F.col(c) != "")
-    return out
-
-
-def fill_missing(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
-    """Replace NULL in the named columns with constants."""
-    return df.fillna(dict(values))
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Whole-row distinct over ``cols`` (all columns when omitted)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def flag_event(predicate: Column) -> Column:
-    """1 where ``predicate`` holds, else 0 (NULL counts as 0)."""
-    return F.when(predicate, 1).otherwise(0)
-
-
 def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame],
             args: Mapping[str, Any] | None = None) -> DataFrame:
     """Run Spark SQL over named DataFrames with bound parameters
@@ -92,87 +20,6 @@ def run_sql(spark: SparkSession, text: str, tables: Mapping[str, DataFrame],
     return spark.sql(text, args=dict(args or {}))
 
 
-# --------------------------------------------------------------------- joins
-
-def inner_join(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Equi-join on one or several keys; NULL never matches; duplicates fan out."""
-    return a.join(b, list(on), "inner")
-
-
-def left_join(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Keep unmatched left rows (``USING`` form: one copy of each key)."""
-    return a.join(b, list(on), "left")
-
-
-def anti_join(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``a`` whose key has no match in ``b``."""
-    return a.join(b.select(*on), list(on), "left_anti")
-
-
-def semi_join(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``a`` whose key occurs in ``b``; never duplicates ``a``."""
-    return a.join(b.select(*on), list(on), "left_semi")
-
-
-def join_chain(fact: DataFrame, steps: Sequence[tuple[DataFrame, Sequence[str], str]]) -> DataFrame:
-    """Follow foreign keys: each step is (table, keys, how)."""
-    out = fact
-    for table, keys, how in steps:
-        out = out.join(table, list(keys), how)
-    return out
-
-
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
-    """Join a fact with dimensions: each is (dimension, fact key, dimension
-    key). Adaptive execution broadcasts a dimension once it has measured it
-    as small, and shuffles otherwise."""
-    out = fact
-    for dim, fk, pk in dims:
-        out = out.join(dim, out[fk] == dim[pk], "inner")
-    return out
-
-
-def role_join(df: DataFrame, dim: DataFrame, key: str, roles: Mapping[str, tuple[str, bool]],
-              take: Sequence[str]) -> DataFrame:
-    """Join one dimension in several roles: role name -> (foreign key column,
-    required). Required roles inner-join, optional ones left-join; the
-    ``take`` columns are prefixed with the role name."""
-    out = df
-    for role, (fk, required) in roles.items():
-        aliased = dim.select(F.col(key).alias(f"_{role}_key"), *[F.col(t).alias(f"{role}_{t}") for t in take])
-        out = out.join(aliased, out[fk] == aliased[f"_{role}_key"], "inner" if required else "left") \
-                 .drop(f"_{role}_key")
-    return out
-
-
-# ---------------------------------------------------------------- aggregates
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """One row: the row count (0 on empty input)."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
-def global_stats(df: DataFrame, col: str) -> DataFrame:
-    """Ungrouped min, max and sum of ``col``."""
-    return df.agg(F.min(col).alias(f"min_{col}"), F.max(col).alias(f"max_{col}"), F.sum(col).alias(f"sum_{col}"))
-
-
-def group_count(df: DataFrame, keys: Sequence[str], col: str | None = None) -> DataFrame:
-    """Rows per group (``COUNT(*)``), or non-NULL values of ``col``
-    (``COUNT(col)``, which is 0 for a group of NULLs)."""
-    counted = F.count(F.lit(1)) if col is None else F.count(col)
-    return df.groupBy(*keys).agg(counted.alias("count"))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], col: str, out: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum(col).alias(out or f"sum_{col}"))
-
-
-def group_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], predicate: Column) -> DataFrame:
-    """Aggregate, then keep the groups that satisfy ``predicate``."""
-    return df.groupBy(*keys).agg(*aggs).where(predicate)
-
-
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count of non-NULL values, mean, sample standard deviation (NULL below
     two values), min and max of each column as DOUBLE, computed in one pass
@@ -190,25 +37,6 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stacked.select("s.*")
 
 
-# ---------------------------------------------------------- sorting and sets
-
-def sort_rows(df: DataFrame, keys: Sequence[tuple[ColumnOrName, str]]) -> DataFrame:
-    """Sort by several keys: (column or expression, direction) where
-    direction is ``asc``/``desc`` optionally followed by ``nulls first`` or
-    ``nulls last``; NULL placement defaults to last, as in SQL databases."""
-    order = []
-    for key, direction in keys:
-        c = _c(key)
-        d = direction.lower().split()
-        desc = d[0] == "desc"
-        nulls_first = "first" in d
-        if desc:
-            order.append(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
-        else:
-            order.append(c.asc_nulls_first() if nulls_first else c.asc_nulls_last())
-    return df.orderBy(*order)
-
-
 def preview(df: DataFrame, n: int = 5, order: Sequence[ColumnOrName] | None = None) -> DataFrame:
     """Any ``n`` rows, or the first ``n`` by ``order``."""
     return (df.orderBy(*order) if order else df).limit(n)

@@ -10,49 +10,12 @@ from starmill.operators import basic, loads
 from starmill.sources.writers import append_rows
 
 
-def test_filters_and_projection(spark):
-    df = spark.createDataFrame([(1, "NextSong", ""), (2, "Home", "7"), (3, None, None)], "id INT, page STRING, uid STRING")
-    assert [r.id for r in basic.filter_equal(df, page="Home").collect()] == [2]
-    assert sorted(r.id for r in basic.filter_any(df, "page", ["Home", "NextSong"]).collect()) == [1, 2]
-    assert [r.id for r in basic.drop_missing(df, ["uid"]).collect()] == [2]
-    assert basic.filter_range(df, "id", 2, 3).count() == 2
-    assert basic.filter_range(df, "id", 2, 3, inclusive=False).count() == 1
-    out = basic.project(df, {"n": "id", "twice": "id * 2", "p": F.upper("page")}).orderBy("n").first()
-    assert (out.n, out.twice, out.p) == (1, 2, "NEXTSONG")
-    flags = df.select(basic.flag_event(F.col("page") == "Home").alias("f")).collect()
-    assert sorted(r.f for r in flags) == [0, 0, 1]
-    assert basic.fill_missing(df, {"page": "?"}).where("page = '?'").count() == 1
-
-
-def test_joins_and_sets(spark):
-    a = spark.createDataFrame([(1, "x"), (2, "y"), (None, "z")], "k INT, v STRING")
-    b = spark.createDataFrame([(1, "p"), (1, "q"), (None, "n")], "k INT, w STRING")
-    assert basic.inner_join(a, b, ["k"]).count() == 2
-    assert basic.left_join(a, b, ["k"]).count() == 4
-    assert sorted(r.v for r in basic.anti_join(a, b, ["k"]).collect()) == ["y", "z"]
-    assert [r.v for r in basic.semi_join(a, b, ["k"]).collect()] == ["x"]
-    # Set difference treats NULL as equal to NULL, unlike the anti-join.
-    diff = basic.except_distinct(a.select("k"), b.select("k"))
-    assert [r.k for r in diff.collect()] == [2]
-    films = spark.createDataFrame([(1, 10, None), (2, 10, 20)], "film_id INT, language_id INT, original_id INT")
-    langs = spark.createDataFrame([(10, "English"), (20, "French")], "language_id INT, name STRING")
-    roles = basic.role_join(films, langs, "language_id", {"lang": ("language_id", True),
-                                                         "orig": ("original_id", False)}, ["name"])
-    got = {r.film_id: (r.lang_name, r.orig_name) for r in roles.collect()}
-    assert got == {1: ("English", None), 2: ("English", "French")}
-
-
-def test_aggregates_and_sorting(spark):
-    df = spark.createDataFrame([("a", 1), ("a", None), ("b", 3), (None, 4)], "g STRING, n INT")
-    counts = {r.g: r["count"] for r in basic.group_count(df, ["g"], "n").collect()}
-    assert counts == {"a": 1, "b": 1, None: 1}
-    assert basic.count_rows(df.limit(0)).first().row_count == 0
-    stats = basic.global_stats(df, "n").first()
-    assert (stats.min_n, stats.max_n, stats.sum_n) == (1, 4, 8)
-    having = basic.group_having(df, ["g"], [F.count(F.lit(1)).alias("c")], F.col("c") > 1)
-    assert [r.g for r in having.collect()] == ["a"]
-    ordered = basic.sort_rows(df, [("g", "asc"), ("n", "desc nulls first")]).collect()
-    assert [(r.g, r.n) for r in ordered] == [("a", None), ("a", 1), ("b", 3), (None, 4)]
+def test_set_difference_and_preview(spark):
+    a = spark.createDataFrame([(1,), (2,), (2,), (None,)], "k INT")
+    b = spark.createDataFrame([(1,), (None,)], "k INT")
+    # Set difference treats NULL as equal to NULL, unlike an anti-join.
+    assert [r.k for r in basic.except_distinct(a, b).collect()] == [2]
+    assert [r.k for r in basic.preview(a, 2, [F.col("k").desc()]).collect()] == [2, 2]
 
 
 def test_sql_with_bound_parameters(spark):
