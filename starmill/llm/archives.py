@@ -9,11 +9,11 @@ format, cut at the record separator, so a lost executor costs only its tasks.
 from __future__ import annotations
 
 import base64
-import hashlib
+import datetime as dt
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -27,47 +27,58 @@ _HEADERS = {"type": "WARC-Type", "uri": "WARC-Target-URI", "digest": "WARC-Paylo
 
 
 @F.arrow_udf(StringType())
-def payload_digest(payload: pa.Array) -> pa.Array:
-    """SHA-1 of the payload's UTF-8 bytes in base 32; null counts as empty."""
-    return pa.array([base64.b32encode(hashlib.sha1((p.as_py() or "").encode()).digest()).decode() for p in payload], pa.string())
+def _base32(digest: pa.Array) -> pa.Array:
+    return pa.array([d and base64.b32encode(bytes.fromhex(d)).decode() for d in digest.to_pylist()], pa.string())
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Decide which records keep their payload.
 
-    ``records`` has ``record_key`` (unique), ``uri`` and ``payload``. Of equal
-    payloads the record with the largest key is the original; the result adds
-    ``digest`` and ``refers_to``, the original's key, null for originals. Only
-    keys and digests are grouped; each payload moves once, to its own key.
+    ``records`` has ``record_key``, ``uri`` and ``payload``; other columns are left
+    out. Of equal payloads the record with the largest key is the original; of rows
+    that repeat this key, the one with the smallest address. Every row gives one
+    record: with ``digest`` (SHA-1 in base 32, a null payload counts as empty), with
+    ``copy``, which tells repeated rows apart, and with ``refers_to``, the original's
+    key, null for originals. Only keys and digests are grouped; each payload moves
+    once, to its own key. An empty table stays empty.
     """
-    headers = records.select("record_key", payload_digest("payload").alias("digest"))
-    originals = headers.groupBy(F.col("digest").alias("original_digest")).agg(F.max("record_key").alias("original_key"))
-    resolved = headers.join(originals, F.col("digest") == F.col("original_digest")).select(
-        F.col("record_key").alias("resolved_key"), "digest",
-        F.when(F.col("original_key") != F.col("record_key"), F.col("original_key")).alias("refers_to"))
-    return records.join(resolved, F.col("record_key").eqNullSafe(F.col("resolved_key"))).drop("resolved_key")
+    hashed = records.select("record_key", "uri", "payload", F.sha1(F.coalesce("payload", F.lit(""))).alias("hash"))
+    headers = hashed.select("record_key", "hash").distinct()
+    originals = headers.groupBy(F.col("hash").alias("original_hash")).agg(F.max("record_key").alias("original_key"))
+    resolved = headers.join(originals, F.col("hash") == F.col("original_hash")).select(
+        F.col("record_key").alias("resolved_key"), "original_hash", "original_key")
+    same = F.col("record_key").eqNullSafe(F.col("resolved_key")) & (F.col("hash") == F.col("original_hash"))
+    numbered = hashed.join(resolved, same).withColumn(
+        "copy", F.row_number().over(Window.partitionBy("record_key", "hash").orderBy("uri")))
+    original = F.col("record_key").eqNullSafe(F.col("original_key")) & (F.col("copy") == 1)
+    return numbered.select("record_key", "uri", "payload", _base32("hash").alias("digest"), "copy", (~original).alias("is_revisit"),
+                           F.when(~original, F.col("original_key")).alias("refers_to"))
 
 
 def _one_line(text: Column) -> Column:
     return F.regexp_replace(text, r"[\r\n]+", " ")
 
 
-def _name(key: Column) -> Column:
-    return F.concat(F.lit("<urn:record:"), key.cast("string"), F.lit(">"))
+def _name(key: str, copy: Column) -> Column:
+    """A record's name: no two records share key, payload and copy."""
+    return F.concat(F.lit("<urn:record:"), F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit(":"), F.col("digest"),
+                    F.lit(":"), copy.cast("string"), F.lit(">"))
 
 
-def write_archives(records: DataFrame, path: str) -> None:
-    """Write resolved records as gzip-compressed archives with fresh headers.
-    Revisit records carry no payload. Line breaks in addresses become spaces."""
-    revisit = F.col("refers_to").isNotNull()
+def write_archives(records: DataFrame, path: str, written: dt.datetime | None = None) -> None:
+    """Write resolved records as gzip-compressed archives with fresh headers, dated
+    ``written`` (now, if not given). Revisit records carry no payload. Line breaks
+    in addresses become spaces."""
+    date = (written or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    revisit = F.col("is_revisit")
     body = F.when(revisit, F.lit("")).otherwise(F.coalesce("payload", F.lit("")))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     text = F.concat(
         F.lit(VERSION), line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        line("WARC-Record-ID", _name(F.coalesce(F.col("record_key").cast("string"), F.lit("")))),
+        line("WARC-Record-ID", _name("record_key", F.col("copy"))), line("WARC-Date", F.lit(date)),
         F.coalesce(line("WARC-Target-URI", _one_line(F.col("uri"))), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
-        F.when(revisit, F.concat(line("WARC-Refers-To", _name(F.col("refers_to"))), line("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(F.lit("")),
+        F.when(revisit, F.concat(line("WARC-Refers-To", _name("refers_to", F.lit(1))), line("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(F.lit("")),
         line("Content-Length", F.octet_length(body).cast("string")), F.lit("\r\n"), body)
     records.select(text.alias("value")).write.option("lineSep", RECORD_END).option("compression", "gzip").option(
         "maxRecordsPerFile", RECORDS_PER_FILE).text(path)
@@ -119,13 +130,17 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """What the archives say about every page: length and digest of its whole
     payload, record type, and the original of each revisit record.
 
-    Digest and length of a payload are read off the stored bytes; revisit
-    records take them from the original they refer to."""
-    key = lambda name: F.regexp_extract(name, r"^<urn:record:(-?\d+)>$", 1).try_cast("long")
+    Digest and length are computed from the stored payloads, whatever the headers
+    say; revisit records take them from the original they name, and have none if it
+    is missing."""
+    key = lambda name: F.regexp_extract(name, r"^<urn:record:(-?\d+):", 1).try_cast("long")
     records = read_archives(spark, path).select(
-        key(F.col("record_id")).alias("page_id"), F.col("type").alias("record_type"), key(F.col("refers_to")).alias("refers_to"),
-        F.length("payload").cast("long").alias("stored_bytes"), F.regexp_replace("digest", "^sha1:", "").alias("payload_digest"))
+        "record_id", F.col("type").alias("record_type"), F.col("refers_to").alias("original_id"),
+        F.length("payload").cast("long").alias("stored_bytes"), F.sha1("payload").alias("hash"))
     originals = records.where(F.col("record_type") == "response").select(
-        F.col("page_id").alias("original"), F.col("stored_bytes").alias("original_bytes")).dropDuplicates(["original"])
-    return records.join(originals, F.col("refers_to") == F.col("original"), "left").select(
-        "page_id", F.coalesce("original_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+        F.col("record_id").alias("original"), F.col("stored_bytes").alias("original_bytes"), F.col("hash").alias("original_hash"))
+    revisit, own = F.col("record_type") == "revisit", lambda whole, stored: F.when(revisit, F.col(whole)).otherwise(F.col(stored))
+    found = records.join(originals, F.col("original_id") == F.col("original"), "left").select(
+        key(F.col("record_id")).alias("page_id"), own("original_bytes", "stored_bytes").alias("payload_bytes"),
+        own("original_hash", "hash").alias("hash"), "record_type", key(F.col("original_id")).alias("refers_to"))
+    return found.select("page_id", "payload_bytes", _base32("hash").alias("payload_digest"), "record_type", "refers_to")
