@@ -43,13 +43,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     once, to its own key. An empty table stays empty.
     """
     hashed = records.select("record_key", "uri", "payload", F.sha1(F.coalesce("payload", F.lit(""))).alias("hash"))
+    hashed = hashed.withColumn("place", F.struct("record_key", "hash"))  # equal also where the key is null
     headers = hashed.select("record_key", "hash").distinct()
     originals = headers.groupBy(F.col("hash").alias("original_hash")).agg(F.max("record_key").alias("original_key"))
     resolved = headers.join(originals, F.col("hash") == F.col("original_hash")).select(
-        F.col("record_key").alias("resolved_key"), "original_hash", "original_key")
-    same = F.col("record_key").eqNullSafe(F.col("resolved_key")) & (F.col("hash") == F.col("original_hash"))
-    numbered = hashed.join(resolved, same).withColumn(
-        "copy", F.row_number().over(Window.partitionBy("record_key", "hash").orderBy("uri")))
+        F.struct("record_key", "hash").alias("place"), "original_key")
+    numbered = hashed.join(resolved, "place").withColumn("copy", F.row_number().over(Window.partitionBy("place").orderBy("uri")))
     original = F.col("record_key").eqNullSafe(F.col("original_key")) & (F.col("copy") == 1)
     return numbered.select("record_key", "uri", "payload", _base32("hash").alias("digest"), "copy", (~original).alias("is_revisit"),
                            F.when(~original, F.col("original_key")).alias("refers_to"))
