@@ -29,7 +29,9 @@ CALIBRATION_QUERIES = 256
 TARGET_RECALL = 0.97
 BLOCK_VECTORS = 4096
 QUERIES_PER_BLOCK = 512
-#: A leaf's vectors are packed by this many tasks, since one leaf may hold most of them.
+#: Neighbouring leaves that travel together: a query goes to each bundle once, whatever it visits there.
+BUNDLE = 16
+#: A bundle's vectors are packed by this many tasks, since one may hold most of them.
 SPREAD = 8
 
 
@@ -159,43 +161,51 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:  # rows come ordered by leaf
             leaf = batch["leaf"].to_numpy()
-            ids, matrix = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
-            starts = np.flatnonzero(np.diff(leaf, prepend=-1))
+            ids, matrix, bundle = batch["vec_id"].to_numpy(), _matrix(batch["vector"]), leaf // BUNDLE
+            starts = np.flatnonzero(np.diff(bundle, prepend=-1))
             cuts = sorted({*starts.tolist(), *range(0, len(leaf), BLOCK_VECTORS), len(leaf)})
-            blocks = [(int(leaf[a]), b - a, ids[a:b].tobytes(), matrix[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*blocks)], ["leaf", "n", "ids", "matrix"])
+            blocks = [(int(bundle[a]), leaf[a:b].tolist(), ids[a:b].tobytes(), matrix[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*blocks), kinds)], ["bundle", "leaves", "ids", "matrix"])
 
     spread = F.pmod(F.xxhash64("vec_id"), F.lit(SPREAD))
-    blocks = stored(assigned.repartition("leaf", spread).sortWithinPartitions("leaf").mapInArrow(
-        pack, "leaf bigint, n bigint, ids binary, matrix binary"), "vector-blocks")
-    filled = {r["leaf"]: r["n"] for r in blocks.groupBy("leaf").agg(F.sum("n").alias("n")).collect()}  # a row per leaf
+    blocks = stored(assigned.repartition(F.floor(F.col("leaf") / BUNDLE), spread).sortWithinPartitions("leaf").mapInArrow(
+        pack, "bundle bigint, leaves array<bigint>, ids binary, matrix binary"), "vector-blocks")
+    in_leaf = blocks.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
+    filled = {r["leaf"]: r["n"] for r in in_leaf.collect()}  # a row per leaf
 
     def visit(key: tuple, table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, matrix = table["vec_id"].to_numpy(), _matrix(table["vector"].chunk(0))
-        by_leaf: dict[int, list[int]] = {}
+        visited = np.zeros((len(ids), -(-shared_tree.value.n_leaves // BUNDLE) * BUNDLE), bool)
         for row, query in enumerate(matrix):
             found = 0
             for place, leaf in enumerate(shared_tree.value.best_first(query)):
                 if place >= visits and found > k:
                     break
                 found += filled.get(leaf, 0)
-                by_leaf.setdefault(leaf, []).append(row)
-        visited = [(key[0].as_py(), leaf, ids[r].tobytes(), matrix[r].tobytes()) for leaf, r in by_leaf.items() if leaf in filled]
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*visited), kinds)], ["block", "leaf", "query_ids", "queries"])
+                visited[row, leaf] = leaf in filled
+        sent = []
+        for bundle in range(visited.shape[1] // BUNDLE):
+            open_leaves = visited[:, bundle * BUNDLE:(bundle + 1) * BUNDLE]
+            rows = open_leaves.any(axis=1)
+            if rows.any():
+                sent.append((key[0].as_py(), bundle, ids[rows].tobytes(), matrix[rows].tobytes(), open_leaves[rows].tobytes()))
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*sent), kinds)], ["block", "bundle", "query_ids", "queries", "visited"])
 
     n_blocks = -(-max(most["q"], 1) // QUERIES_PER_BLOCK)
     asked = rows.where("is_query").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))).select(
-        "block", "vec_id", "vector").groupBy("block").applyInArrow(
-        visit, "block bigint, leaf bigint, query_ids binary, queries binary")
+        "block", "vec_id", "vector").repartition(n_blocks, "block").groupBy("block").applyInArrow(
+        visit, "block bigint, bundle bigint, query_ids binary, queries binary, visited binary")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
                 scores = np.frombuffer(row["queries"]).reshape(len(query_ids), -1) @ np.frombuffer(row["matrix"]).reshape(len(ids), -1).T
-                query, other = np.nonzero(query_ids[:, None] != ids)
+                visited = np.frombuffer(row["visited"], bool).reshape(len(query_ids), BUNDLE)
+                query, other = np.nonzero((query_ids[:, None] != ids) & visited[:, np.array(row["leaves"]) % BUNDLE])
                 best = _best(query_ids[query], ids[other], scores[query, other], k)
                 yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), *(pa.array([x.tobytes()]) for x in best)],
                                                  ["block", "query_ids", "ids", "scores"])
@@ -207,7 +217,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
         return pa.Table.from_arrays([pa.array(query), pa.array((np.arange(len(query)) - first + 1).astype(np.int32)), pa.array(ids), pa.array(scores)],
                                     ["query_id", "rank", "vec_id", "score"])
 
-    met = asked.join(blocks, "leaf").select("block", "query_ids", "queries", "ids", "matrix").mapInArrow(
+    met = asked.join(blocks, "bundle").select("block", "query_ids", "queries", "visited", "leaves", "ids", "matrix").mapInArrow(
         score, "block bigint, query_ids binary, ids binary, scores binary")
     return met.groupBy("block").applyInArrow(merge, result)
 
