@@ -29,6 +29,8 @@ CALIBRATION_QUERIES = 256
 TARGET_RECALL = 0.97
 BLOCK_VECTORS = 4096
 QUERIES_PER_BLOCK = 512
+#: A task passes its results on once it holds those of so many blocks.
+BLOCKS_HELD = 64
 #: Neighbouring leaves that travel together: a query goes to each bundle once, whatever it visits there.
 BUNDLE = 16
 #: A bundle's vectors are packed by this many tasks, since one may hold most of them.
@@ -200,15 +202,27 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20) -> Data
         visit, "block bigint, bundle bigint, query_ids binary, queries binary, visited binary")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, tuple] = {}  # of each block of queries, over what this task has seen
+
+        def done() -> Iterator[pa.RecordBatch]:
+            for block, found in best.items():
+                yield pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([x.tobytes()]) for x in found)],
+                                                 ["block", "query_ids", "ids", "scores"])
+            best.clear()
+
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
                 scores = np.frombuffer(row["queries"]).reshape(len(query_ids), -1) @ np.frombuffer(row["matrix"]).reshape(len(ids), -1).T
                 visited = np.frombuffer(row["visited"], bool).reshape(len(query_ids), BUNDLE)
                 query, other = np.nonzero((query_ids[:, None] != ids) & visited[:, np.array(row["leaves"]) % BUNDLE])
-                best = _best(query_ids[query], ids[other], scores[query, other], k)
-                yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), *(pa.array([x.tobytes()]) for x in best)],
-                                                 ["block", "query_ids", "ids", "scores"])
+                found = query_ids[query], ids[other], scores[query, other]
+                if row["block"] in best:
+                    found = tuple(map(np.concatenate, zip(best[row["block"]], found)))
+                best[row["block"]] = _best(*found, k)
+                if len(best) > BLOCKS_HELD:
+                    yield from done()
+        yield from done()
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         columns = [np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("query_ids", np.int64), ("ids", np.int64), ("scores", np.float64))]
