@@ -169,6 +169,12 @@ def test_neighbours_reach_the_recall(spark):
     assert neighbours.nearest_neighbours(table.where("vec_id > 2999"), F.lit(True)).count() == 0
 
 
+def test_queries_do_not_pass_through_the_driver(spark):
+    table = spark.createDataFrame([(i, [i + 1.0, 1.0]) for i in range(50)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archives_round_trip(spark, scratch):
     payloads = ["<p>a</p>", "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n", None, "", "é\r\n\r\nWARC/1.1\r\n", "<p>a</p>", "<p>a</p>"]
     pages = spark.createDataFrame([(i, f"http://x/{i}\r\ny: z", p) for i, p in enumerate(payloads)], "record_key bigint, uri string, payload string")
