@@ -54,10 +54,13 @@ def with_signatures(vocabulary: DataFrame, min_length: int) -> DataFrame:
 
 def near_words(vocabulary: DataFrame, min_length: int) -> DataFrame:
     """Pairs of words, each way round, that differ by one inserted, deleted or
-    replaced code point: ``word``, ``near`` and the count ``near_n`` of the latter."""
+    replaced code point: ``word``, ``near`` and the count ``near_n`` of the latter.
+
+    A word has many keys, which the planner takes for one row: both sides are
+    shuffled, or all keys would be sent through the driver."""
     keyed = with_signatures(vocabulary, min_length)
     other = keyed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "key")
-    met = keyed.join(other, "key").where((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    met = keyed.join(other.hint("merge"), "key").where((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     pairs = met.select("word", "n", "near", "near_n").distinct()
     return pairs.select(F.inline(F.array(F.struct("word", "near", "near_n"), F.struct(
         F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))))
@@ -79,10 +82,10 @@ def spelling_forms(words: DataFrame, min_length: int = 6, min_count: int = 5, ra
     best = near_words(vocabulary, min_length).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     usual = -F.col("best.less") >= F.col("n") * ratio
-    forms = stored(vocabulary.join(best, "word", "left").select(
+    forms = stored(vocabulary.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
         F.when(usual, F.col("best.near")).alias("form"), F.when(usual, -F.col("best.less")).alias("form_n")), "forms")
-    return forms.join(roots(forms, ratio), "word", "left").select(
+    return forms.join(roots(forms, ratio).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
@@ -97,6 +100,6 @@ def roots(forms: DataFrame, ratio: int) -> DataFrame:
     while seen < steps:
         reached = stored(reached, "roots")
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        reached = reached.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
+        reached = reached.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"))
         seen *= 2
     return reached

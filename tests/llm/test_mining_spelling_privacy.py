@@ -102,6 +102,12 @@ def test_spelling_forms_match_brute_force(spark):
     assert spelling.spelling_forms(table.where("false")).count() == 0
 
 
+def test_keys_of_words_do_not_pass_through_the_driver(spark, scratch):
+    spark.createDataFrame([("colour", 25), ("colours", 5)], "word string, n bigint").write.parquet(f"{scratch}/words")
+    near = spelling.near_words(spark.read.parquet(f"{scratch}/words"), 6)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_letter_runs_keep_accents_and_lower_only_ascii(spark):
     docs = spark.createDataFrame([(1, "Él CAFÉ's x9Y", "r"), (2, None, "r"), (3, "", "r"), (None, "Éa Éa", "r")], "doc_id int, text string, run string")
     assert sorted(r["run"] for r in spelling.letter_runs(docs).collect()) == sorted(["Él", "cafÉ", "s", "x", "y", "Éa", "Éa"])
