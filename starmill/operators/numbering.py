@@ -15,7 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.session import checkpoint_root
+from starmill.session import checkpoint_root, run_folder
+
+#: Rows are numbered in this many groups, so that a group stays small.
+GROUPS = 1024
 
 
 def unique_id(df: DataFrame, name: str) -> DataFrame:
@@ -47,3 +50,27 @@ def sequence_key(df: DataFrame, name: str, order: Sequence[Column | str] | None
     local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
     return numbered.select(
         (F.lit(start).cast("long") + F.col("_offset") + local).alias(name), *cols)
+
+
+def distinct_blocks(df: DataFrame, name: str, size: str) -> tuple[DataFrame, int]:
+    """The distinct rows of ``df``, each with the first (``name``, from 0) of
+    ``size`` consecutive numbers of its own, and how many numbers there are.
+
+    Numbers have no gaps. Rows that are still to be joined to many others are
+    numbered this way before the join, which then need not be stored. The rows
+    are shuffled once, by hash, and stored, so that their numbers stay.
+    """
+    spark = df.sparkSession
+    group = F.pmod(F.xxhash64(*df.columns), F.lit(GROUPS)).alias("_group")
+    before = Window.partitionBy("_group").orderBy(size).rowsBetween(Window.unboundedPreceding, -1)
+    path = run_folder(spark, "numbered-blocks")
+    df.select("*", group).repartition("_group").distinct().withColumn(
+        "_before", F.coalesce(F.sum(size).over(before), F.lit(0))).write.parquet(path)
+    rows = spark.read.parquet(path)
+    totals = rows.groupBy("_group").agg(F.sum(size).alias("_n"))
+    earlier = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group: small by construction, so it is broadcast.
+    offsets = totals.select("_group", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = rows.join(F.broadcast(offsets), "_group").select(
+        (F.col("_offset") + F.col("_before")).alias(name), *df.columns)
+    return numbered, totals.agg(F.sum("_n")).first()[0] or 0

@@ -8,14 +8,14 @@ data-lake load and a scheduled hourly load. Their building blocks live here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import session_time_hash, to_bigint
 from starmill.functions.time import (epoch_seconds, time_parts, utc_from_epoch_ms,
                                      utc_from_epoch_ms_whole_seconds)
 from starmill.operators.keyed import first_wins
-from starmill.operators.numbering import sequence_key, unique_id
+from starmill.operators.numbering import distinct_blocks, sequence_key, unique_id
 from starmill.operators.relational import lookup_first
 from starmill.session import run_database
 from starmill.sources.tables import read_table
@@ -124,15 +124,26 @@ def songplays_lookup(log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def songplays_distinct(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays matched to every catalog record with the same title and artist
-    (duration ignored), made distinct, then numbered 0..N-1."""
-    p = plays(log)
-    songs = _catalog_songs(catalog)
-    joined = p.join(songs, (p["song"] == songs["title"]) & (p["artist"] == songs["artist_name"]))
-    rows = joined.select(
+    (duration ignored), made distinct, then numbered 0..N-1.
+
+    A title can have very many records, so plays are made distinct and numbered
+    before they meet them: each play gets a number for every record of its title.
+    Only records listed under several names can give a row twice; their rows are
+    made distinct after the join.
+    """
+    p = plays(log).select(
         utc_from_epoch_ms("ts").alias("start_time"), to_bigint("userId").alias("user_id"), "level",
-        "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent")).distinct()
-    return sequence_key(rows, "songplay_id", start=0).select(*FACT_COLUMNS)
+        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"), "song", "artist")
+    record, name = ["song_id", "artist_id"], ["song", "artist"]
+    songs = _catalog_songs(catalog).select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), *record) \
+        .withColumn("once", F.count(F.lit(1)).over(Window.partitionBy(*record)) == 1)
+    sizes = songs.groupBy(*name).agg(F.count_if("once").alias("n_once"), F.count_if(~F.col("once")).alias("n_more"))
+    matched, n_rows = distinct_blocks(p.join(sizes, name), "first_id", "n_once")
+    place = F.row_number().over(Window.partitionBy(*name).orderBy(*record)) - 1
+    rows = matched.join(songs.where("once").select(*name, *record, place.alias("place")), name).withColumn(
+        "songplay_id", F.col("first_id") + F.col("place"))
+    more = matched.where("n_more > 0").join(songs.where(~F.col("once")), name).select(*FACT_COLUMNS[1:]).distinct()
+    return rows.select(*FACT_COLUMNS).union(sequence_key(more, "songplay_id", start=n_rows).select(*FACT_COLUMNS))
 
 
 def songplays_matched(log: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Fact tables whose ids may take any assignment, and approximate counts."""
 
 import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmill.plans import clickstream, music
+from starmill.session import checkpoint_root
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -34,6 +36,30 @@ def test_songplays_distinct_rows_and_ids(spark, folder):
                      rows_of_sql(source, music.SONGPLAYS_DISTINCT_ROWS_SQL))
 
 
+def _plays_and_catalog(spark, plays, records):
+    log = spark.createDataFrame([(ts, "NextSong", str(ts % 3), "paid", 7, "here", "browser", song, "A") for ts, song in plays],
+                                "ts long, page string, userId string, level string, sessionId long, location string, "
+                                "userAgent string, song string, artist string")
+    return log, spark.createDataFrame([(r, "AR", title, "A") for r, title in records],
+                                      "song_id string, artist_id string, title string, artist_name string")
+
+
+def test_records_under_two_names_give_one_play(spark):
+    log, catalog = _plays_and_catalog(spark, [(1, "x"), (1, "y"), (1, "x"), (2, "y"), (3, "none")],
+                                      [("both", "x"), ("both", "y"), ("both", "y"), ("one", "x"), ("two", "x"), ("three", "y")])
+    facts = [(r["songplay_id"], r["start_time"].microsecond // 1000, r["song_id"]) for r in music.songplays_distinct(log, catalog).collect()]
+    assert sorted(f[1:] for f in facts) == [(1, "both"), (1, "one"), (1, "three"), (1, "two"), (2, "both"), (2, "three")]
+    assert sorted(f[0] for f in facts) == list(range(6))
+
+
+def test_plays_are_stored_before_they_fan_out(spark):
+    root = urlparse(checkpoint_root(spark)).path
+    stored = lambda: sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(root) for f in files)
+    log, catalog = _plays_and_catalog(spark, [(i, "x") for i in range(100)], [(f"S{i}", "x") for i in range(500)])
+    before = stored()
+    assert music.songplays_distinct(log, catalog).count() == 50_000 and stored() - before < 1_000_000
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_songplays_matched_rows_and_ids(spark, folder):
     source = os.path.join(data_root(), folder)
