@@ -16,10 +16,10 @@ def _schema(schema: StructType | str) -> StructType:
 
 
 def read_json_tree(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
-    """All ``*.json`` files under a nested folder, one JSON object per line,
-    read with a declared schema."""
+    """All ``*.json`` files under a nested folder, compressed ones such as
+    ``*.json.gz`` too, one JSON object per line, read with a declared schema."""
     return (spark.read.schema(_schema(schema))
-                 .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+                 .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.{json,json.*}")
                  .json(root))
 
 

@@ -26,6 +26,11 @@ def test_json_tree_reads_every_nested_file(spark, scratch):
     assert sorted(r.song_id for r in df.collect()) == ["S0", "S1", "S2"]
 
 
+def test_json_tree_with_compressed_files(spark, scratch):
+    spark.createDataFrame([("S1", "a"), ("S2", "b")], "song_id string, part string").write.partitionBy("part").json(f"{scratch}/songs", compression="gzip")
+    assert sorted(r.song_id for r in readers.read_json_tree(spark, f"{scratch}/songs", "song_id STRING").collect()) == ["S1", "S2"]
+
+
 def test_json_inferred_and_staging(spark, scratch):
     # Made-up events: a nested field and values that do not fit their column types.
     lines = [{"userId": "7", "ts": 1000, "page": "Home", "meta": {"a": 1}},
