@@ -293,6 +293,35 @@ def test_text_scores(docs):
         assert got[i]["score"] < 0
 
 
+def test_scores_follow_the_running_text(spark):
+    texts = [sentence(40 + i % 3, 30 + i) for i in range(12)] + ["x"]
+    texts.append(" ".join(sorted(texts[0].split(), key=lambda w: w[::-1])))  # the same words in another order
+    texts[5] = ""
+    held_out = {3, 13}
+    following = {}
+    running = [" " + "".join(w + " " for w in t.lower().split()) + "\n" for t in texts]
+    for i, text in enumerate(t.encode() for t in running):
+        for at in range(1, len(text)) if i not in held_out else ():
+            for order in range(min(at, language_model.CONTEXT_BYTES) + 1):
+                following.setdefault(text[at - order:at], Counter())[text[at]] += 1
+
+    def chance(context: bytes, byte: int) -> float:
+        seen = following.get(context, Counter())
+        shorter = lambda b: chance(context[1:], b) if context else 1 / 256
+        if not seen:
+            return shorter(byte)
+        if byte in seen:
+            return (seen[byte] - 0.5) / seen.total()
+        return 0.5 * len(seen) / seen.total() / (1 - sum(map(shorter, seen))) * shorter(byte)
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["score"] for r in language_model.text_scores(table, F.col("doc_id").isin(held_out)).collect()}
+    for i, text in enumerate(t.encode() for t in running):
+        expected = sum(math.log10(chance(text[max(at - language_model.CONTEXT_BYTES, 0):at], text[at])) for at in range(1, len(text)))
+        assert got[i] == pytest.approx(expected)
+    assert got[13] < got[0]
+
+
 def test_context_model_sums_to_one():
     seen = {b"th": 5, b"ta": 2, b"he": 7, b"to": 1}
     key = lambda s: np.uint64(int.from_bytes(s, "big"))
