@@ -149,15 +149,20 @@ def songplays_distinct(log: DataFrame, catalog: DataFrame) -> DataFrame:
 def songplays_matched(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays joined to every distinct catalog (song_id, artist_id) with the
     same title and artist; unmatched plays drop, several matches fan out.
-    Adds year and month of the start time for partitioning."""
-    p = plays(log)
-    songs = _catalog_songs(catalog)
-    joined = p.join(songs, (p["song"] == songs["title"]) & (p["artist"] == songs["artist_name"]))
-    rows = joined.select(
-        utc_from_epoch_ms("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
-        "song_id", "artist_id", F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"))
-    rows = rows.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
+    Adds year and month of the start time for partitioning.
+
+    A title can have very many records, so the rows are never moved after they
+    fan out. Plays meet the records of their title month by month: the merge join
+    leaves the rows in the order of year and month, ready to be stored by them.
+    """
+    p = plays(log).select(
+        utc_from_epoch_ms("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", F.col("sessionId").alias("session_id"),
+        "location", F.col("userAgent").alias("user_agent"), "song", "artist")
+    p = p.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
+    name = ["song", "artist"]
+    songs = _catalog_songs(catalog).withColumnsRenamed({"title": "song", "artist_name": "artist"})
+    monthly = p.select("year", "month", *name).distinct().join(songs, name)
+    rows = p.join(monthly.hint("merge"), ["year", "month", *name])
     return unique_id(rows, "songplay_id").select(*FACT_COLUMNS, "year", "month")
 
 
@@ -238,7 +243,7 @@ def run_songplays_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_songplays_matched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matched plays, stored by year and month and read back."""
     rows = songplays_matched(_log(spark, source_dir), _catalog(spark, source_dir))
-    stored = replace_partitioned(rows, f"{run_database(spark, 'songplays_matched')}.songplays", ["year", "month"])
+    stored = replace_partitioned(rows, f"{run_database(spark, 'songplays_matched')}.songplays", ["year", "month"], in_order=True)
     return stored.select(*rows.columns)
 
 

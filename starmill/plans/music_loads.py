@@ -85,7 +85,7 @@ def lake_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, data
     t["artists"] = replace_table(artists_dim(catalog), f"{database}.artists")
     t["users"] = replace_table(users_dim_distinct(log), f"{database}.users")
     t["time"] = replace_partitioned(time_dim(log), f"{database}.time", ["year", "month"])
-    t["songplays"] = replace_partitioned(songplays_matched(log, catalog), f"{database}.songplays", ["year", "month"])
+    t["songplays"] = replace_partitioned(songplays_matched(log, catalog), f"{database}.songplays", ["year", "month"], in_order=True)
     return _counts(spark, t)
 
 

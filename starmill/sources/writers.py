@@ -73,14 +73,19 @@ def append_rows(df: DataFrame, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def replace_partitioned(df: DataFrame, table: str, partition_by: Sequence[str], many_small: bool = False) -> DataFrame:
+def replace_partitioned(df: DataFrame, table: str, partition_by: Sequence[str], many_small: bool = False,
+                        in_order: bool = False) -> DataFrame:
     """Store ``df`` partitioned by ``partition_by``, in place of the table's rows.
 
     Rows are rebalanced on the partition columns: adaptive execution puts small
     partitions together and splits a very large one over several tasks. With
     ``many_small`` partitions, where creating files takes the time, they are dealt
-    to all shuffle partitions instead, one file each.
+    to all shuffle partitions instead, one file each. Rows that are ``in_order``
+    of the partition columns within each task are written where they are, without
+    a shuffle or a sort.
     """
+    if in_order:
+        return _replace(df, table, partition_by)
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shaped = df.repartition(tasks, *partition_by) if many_small else df.hint("rebalance", *partition_by)
     return _replace(shaped, table, partition_by)

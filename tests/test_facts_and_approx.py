@@ -83,3 +83,13 @@ def test_approx_daily_listeners_within_bounds(spark, folder):
             assert got[day] == n
         else:
             assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_matched_plays_come_in_the_order_of_their_months(spark):
+    month = 31 * 86_400_000
+    log, catalog = _plays_and_catalog(spark, [(i * 7 % 12 * month, f"t{i % 5}") for i in range(300)] + [(1, "none")],
+                                      [(f"S{i}", f"t{i % 5}") for i in range(40)] + [("S0", "t0")])
+    rows = music.songplays_matched(log, catalog).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 300 * 8 == len({r["songplay_id"] for r in rows})
+    places = [(r["task"], r["year"], r["month"]) for r in rows]
+    assert places == sorted(places)
