@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from starmill.session import checkpoint_root, run_folder
 
-#: Rows are numbered in this many groups, so that a group stays small.
-GROUPS = 1024
+#: About how many rows a task makes distinct and numbers, so that its memory stays the same as tables grow.
+ROWS_PER_TASK = 50_000
+#: Rows are dealt in small groups, which spread evenly.
+GROUPS_PER_TASK = 16
 
 
 def unique_id(df: DataFrame, name: str) -> DataFrame:
@@ -58,13 +60,14 @@ def distinct_blocks(df: DataFrame, name: str, size: str) -> tuple[DataFrame, int
 
     Numbers have no gaps. Rows that are still to be joined to many others are
     numbered this way before the join, which then need not be stored. The rows
-    are shuffled once, by hash, and stored, so that their numbers stay.
+    are counted, shuffled once, by hash, and stored, so that their numbers stay.
     """
     spark = df.sparkSession
-    group = F.pmod(F.xxhash64(*df.columns), F.lit(GROUPS)).alias("_group")
+    tasks = df.count() // ROWS_PER_TASK + 1
+    group = F.pmod(F.xxhash64(*df.columns), F.lit(tasks * GROUPS_PER_TASK)).alias("_group")
     before = Window.partitionBy("_group").orderBy(size).rowsBetween(Window.unboundedPreceding, -1)
     path = run_folder(spark, "numbered-blocks")
-    df.select("*", group).repartition("_group").distinct().withColumn(
+    df.select("*", group).repartition(tasks, "_group").distinct().withColumn(
         "_before", F.coalesce(F.sum(size).over(before), F.lit(0))).write.parquet(path)
     rows = spark.read.parquet(path)
     totals = rows.groupBy("_group").agg(F.sum(size).alias("_n"))

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from starmill.operators import numbering
 from starmill.plans import clickstream, music
 from starmill.session import checkpoint_root
 from tests.conftest import data_root
@@ -93,3 +94,11 @@ def test_matched_plays_come_in_the_order_of_their_months(spark):
     assert len(rows) == 300 * 8 == len({r["songplay_id"] for r in rows})
     places = [(r["task"], r["year"], r["month"]) for r in rows]
     assert places == sorted(places)
+
+
+def test_more_rows_are_numbered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_TASK", 100)
+    for n in (300, 3000):
+        rows, total = numbering.distinct_blocks(spark.range(n).withColumn("size", F.lit(2)), "first", "size")
+        assert total == 2 * n and sorted(r["first"] for r in rows.collect()) == list(range(0, 2 * n, 2))
+        assert len(rows.inputFiles()) > n // 300  # a file for each task that numbered rows
