@@ -6,13 +6,15 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmill.llm import (archives, bpe, chats, components, language_model, mixing, near_duplicates, neighbours, passages,
-                          quality, token_counts)
+                          quality, tables, token_counts)
 from starmill.llm.tokenizers_files import load_tokenizer, tokenizer_path
 from pyspark.sql import functions as F
 
@@ -103,6 +105,30 @@ def test_chains_of_near_duplicates_form_one_group(spark):
     assert {r["component_id"] for r in got} == {0} and len(got) == 40
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in str(files.getAllFiles().mkString(" ")).split(" ") if "shuffle_" in f}
+    before = shuffled()
+    rows = tables.stored(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before and rows.count() == 100
+
+
+def test_only_possible_partners_keep_their_place_in_a_group():
+    pick = np.random.default_rng(5)
+    sets = [np.unique(pick.integers(0, 1 << 63, 300, np.uint64)) for _ in range(20)]
+    sets.append(np.sort(np.concatenate([sets[0][:-5], pick.integers(0, 1 << 63, 5, np.uint64)])))
+    bounds = np.concatenate([[0], np.cumsum(list(map(len, sets)))])
+    sketches = near_duplicates._sketches(np.concatenate(sets), bounds, near_duplicates.BITS_PER_SHINGLE).to_pylist()
+    for label, expected in ((20, [0, 20]), (0, [])):  # not yet connected, and connected
+        members = [{"set_id": i, "n": len(s), "label": label if i == 20 else i, "sketch": sketches[i]} for i, s in enumerate(sets)]
+        batch = pa.RecordBatch.from_pylist([{"group": 7, "members": members}])
+        kept = pa.Table.from_batches(near_duplicates._possible_sets(iter([batch]))).to_pydict()
+        assert kept["set_id"] == expected and set(kept["group"]) <= {7}
+
+
 @pytest.mark.parametrize("n_texts", [100, 10**10])
 def test_similar_sets_share_an_index_entry(n_texts):
     bands, pick = near_duplicates.size_bands(n_texts), np.random.default_rng(3)
