@@ -319,6 +319,12 @@ def test_text_scores(docs):
         assert got[i]["score"] < 0
 
 
+def test_blocks_of_texts_stay_small(spark):
+    docs = spark.range(12, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a word "), 100_000).alias("text"))
+    sizes = [r["n_bytes"] for r in language_model.pack_texts(docs, F.lit(False)).collect()]
+    assert max(sizes) <= 4 << 20 and sum(sizes) > 12 * 700_000
+
+
 def test_scores_follow_the_running_text(spark):
     texts = [sentence(40 + i % 3, 30 + i) for i in range(12)] + ["x"]
     texts.append(" ".join(sorted(texts[0].split(), key=lambda w: w[::-1])))  # the same words in another order
