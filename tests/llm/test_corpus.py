@@ -264,6 +264,19 @@ def test_every_exact_repeat_is_found_whatever_the_smallest_document_has(spark):
     assert max(kept.values()) == 1
 
 
+def test_similar_passages_are_found_whatever_the_smallest_document_has(spark):
+    texts, expected = [], set()
+    for k in range(30):  # the smallest document has most of a passage, two others all of it but one word in the middle
+        before, line, after = (sentence(900 + 10 * k + j, n).split() for j, n in enumerate((5, 40, 5)))
+        changed = line[:20] + ["other"] + line[21:]
+        expected |= {len(texts) + 1, len(texts) + 2}
+        texts += [" ".join([sentence(2000 + 10 * k + j, 40), *m, sentence(3000 + 10 * k + j, 40)])
+                  for j, m in enumerate([line, before + line + after, before + changed + after])]
+    table = spark.createDataFrame([(i, t, "en", "a", len(t), "") for i, t in enumerate(texts)], DOCS)
+    got = {r["doc_id"]: [(p["begin"], p["end"]) for p in r["passages"]] for r in passages.repeated_passages(table).collect()}
+    assert got == {i: [(40, 90)] for i in expected}
+
+
 def test_texts_under_one_id_or_none_are_documents_of_their_own(spark):
     passage = sentence(20, 70)
     texts = [(None, sentence(21, 60)), (None, sentence(22, 60)), (None, sentence(22, 60)), (7, sentence(23, 90)), (7, sentence(24, 80) + " " + passage),
