event_field_catalog: read page and time once per event, not once per field

Symptom: the field catalog took 25 s and 3037 CPU seconds a GB on 2 million events, 106 of its 116 JVM seconds in one stage.
Evidence: the plan looked up page and ts above the explode, so again for each of an event's 18 fields, and up to five times derived the type of each value; 61% of the CPU samples were in these lookups.
Fix: page and ts are read before an event is taken apart, and values are counted by the start of their type's name, which is turned into a kind after counting.
Effect: at 1 GB of input CPU 1637 -> 745 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.10 -> 10.10 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8475 -> 3409 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 60.49 -> 60.49 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1596 -> 716 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.06 -> 10.06 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -90,17 +90,15 @@ def event_field_catalog(records: DataFrame) -> DataFrame:
     field with values of several kinds lists them all (``number|string``).
     Lines that are no JSON object carry nothing.
     """
-    events = records.select(F.try_parse_json("value").alias("event"))
-    event = F.col("event")
-    fields = events.select(
-        F.try_variant_get(event, "$.page", "string").alias("page"), F.try_variant_get(event, "$.ts", "bigint").alias("ts"),
-        F.explode(F.expr("try_cast(event AS MAP<STRING, VARIANT>)")).alias("field", "content"))
-    type_name = F.coalesce(F.schema_of_variant("content"), F.lit("VOID"))
+    events = records.select(F.try_parse_json("value").alias("event")).select(
+        "event", F.try_variant_get("event", "$.page", "string").alias("page"), F.try_variant_get("event", "$.ts", "bigint").alias("ts"))
+    fields = events.select("page", "ts", F.explode(F.expr("try_cast(event AS MAP<STRING, VARIANT>)")).alias("field", "content"))
+    type_start = F.substring(F.schema_of_variant("content"), 1, max(map(len, JSON_KINDS)))
+    types = fields.groupBy("page", "field", type_start.alias("type")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     kind = F.lit("number")
     for start, name in JSON_KINDS.items():
-        kind = F.when(type_name.startswith(start), name).otherwise(kind)
-    kinds = fields.groupBy("page", "field", kind.alias("kind")).agg(
-        F.count(F.lit(1)).alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    return kinds.groupBy("page", "field").agg(
-        F.array_join(F.array_sort(F.collect_list("kind")), "|").alias("json_type"), F.sum("records").alias("records"),
+        kind = F.when(F.coalesce("type", F.lit("VOID")).startswith(start), name).otherwise(kind)
+    return types.groupBy("page", "field").agg(
+        F.array_join(F.array_sort(F.collect_set(kind)), "|").alias("json_type"), F.sum("records").alias("records"),
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))

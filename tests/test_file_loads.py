@@ -69,3 +69,18 @@ def test_fields_of_undeclared_events(spark):
     got = {tuple(r) for r in file_loads.event_field_catalog(spark.createDataFrame([(x,) for x in lines], "value string")).collect()}
     assert got == {("Home", "page", "string", 2, 3, 5), ("Home", "ts", "number", 2, 3, 5), ("Home", "song", "number|string", 2, 3, 5),
                    ("Home", "Song", "string", 1, 3, 3), ("Home", "rare", "object", 1, 5, 5), (None, "ts", "number", 1, 9, 9)}
+
+
+def test_kinds_of_values_in_undeclared_events(spark):
+    values = ["1", "2.5", "-3e300", "true", "[true]", '["x"]', '{"a": {"b": 1}}', "{}", "null", '"x"']
+    rows = spark.createDataFrame([(f'{{"ts": {i}, "v": {v}, "n": {i / 4 if i % 2 else i}}}',) for i, v in enumerate(values)], "value string")
+    got = {tuple(r) for r in file_loads.event_field_catalog(rows.union(rows)).collect()}
+    assert got == {(None, "v", "array|boolean|null|number|object|string", 20, 0, 9), (None, "n", "number", 20, 0, 9), (None, "ts", "number", 20, 0, 9)}
+
+
+def test_page_and_time_are_read_once_for_all_fields_of_an_event(spark):
+    rows = spark.createDataFrame([('{"page": "Home", "ts": 5}',)], "value string")
+    plan = file_loads.event_field_catalog(rows)._jdf.queryExecution().optimizedPlan().toString()
+    for_each_field, for_each_event = plan.split("Generate explode")
+    assert "try_variant_get" in for_each_event and "try_variant_get" not in for_each_field
+    assert for_each_field.count("schemaOfVariant(") == 1
