lake_star_load: count songs while they are written

Symptom: the load spent a third of its time, 10 of 31 s, on counting the rows of the songs table after writing it.
Evidence: songs are stored by year and artist, one small file each; counting them listed every folder in a task of its own, which took longer than the join of the plays, and opened every file again in 1451 more tasks (6 JVM seconds).
Fix: rows of such a table are counted by an observation in the tasks that write them. The other four tables have few files and are still counted as read back.
Effect: at 1 GB of input CPU 3410 -> 2785 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.62 GB, longest task 66 -> 53 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 15969 -> 11703 s, shuffle 12.49 -> 12.49 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.74 GB, longest task 116 -> 63 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 3011 -> 3064 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.62 GB, longest task 46 -> 56 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -16,7 +16,7 @@ count of each table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.time import utc_from_epoch_ms
@@ -33,7 +33,7 @@ from starmill.sources.writers import append_rows, replace_partitioned, replace_t
 STAR_TABLES = ("songs", "artists", "users", "time", "songplays")
 
 
-def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def _counts(spark: SparkSession, tables: dict[str, DataFrame | Observation]) -> DataFrame:
     return written_counts(spark, {t: tables[t] for t in STAR_TABLES})
 
 
@@ -79,9 +79,10 @@ def warehouse_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame,
 
 def lake_star_load(spark: SparkSession, catalog: DataFrame, log: DataFrame, database: str) -> DataFrame:
     """Five Parquet tables; each write replaces the table's earlier rows. Songs
-    are partitioned by year and artist, time and facts by year and month."""
-    t = {}
-    t["songs"] = replace_partitioned(songs_dim(catalog), f"{database}.songs", ["year", "artist_id"], many_small=True)
+    are partitioned by year and artist, time and facts by year and month. Songs
+    have a file for each partition and are counted while these are written."""
+    t = {"songs": Observation()}
+    replace_partitioned(songs_dim(catalog), f"{database}.songs", ["year", "artist_id"], many_small=True, rows=t["songs"])
     t["artists"] = replace_table(artists_dim(catalog), f"{database}.artists")
     t["users"] = replace_table(users_dim_distinct(log), f"{database}.users")
     t["time"] = replace_partitioned(time_dim(log), f"{database}.time", ["year", "month"])

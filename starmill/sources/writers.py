@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,7 +74,7 @@ def append_rows(df: DataFrame, table: str) -> DataFrame:
 
 
 def replace_partitioned(df: DataFrame, table: str, partition_by: Sequence[str], many_small: bool = False,
-                        in_order: bool = False) -> DataFrame:
+                        in_order: bool = False, rows: Observation | None = None) -> DataFrame:
     """Store ``df`` partitioned by ``partition_by``, in place of the table's rows.
 
     Rows are rebalanced on the partition columns: adaptive execution puts small
@@ -82,13 +82,15 @@ def replace_partitioned(df: DataFrame, table: str, partition_by: Sequence[str],
     ``many_small`` partitions, where creating files takes the time, they are dealt
     to all shuffle partitions instead, one file each. Rows that are ``in_order``
     of the partition columns within each task are written where they are, without
-    a shuffle or a sort.
+    a shuffle or a sort. ``rows`` counts the rows as they are written, for
+    :func:`written_counts`.
     """
-    if in_order:
-        return _replace(df, table, partition_by)
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shaped = df.repartition(tasks, *partition_by) if many_small else df.hint("rebalance", *partition_by)
-    return _replace(shaped, table, partition_by)
+    if many_small and not in_order:
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+    elif not in_order:
+        df = df.hint("rebalance", *partition_by)
+    # Counted after the shuffle: a task that is run again there is counted once.
+    return _replace(df.observe(rows, F.count(F.lit(1)).alias("row_count")) if rows else df, table, partition_by)
 
 
 def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str], covered: Iterable[Sequence] = ()) -> DataFrame:
@@ -170,10 +172,12 @@ def write_csv(df: DataFrame, table: str, quote_all: bool = True) -> DataFrame:
     return csv_decoded(point_table(spark, table, folder, df.schema, "csv", **CSV_OPTIONS, emptyValue="", mode="FAILFAST"))
 
 
-def written_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+def written_counts(spark: SparkSession, tables: Mapping[str, DataFrame | Observation]) -> DataFrame:
     """Row counts of written tables (name -> the table as read back from
-    storage), as a small DataFrame (table_name, row_count)."""
-    rows = [(name, df.count()) for name, df in tables.items()]
+    storage), as a small DataFrame (table_name, row_count). A table of many small
+    files, which would all be listed and opened again, is better given as the
+    observation that counted its rows as they were written."""
+    rows = [(name, t.get["row_count"] if isinstance(t, Observation) else t.count()) for name, t in tables.items()]
     for name, count in rows:
         print(f"{name}: {count} rows")
     return spark.createDataFrame(rows, "table_name STRING, row_count BIGINT")

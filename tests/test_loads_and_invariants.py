@@ -60,6 +60,15 @@ def test_star_load_rerun_gives_same_counts(spark, sf0001, database, load):
     assert first == second and all(n > 0 for _, n in first)
 
 
+def test_lake_star_load_does_not_open_its_song_files_again(spark, sf0001, database, monkeypatch):
+    catalog, log = read_table(spark, sf0001, "song_catalog"), read_table(spark, sf0001, "activity_log")
+    read_again, count = [], type(catalog).count
+    monkeypatch.setattr(type(catalog), "count", lambda df: read_again.append(df.columns) or count(df))
+    counts = dict(music_loads.lake_star_load(spark, catalog.union(catalog), log, database).collect())
+    assert not any("title" in columns for columns in read_again)
+    assert counts["songs"] == len(spark.table(f"{database}.songs").collect()) > 0
+
+
 def test_hourly_star_load_fails_on_empty_table(spark, sf0001, database):
     catalog = read_table(spark, sf0001, "song_catalog").limit(0)
     log = read_table(spark, sf0001, "activity_log")

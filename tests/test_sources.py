@@ -5,10 +5,11 @@ import json
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starmill.sources import readers
-from starmill.sources.writers import append_rows, replace_partitioned, replace_partitions, replace_table, write_clustered
+from starmill.sources.writers import append_rows, replace_partitioned, replace_partitions, replace_table, write_clustered, written_counts
 
 
 def _write(path, text, opener=open):
@@ -136,6 +137,16 @@ def test_many_small_partitions_have_one_file_each(spark, database, scratch):
     assert len(glob.glob(f"{scratch}/{database}/small/*/p=*/*.parquet")) == 30
 
 
+@pytest.mark.parametrize("shape", [{"many_small": True}, {"in_order": True}, {}])
+def test_rows_are_counted_while_they_are_written(spark, database, shape):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "")], "x INT, p STRING")
+    for rows in (df, df.where("false")):
+        counted = Observation()
+        table = replace_partitioned(rows.orderBy("p"), f"{database}.counted", ["p"], rows=counted, **shape)
+        got = {tuple(r) for r in written_counts(spark, {"read": table, "counted": counted}).collect()}
+        assert got == {("read", rows.count()), ("counted", rows.count())}
+
+
 def test_replacing_with_nothing_and_appending(spark, database):
     for table, write in ((f"{database}.p", lambda df, t: replace_partitioned(df, t, ["year"])), (f"{database}.t", replace_table)):
         write(spark.createDataFrame([(1, 2018)], "x INT, year INT"), table)
